@@ -47,11 +47,15 @@ def epoch_millis_in_range(ms: Column) -> Column:
 
 def epoch_millis_to_timestamp(c: Column, offset_ms: int = 0) -> Column:
     """Epoch milliseconds (text) plus ``offset_ms`` as a timestamp; NULL if unreadable."""
-    ms = parse_long(c)
-    shifted = ms + F.lit(offset_ms) if offset_ms else ms
+    shifted = shift_millis(parse_long(c), offset_ms)
     return F.when(epoch_millis_in_range(shifted), F.timestamp_millis(shifted))
 
 
+def shift_millis(ms: Column, offset_ms: int) -> Column:
+    """``ms + offset_ms``, NULL instead of a 64-bit overflow."""
+    return F.try_add(ms, F.lit(offset_ms).cast("long")) if offset_ms else ms
+
+
 def render_millis(ts: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss.SSS`` in the session zone (UTC for the jobs)."""
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS")
