@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects. Timestamps are rendered and parsed in UTC; adaptive query
@@ -45,13 +47,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, taken from the session.
 
     ``spark.checkpoint.dir`` names a folder every executor can reach. When the context has
-    no checkpoint folder yet but the setting is present, it is applied to the context.
+    no checkpoint folder yet but the setting is present, it is applied to the context. A
+    local session without the setting gets a scratch folder; a cluster session without it
+    is an error, since a machine-local folder would not be shared.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not configured and sc.master.startswith("local"):
+        # A local session runs on one machine, so a folder of its own is shared by all tasks.
+        configured = tempfile.mkdtemp(prefix="quarry-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a shared folder that all executors can "
