@@ -18,10 +18,9 @@ def minhash_signatures(members: DataFrame, item: str, member: str,
     grouped ``min``, so each task pre-aggregates before the shuffle and a popular item
     never needs its members in one place.
     """
-    hashes = F.transform(F.sequence(F.lit(0), F.lit(num_hashes - 1)),
-                         lambda i: F.xxhash64(F.lit(seed), i, F.col(member)))
-    exploded = members.select(item, F.posexplode(hashes).alias("_pos", "_h"))
-    minima = exploded.groupBy(item, "_pos").agg(F.min("_h").alias("_min"))
+    exploded = members.select(item, member, F.explode(F.sequence(F.lit(0), F.lit(num_hashes - 1))).alias("_pos"))
+    hashed = exploded.select(item, "_pos", F.xxhash64(F.lit(seed), F.col("_pos"), F.col(member)).alias("_h"))
+    minima = hashed.groupBy(item, "_pos").agg(F.min("_h").alias("_min"))
     ordered = F.array_sort(F.collect_list(F.struct("_pos", "_min")))
     return minima.groupBy(item).agg(F.transform(ordered, lambda s: s["_min"]).alias("signature"))
 
@@ -42,9 +41,15 @@ def lsh_candidates(signatures: DataFrame, item: str, bands: int = NUM_BANDS,
 
 def estimate_similarity(candidates: DataFrame, signatures: DataFrame, item: str) -> DataFrame:
     """The share of hash functions on which both signatures agree, an unbiased estimate
-    of the pair's Jaccard similarity."""
-    left = signatures.select(F.col(item).alias("left_id"), F.col("signature").alias("_ls"))
-    right = signatures.select(F.col(item).alias("right_id"), F.col("signature").alias("_rs"))
-    agree = F.size(F.filter(F.zip_with("_ls", "_rs", lambda x, y: x == y), lambda x: x))
+    of the pair's Jaccard similarity.
+
+    Each signature is tagged once per item as an array of ``(position, minimum)``
+    structs, so the per-pair agreement is a native ``array_intersect``.
+    """
+    tagged = signatures.select(item, F.arrays_zip(
+        F.sequence(F.lit(0), F.size("signature") - 1).alias("p"), F.col("signature").alias("h")).alias("_t"))
+    left = tagged.select(F.col(item).alias("left_id"), F.col("_t").alias("_ls"))
+    right = tagged.select(F.col(item).alias("right_id"), F.col("_t").alias("_rs"))
+    agree = F.size(F.array_intersect("_ls", "_rs"))
     return (candidates.join(left, "left_id").join(right, "right_id")
             .select("left_id", "right_id", (agree / F.size("_ls")).alias("jaccard_est")))

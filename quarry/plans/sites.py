@@ -206,17 +206,28 @@ def similarity_clusters(visits: DataFrame, threshold: float = STRONG_OVERLAP) ->
         F.col("id").alias("site_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
-def recommendations(visits: DataFrame, k: int = TOP_K) -> DataFrame:
+# Largest score table broadcast to every task in the recommendation join (rows of two
+# longs and a double); a larger one is joined by a shuffle instead.
+BROADCAST_SCORE_ROWS = 2_000_000
+
+
+def recommendations(visits: DataFrame, k: int = TOP_K,
+                    broadcast_rows: int = BROADCAST_SCORE_ROWS) -> DataFrame:
     """Up to ``k`` unvisited sites per user, scored by the summed similarity to the sites
     the user visited.
 
-    The user-site pairs join the overlapping site pairs on the visited site; adaptive
-    execution splits the partitions of very popular sites. Scores are summed per (user,
-    site) before visited sites are removed, and the final window ranks per user.
+    The user-site pairs are hash-partitioned by user once; the summing aggregate, the
+    removal of visited sites and the ranking window all reuse that partitioning, so the
+    many (user, candidate site) rows are never shuffled. The overlap scores are broadcast
+    when their counted size is at most ``broadcast_rows``; otherwise they are joined by a
+    shuffle on the visited site, whose skew adaptive execution splits.
     """
     scores = overlap_scores(visits).select("left_id", "right_id", "jaccard")
-    visited = visits.select(F.col(MEMBER), F.col(ITEM)).distinct()
-    reached = (visited.join(scores, visited[ITEM] == scores["left_id"])
+    n_scores = scores.count()
+    parts = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visited = visits.select(MEMBER, ITEM).distinct().repartition(parts, MEMBER)
+    side = F.broadcast(scores) if n_scores <= broadcast_rows else scores
+    reached = (visited.join(side, visited[ITEM] == side["left_id"])
                .groupBy(MEMBER, F.col("right_id").alias(ITEM)).agg(F.sum("jaccard").alias("score")))
     fresh = reached.join(visited, [MEMBER, ITEM], "left_anti").where(F.col("score") > 0)
     order = Window.partitionBy(MEMBER).orderBy(F.col("score").desc(), F.col(ITEM).asc())
