@@ -55,7 +55,9 @@ def normalize_text(c: Column, space_runs: str = "") -> Column:
     are deleted; runs of two or more spaces are replaced by ``space_runs`` (deleted by
     default, which joins the words around them); then upper case and trimming of spaces.
     """
-    folded = fold_accents(F.coalesce(c, F.lit(MISSING)))
+    matching, replacement = accent_table()
+    # Deleting everything outside 0x20-0x7E also deletes what folding leaves non-ASCII.
+    folded = F.translate(F.coalesce(c, F.lit(MISSING)), matching, replacement)
     printable = F.regexp_replace(folded, r"[^\x20-\x7E]", "")
     runs = F.regexp_replace(printable, " {2,}", space_runs)
     return F.trim(F.upper(runs))

@@ -17,6 +17,7 @@ from quarry.operators import similarity as S
 from quarry.operators.graph import connected_components
 from quarry.operators.minhash import estimate_similarity, lsh_candidates, minhash_signatures
 from quarry.operators.ranking import dense_index
+from quarry.session import checkpoint_dir
 from quarry.sources.delimited import csv_scan
 from quarry.sources.tables import read_table
 
@@ -220,9 +221,11 @@ def recommendations(visits: DataFrame, k: int = TOP_K,
     removal of visited sites and the ranking window all reuse that partitioning, so the
     many (user, candidate site) rows are never shuffled. The overlap scores are broadcast
     when their counted size is at most ``broadcast_rows``; otherwise they are joined by a
-    shuffle on the visited site, whose skew adaptive execution splits.
+    shuffle on the visited site, whose skew adaptive execution splits. The scores are
+    checkpointed first, so counting them does not compute them twice.
     """
-    scores = overlap_scores(visits).select("left_id", "right_id", "jaccard")
+    checkpoint_dir(visits.sparkSession)
+    scores = overlap_scores(visits).select("left_id", "right_id", "jaccard").checkpoint(eager=True)
     n_scores = scores.count()
     parts = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     visited = visits.select(MEMBER, ITEM).distinct().repartition(parts, MEMBER)
