@@ -38,11 +38,6 @@ def set_sizes(counts: DataFrame, item: str, membership: str = "any") -> DataFram
     return counts.groupBy(item).agg(F.count(F.when(cond, F.lit(1))).alias("size"))
 
 
-# Largest list of hot members broadcast to tag the member rows; a longer list is joined
-# by a shuffle instead.
-MAX_BROADCAST_HOT = 1_000_000
-
-
 def candidate_pairs(members: DataFrame, item: str, member: str,
                     hot_degree: int = HOT_MEMBER_DEGREE, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Ordered pairs of distinct items sharing a member, with the number shared.
@@ -50,30 +45,22 @@ def candidate_pairs(members: DataFrame, item: str, member: str,
     ``members`` holds distinct ``(item, member)`` pairs. A member with more than
     ``hot_degree`` items is salted: each left row goes to one of ``salt_buckets`` buckets
     by a hash of its item, and the right rows are copied into every bucket, so each pair
-    is still produced exactly once while the member's pairs spread over many tasks. The
-    hot members are counted first; their list is broadcast when short enough.
+    is still produced exactly once while the member's pairs spread over many tasks.
+    Degrees are joined back in the same query; adaptive execution broadcasts the degree
+    table when its measured size is small and shuffles it otherwise.
     """
     degree = members.groupBy(member).agg(F.count(F.lit(1)).alias("_deg"))
-    hot = degree.where(F.col("_deg") > hot_degree).select(member, F.lit(True).alias("_hot"))
-    n_hot = hot.count()
-    if n_hot == 0:
-        left = members.select(F.col(item).alias("left_id"), member)
-        right = members.select(F.col(item).alias("right_id"), member)
-        joined = left.join(right, member)
-    else:
-        side = F.broadcast(hot) if n_hot <= MAX_BROADCAST_HOT else hot
-        tagged = members.join(side, member, "left")
-        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-        left = tagged.select(
-            F.col(item).alias("left_id"), member,
-            F.when(is_hot, F.pmod(F.xxhash64(F.col(item)), F.lit(salt_buckets))).otherwise(F.lit(0)).alias("_salt"))
-        right = tagged.select(
-            F.col(item).alias("right_id"), member,
-            F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>"))
-                      .otherwise(F.array(F.lit(0).cast("bigint")))).alias("_salt"))
-        joined = left.join(right, [member, "_salt"])
-    pairs = joined.where(F.col("left_id") != F.col("right_id"))
-    return pairs.groupBy("left_id", "right_id").agg(F.count(F.lit(1)).alias("n_shared"))
+    tagged = members.join(degree, member)
+    hot = F.col("_deg") > hot_degree
+    left = tagged.select(
+        F.col(item).alias("left_id"), member,
+        F.when(hot, F.pmod(F.xxhash64(F.col(item)), F.lit(salt_buckets))).otherwise(F.lit(0)).alias("_salt"))
+    right = tagged.select(
+        F.col(item).alias("right_id"), member,
+        F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>"))
+                  .otherwise(F.array(F.lit(0).cast("bigint")))).alias("_salt"))
+    joined = left.join(right, [member, "_salt"]).where(F.col("left_id") != F.col("right_id"))
+    return joined.groupBy("left_id", "right_id").agg(F.count(F.lit(1)).alias("n_shared"))
 
 
 def jaccard_scores(pairs: DataFrame, sizes: DataFrame, item: str) -> DataFrame:
