@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import subscribers, tickets
 from quarry.session import use_utc
+from quarry.sources import versioned
 from quarry.streaming.common import batch_path, file_stream, run_batches
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -61,3 +62,33 @@ def run_ticket_stream(spark: SparkSession, landing_dir: str, output_dir: str,
 def read_records(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every accepted row written so far, each batch once."""
     return spark.read.schema(VALUES_SCHEMA).parquet(f"{output_dir}/records/batch=*")
+
+
+SNAPSHOT_SCHEMA = ("record_id string, file_name string, line_no bigint, updated_at timestamp, "
+                   "status string, plan string, simcards array<string>, area_code string, "
+                   "msisdn string, tax_kind string, tax_id string, last_event timestamp")
+
+
+def run_snapshot_stream(spark: SparkSession, landing_dir: str, output_dir: str,
+                        checkpoint: str, until_done: bool = True) -> StreamingQuery:
+    """Upsert each daily export file into the current subscriber snapshot.
+
+    A batch merges the previous snapshot version with the file's typed records and keeps,
+    per record id, the most recently updated version; the merge is the same grouped
+    ``max`` as the batch snapshot, so late lines never replace newer versions and the
+    result does not depend on file order. Versions are keyed by batch id, so a replayed
+    batch rebuilds the same version.
+    """
+    use_utc(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = subscribers.typed_records(batch).select(*subscribers.SNAPSHOT_COLUMNS)
+        previous = versioned.read_before(spark, output_dir, batch_id, SNAPSHOT_SCHEMA)
+        merged = subscribers.latest_versions(previous.unionByName(fresh))
+        versioned.write_version(merged, output_dir, batch_id)
+    stream = file_stream(spark, landing_dir, "parquet", LINES_SCHEMA)
+    return run_batches(stream, handle, checkpoint, until_done)
+
+
+def read_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
+    return versioned.read_latest(spark, output_dir, SNAPSHOT_SCHEMA)
