@@ -57,9 +57,10 @@ def test_latin1_files_round_trip(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "latin1")
     out = raw.select(*[F.col(c).alias(h) for h, c in transfers.HEADER_NAMES.items()])
     write_delimited(out, folder, sep=";", encoding="ISO-8859-1")
-    data = [p for p in os.listdir(folder) if p.endswith(".csv")]
-    with open(os.path.join(folder, data[0]), "rb") as fh:
-        blob = fh.read()
+    blob = b""
+    for part in sorted(p for p in os.listdir(folder) if p.endswith(".csv")):
+        with open(os.path.join(folder, part), "rb") as fh:
+            blob += fh.read()
     assert "São".encode("latin-1") in blob and b'"2 - a' in blob
     back = transfers.read_transfer_files(spark, folder).drop("source_file").collect()
     assert [tuple(r) for r in back] == [rows[0][1:]]
