@@ -128,9 +128,10 @@ def counts_by_email(lines: DataFrame) -> DataFrame:
     cleaned = repair_then_clean(lines)
     parts = F.split(F.col("value"), OUTPUT_SEPARATOR, -1)
     keyed = cleaned.select(field(parts, EMAIL_FIELD).alias("email"), field(parts, 0).alias("protocolo"))
-    return (keyed.where(~F.col("email").isin(MISSING, ""))
-            .groupBy("email").agg(F.countDistinct("protocolo").alias("n_tickets"),
-                                  F.count(F.lit(1)).alias("n_records")))
+    per_ticket = (keyed.where(~F.col("email").isin(MISSING, ""))
+                  .groupBy("email", "protocolo").agg(F.count(F.lit(1)).alias("_n")))
+    return per_ticket.groupBy("email").agg(F.count("protocolo").alias("n_tickets"),
+                                           F.sum("_n").alias("n_records"))
 
 
 def fused_split(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
