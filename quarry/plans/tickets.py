@@ -134,6 +134,20 @@ def counts_by_email(lines: DataFrame) -> DataFrame:
                                            F.sum("_n").alias("n_records"))
 
 
+def repair_stats(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Per export file: data lines, records passed through whole, records reassembled
+    from several lines, rejected groups, and records that still split into fewer than 28
+    fields when cleaned. A quick health report of each file's line breaks."""
+    groups = repaired_groups(lines, chunk_rows)
+    n_fields = F.size(split_clean_fields(F.col("value")))
+    return groups.groupBy("file_name").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.count(F.when(F.col("is_record") & (F.col("n_lines") == 1), F.lit(1))).alias("n_whole"),
+        F.count(F.when(F.col("is_record") & (F.col("n_lines") > 1), F.lit(1))).alias("n_repaired"),
+        F.count(F.when(~F.col("is_record"), F.lit(1))).alias("n_rejected"),
+        F.count(F.when(F.col("is_record") & (n_fields < WIDTH), F.lit(1))).alias("n_short"))
+
+
 def fused_split(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     return split_fused(data_lines(lines), REPAIR_SEPARATOR, WIDTH, chunk_rows)
 
@@ -172,5 +186,9 @@ def ticket_counts_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts_by_email(_lines(spark, data_dir))
 
 
+def ticket_repair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repair_stats(_lines(spark, data_dir))
+
+
 def ticket_fused_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return fused_split(_lines(spark, data_dir))

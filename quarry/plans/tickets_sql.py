@@ -102,3 +102,11 @@ TICKET_RECORDS_SQL = f"""WITH {_GROUPS}, s AS (
 )
 SELECT file_name, line_no, {", ".join(_typed_field(i, n) for i, n in enumerate(_NAMES))}
 FROM s WHERE len(f) >= 28"""
+
+TICKET_REPAIR_STATS_SQL = f"""WITH {_GROUPS}
+SELECT file_name, CAST(sum(n_lines) AS BIGINT) AS n_lines,
+       count(*) FILTER (WHERE is_record AND n_lines = 1) AS n_whole,
+       count(*) FILTER (WHERE is_record AND n_lines > 1) AS n_repaired,
+       count(*) FILTER (WHERE NOT is_record) AS n_rejected,
+       count(*) FILTER (WHERE is_record AND len({_split('value')}) < 28) AS n_short
+FROM r GROUP BY file_name"""

@@ -223,6 +223,22 @@ def file_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def municipality_name_variants(raw: DataFrame) -> DataFrame:
+    """Per state and municipality code: the distinct cleaned names it is published under.
+
+    Names drift (case, accents, doubled spaces) while codes do not, which is why totals
+    are keyed by code; this report shows the drift. ``names`` is sorted; a code has few
+    names, so the set per code stays small.
+    """
+    clean = clean_transfers(raw)
+    per_name = clean.groupBy(F.col("uf").alias("state"),
+                             F.col("codigo_siafi_municipio").alias("municipality_code"),
+                             F.col("nome_municipio").alias("name")).agg(F.count(F.lit(1)).alias("_n"))
+    return per_name.groupBy("state", "municipality_code").agg(
+        F.count(F.lit(1)).alias("n_names"), F.array_sort(F.collect_list("name")).alias("names"),
+        F.sum("_n").alias("n_rows"))
+
+
 def row_count(raw: DataFrame) -> DataFrame:
     """The number of raw rows before any cleaning."""
     return raw.agg(F.count(F.lit(1)).alias("n_rows"))
@@ -278,5 +294,9 @@ def transfers_top_municipalities(spark: SparkSession, data_dir: str) -> DataFram
     return top_municipalities(_raw(spark, data_dir))
 
 
+def transfers_municipality_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return municipality_name_variants(_raw(spark, data_dir))
+
+
 def transfers_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_audit(_raw(spark, data_dir))

@@ -155,3 +155,12 @@ SELECT source_file, count(*) AS n_rows, count(periodo) AS n_valid_period,
        count(*) FILTER (WHERE periodo < {_period('substr(source_file, 1, 6)')}) AS n_late,
        CAST(sum(valor) AS DOUBLE) AS total
 FROM c GROUP BY source_file"""
+
+TRANSFERS_MUNICIPALITY_NAME_VARIANTS_SQL = f"""WITH {_clean_cte()}, p AS (
+  SELECT uf AS state, codigo_siafi_municipio AS municipality_code, nome_municipio AS name,
+         count(*) AS n
+  FROM c GROUP BY 1, 2, 3
+)
+SELECT state, municipality_code, count(*) AS n_names, list_sort(list(name)) AS names,
+       CAST(sum(n) AS BIGINT) AS n_rows
+FROM p GROUP BY 1, 2"""

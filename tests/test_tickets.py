@@ -15,6 +15,7 @@ CASES = [
     (P.ticket_repair_then_clean, Q.TICKET_REPAIR_THEN_CLEAN_SQL),
     (P.ticket_counts_by_email, Q.TICKET_COUNTS_BY_EMAIL_SQL),
     (P.ticket_records, Q.TICKET_RECORDS_SQL),
+    (P.ticket_repair_stats, Q.TICKET_REPAIR_STATS_SQL),
 ]
 
 

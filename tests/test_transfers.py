@@ -20,6 +20,7 @@ CASES = [
     (T.transfers_yearly_totals_brl, Q.TRANSFERS_YEARLY_TOTALS_BRL_SQL, False),
     (T.transfers_top_municipalities, Q.TRANSFERS_TOP_MUNICIPALITIES_SQL, False),
     (T.transfers_file_audit, Q.TRANSFERS_FILE_AUDIT_SQL, False),
+    (T.transfers_municipality_name_variants, Q.TRANSFERS_MUNICIPALITY_NAME_VARIANTS_SQL, False),
 ]
 
 
