@@ -12,19 +12,21 @@ within each file, in line order:
 * each group's lines are concatenated with nothing between them. A group holding the
   complete line, or with exactly ``d`` separators, is a record; others are rejected.
 
-The running values come from :func:`quarry.operators.scans.chunked_running_sums`, so no
-file is ever gathered in one task. The segment base (the separators up to the last
+The running values come from the chunked scan of :mod:`quarry.operators.scans`, so no
+file is ever gathered in one task, and the lines are read and sorted once. The segment base (the separators up to the last
 complete line before a line) is a running maximum, which also decomposes by chunk because
 the running separator count never decreases.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.records import count_separators
-from quarry.operators.scans import DEFAULT_CHUNK_ROWS, chunked_running_sums
+from quarry.operators.scans import (
+    DEFAULT_CHUNK_ROWS, chunk_offsets, chunk_windows, chunked_running_sums, local_pass,
+)
 
 QUOTE = '"'
 
@@ -45,23 +47,25 @@ def _positions(lines: DataFrame, sep: str, width: int, chunk_rows: int,
     d = width - 1
     n = count_separators(F.col(line_col), sep)
     marked = lines.withColumn("_n", n).withColumn("_complete", (F.col("_n") >= d).cast("int"))
-    scanned = chunked_running_sums(marked, file_col, pos_col,
-                                   {"_before": F.col("_n"), "_segment": F.col("_complete")},
-                                   chunk_rows)
-    # Within a chunk: the largest local inclusive separator count at an earlier complete line.
-    inside = Window.partitionBy(file_col, "_chunk").orderBy(pos_col).rowsBetween(Window.unboundedPreceding, -1)
+    inside, earlier = chunk_windows(file_col, pos_col)
+    # Within a chunk: the largest local inclusive separator count at an earlier complete
+    # line (the count never decreases, so this is the count at the last one).
     local_incl = F.col("_local__before") + F.col("_n")
-    scanned = scanned.withColumn("_local_base", F.max(F.when(F.col("_complete") == 1, local_incl)).over(inside))
+    local = local_pass(marked, file_col, pos_col,
+                       {"_before": F.col("_n"), "_segment": F.col("_complete")}, chunk_rows,
+                       extra={"_local_base": F.max(F.when(F.col("_complete") == 1, local_incl)).over(inside)})
+    last_complete = F.max(F.when(F.col("_complete") == 1, local_incl)).alias("_last")
+    chunks = chunk_offsets(local, file_col, pos_col, ["_before", "_segment"], [last_complete])
     # Across chunks: the global inclusive count at the last complete line of earlier chunks.
-    chunk_base = (scanned.groupBy(file_col, "_chunk")
-                  .agg(F.max(F.when(F.col("_complete") == 1, F.col("_before") + F.col("_n"))).alias("_cb")))
-    earlier = Window.partitionBy(file_col).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk_base.select(file_col, "_chunk", F.max("_cb").over(earlier).alias("_carry"))
-    scanned = scanned.join(carry, [file_col, "_chunk"])
+    chunks = chunks.withColumn("_carry", F.max(F.col("_offset__before") + F.col("_last")).over(earlier))
+    placed = local.join(chunks.select(file_col, "_chunk", "_offset__before", "_offset__segment", "_carry"),
+                        [file_col, "_chunk"])
+    before = F.col("_offset__before") + F.col("_local__before")
     base = F.coalesce(F.col("_offset__before") + F.col("_local_base"), F.col("_carry"), F.lit(0))
-    s = F.col("_before") - base
+    s = before - base
     group = F.when(F.col("_complete") == 1, F.ceil(s / F.lit(d))).otherwise(F.floor(s / F.lit(d)))
-    return scanned.withColumn("_group", group.cast("long"))
+    return placed.select("*", (F.col("_offset__segment") + F.col("_local__segment")).alias("_segment"),
+                         group.cast("long").alias("_group"))
 
 
 def reassemble(lines: DataFrame, sep: str = QUOTE, width: int = 28,
