@@ -58,6 +58,17 @@ def quarantined_visits(raw: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- counts
 
+def site_user_counts(visits: DataFrame) -> DataFrame:
+    """The long-form (site, user, n) count table, checkpointed.
+
+    Most similarity jobs read it several times (set sizes, memberships on both sides of
+    the self-join, the user index); computing it once and reading the checkpoint keeps
+    the visit log to a single scan and a single shuffle.
+    """
+    checkpoint_dir(visits.sparkSession)
+    return S.member_counts(visits, ITEM, MEMBER).checkpoint(eager=True)
+
+
 def user_visit_counts(visits: DataFrame) -> DataFrame:
     """One row per (site, user) with its number of visits."""
     return S.member_counts(visits, ITEM, MEMBER).withColumnRenamed("n", "n_visits")
@@ -85,9 +96,9 @@ def distinct_visitors_approx(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 # --------------------------------------------------------------------------- vectors
 
-def user_index(visits: DataFrame) -> DataFrame:
+def user_index(visits_or_counts: DataFrame) -> DataFrame:
     """Every distinct user with its 0-based index in binary string order."""
-    return dense_index(visits, MEMBER, "user_index")
+    return dense_index(visits_or_counts, MEMBER, "user_index")
 
 
 def feature_vectors(visits: DataFrame) -> DataFrame:
@@ -96,8 +107,8 @@ def feature_vectors(visits: DataFrame) -> DataFrame:
     ``size`` is the number of distinct users; ``indices`` ascend. Sites whose users all
     came twice or more keep an empty vector.
     """
-    counts = S.member_counts(visits, ITEM, MEMBER)
-    index = user_index(visits)
+    counts = site_user_counts(visits)
+    index = user_index(counts)
     n_users = index.count()
     once = counts.where(F.col("n") == 1).join(index, MEMBER)
     vectors = once.groupBy(ITEM).agg(F.array_sort(F.collect_list("user_index")).alias("indices"))
@@ -110,8 +121,8 @@ def feature_vectors(visits: DataFrame) -> DataFrame:
 
 def user_postings(visits: DataFrame) -> DataFrame:
     """Inverted index of the site vectors: one row per site and set user index."""
-    counts = S.member_counts(visits, ITEM, MEMBER)
-    index = user_index(visits)
+    counts = site_user_counts(visits)
+    index = user_index(counts)
     return (counts.where(F.col("n") == 1).join(index, MEMBER)
             .select(ITEM, "user_index", MEMBER))
 
@@ -123,8 +134,8 @@ def count_matrix(visits: DataFrame) -> DataFrame:
     The matrix is dense, as the wide pivot it replaces, but held as one array column
     instead of one column per user, so the user ids never pass through the driver.
     """
-    counts = S.member_counts(visits, ITEM, MEMBER)
-    index = user_index(visits)
+    counts = site_user_counts(visits)
+    index = user_index(counts)
     n_users = index.count()
     cells = counts.join(index, MEMBER).groupBy(ITEM).agg(
         F.map_from_entries(F.collect_list(F.struct("user_index", "n"))).alias("_cells"))
@@ -144,15 +155,15 @@ def pivot_counts(visits: DataFrame, users: list[str]) -> DataFrame:
 
 # --------------------------------------------------------------------------- similarity
 
-def overlap_scores(visits: DataFrame) -> DataFrame:
+def overlap_scores(visits: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Jaccard of all-visitor sets for ordered pairs of sites that share a visitor."""
-    counts = S.member_counts(visits, ITEM, MEMBER)
+    counts = site_user_counts(visits) if counts is None else counts
     pairs = S.candidate_pairs(S.memberships(counts, ITEM, MEMBER), ITEM, MEMBER)
     return S.jaccard_scores(pairs, S.set_sizes(counts, ITEM), ITEM)
 
 
 def candidate_pairs(visits: DataFrame) -> DataFrame:
-    counts = S.member_counts(visits, ITEM, MEMBER)
+    counts = site_user_counts(visits)
     return S.candidate_pairs(S.memberships(counts, ITEM, MEMBER), ITEM, MEMBER)
 
 
@@ -162,7 +173,7 @@ def similarity_all_pairs(visits: DataFrame, membership: str = "once") -> DataFra
     Overlapping pairs are scored from shared counts; the rest are 0.0, or NaN when both
     sets are empty.
     """
-    counts = S.member_counts(visits, ITEM, MEMBER)
+    counts = site_user_counts(visits)
     sizes = S.set_sizes(counts, ITEM, membership)
     shared = S.candidate_pairs(S.memberships(counts, ITEM, MEMBER, membership), ITEM, MEMBER)
     everything = S.all_ordered_pairs(sizes.select(ITEM), ITEM)
@@ -224,11 +235,11 @@ def recommendations(visits: DataFrame, k: int = TOP_K,
     shuffle on the visited site, whose skew adaptive execution splits. The scores are
     checkpointed first, so counting them does not compute them twice.
     """
-    checkpoint_dir(visits.sparkSession)
-    scores = overlap_scores(visits).select("left_id", "right_id", "jaccard").checkpoint(eager=True)
+    counts = site_user_counts(visits)
+    scores = overlap_scores(visits, counts).select("left_id", "right_id", "jaccard").checkpoint(eager=True)
     n_scores = scores.count()
     parts = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visited = visits.select(MEMBER, ITEM).distinct().repartition(parts, MEMBER)
+    visited = counts.select(MEMBER, ITEM).repartition(parts, MEMBER)
     side = F.broadcast(scores) if n_scores <= broadcast_rows else scores
     reached = (visited.join(side, visited[ITEM] == side["left_id"])
                .groupBy(MEMBER, F.col("right_id").alias(ITEM)).agg(F.sum("jaccard").alias("score")))
