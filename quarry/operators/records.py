@@ -33,3 +33,35 @@ def field(fields: Column, i: int) -> Column:
 def count_separators(c: Column, sep: str) -> Column:
     """Occurrences of the single character ``sep``."""
     return (F.length(c) - F.length(F.replace(c, F.lit(sep), F.lit("")))).cast("int")
+
+
+def apply_column_rules(df: DataFrame, rules: dict[str, Column], keep: list[str] | None = None) -> DataFrame:
+    """Select ``keep`` columns unchanged, then one output column per rule, in one
+    projection (one input may feed several outputs)."""
+    return df.select(*[F.col(c) for c in (keep or [])], *[expr.alias(name) for name, expr in rules.items()])
+
+
+def serialize_records(cols: list[Column], sep: str = ";", sep_after: dict[int, str] | None = None) -> Column:
+    """Join fields into one line with no quoting or escaping.
+
+    ``sep_after`` overrides the separator that follows the field at a position. NULL
+    fields would be skipped by ``concat_ws`` and shift the rest, so they must be filled
+    first; with ``concat`` a NULL field makes the whole line NULL, which exposes it.
+    """
+    parts: list[Column] = []
+    for i, c in enumerate(cols):
+        parts.append(c)
+        if i < len(cols) - 1:
+            parts.append(F.lit((sep_after or {}).get(i, sep)))
+    return F.concat(*parts)
+
+
+def fill_nulls(df: DataFrame, value, cols: list[str] | None = None) -> DataFrame:
+    """NULL strings (or numbers, for a numeric ``value``) become ``value``; empty strings
+    stay as they are."""
+    return df.na.fill(value, subset=cols)
+
+
+def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
+    """Rows whose ``col`` equals ``value``."""
+    return df.where(F.col(col) == value)

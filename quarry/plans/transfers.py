@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import parse_year_month
 from quarry.functions.numbers import format_brl, format_grouped, parse_decimal_comma
 from quarry.functions.text import normalize_text
+from quarry.operators.ordering import sort_by_period, top_k
 from quarry.sources.delimited import csv_scan
 from quarry.sources.tables import read_table
 
@@ -153,10 +154,9 @@ def state_monthly_report(raw: DataFrame, state: str = STATE) -> DataFrame:
     pushes it below the aggregate, so only that state's rows are shuffled.
     """
     monthly = monthly_totals_exact(clean_transfers(raw)).where(F.col("state") == state)
-    return (monthly.select(
+    return sort_by_period(monthly.select(
         "state", "year", "month", F.col("total_exact").cast("double").alias("total"), "n_rows",
-        format_grouped(F.col("total_exact")).alias("total_text"))
-        .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first()))
+        format_grouped(F.col("total_exact")).alias("total_text")))
 
 
 def yearly_summary(raw: DataFrame) -> DataFrame:
@@ -173,8 +173,8 @@ def top_state_years(raw: DataFrame, k: int = 10) -> DataFrame:
     ``limit`` plans as a single top-k, so no global sort of the candidates takes place.
     """
     yearly = yearly_summary_exact(monthly_totals_exact(clean_transfers(raw)))
-    ranked = yearly.orderBy(F.col("total_exact").desc_nulls_last(), F.col("state").asc(),
-                            F.col("year").asc_nulls_first()).limit(k)
+    ranked = top_k(yearly, [F.col("total_exact").desc_nulls_last(), F.col("state").asc(),
+                            F.col("year").asc_nulls_first()], k)
     return ranked.select(
         "state", "year", F.col("total_exact").cast("double").alias("total"),
         format_grouped(F.col("mean_exact")).alias("mean_text"), "n_months",

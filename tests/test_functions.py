@@ -50,3 +50,19 @@ def test_explicit_pivot(spark):
     visits = spark.createDataFrame([(1, "b"), (1, "b"), (2, "a")], "site_id long, user_id string")
     got = {r.site_id: (r.a, r.b) for r in sites.pivot_counts(visits, ["a", "b"]).collect()}
     assert got == {1: (0, 2), 2: (1, 0)}
+
+
+def test_generic_record_operators(spark):
+    from quarry.operators.ordering import sort_by_period, top_k
+    from quarry.operators.records import apply_column_rules, fill_nulls, filter_equals, serialize_records
+    df = spark.createDataFrame([("a", None, 2018, 2), ("b", "", None, None), ("c", "x", 2018, 1)],
+                               "k string, v string, year int, month int")
+    filled = fill_nulls(df, "--", ["v"])
+    assert [r.v for r in filled.orderBy("k").collect()] == ["--", "", "x"]
+    line = filled.select(serialize_records([F.col("k"), F.col("v"), F.col("k")], "; ", {1: ";"}).alias("l"))
+    assert sorted(r.l for r in line.collect()) == ["a; --;a", "b; ;b", "c; x;c"]
+    ruled = apply_column_rules(df, {"upper": F.upper("k"), "again": F.upper("k")}, keep=["k"])
+    assert ruled.columns == ["k", "upper", "again"]
+    assert filter_equals(df, "k", "b").count() == 1
+    assert [r.k for r in sort_by_period(df).collect()] == ["b", "c", "a"]
+    assert [r.k for r in top_k(df, [F.col("k").desc()], 2).collect()] == ["c", "b"]
