@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import similarity as S
 from quarry.plans.sites import ITEM, MEMBER, clean_visits
-from quarry.sources import versioned
+from quarry.sources import changelog
 from quarry.streaming.common import file_stream, run_batches
 
 VISITS_SCHEMA = "site_id string, user_id string, visited_at timestamp, logged_at timestamp"
@@ -40,36 +40,30 @@ def run_similarity_stream(spark: SparkSession, landing_dir: str, output_dir: str
                           checkpoint: str, until_done: bool = True) -> StreamingQuery:
     """Keep overlap Jaccard scores current as visit rows arrive.
 
-    State is the table of distinct (site, user) memberships. A batch adds its new
-    memberships; only pairs with a site that gained a member can change, so those pairs
-    are rescored from the state and replace their old rows in the score table.
+    State is the set of distinct (site, user) memberships, kept as append-only batch
+    folders: a batch writes only the memberships it adds. Only pairs with a site that
+    gained a member can change, so those pairs are rescored from the state and written as
+    the batch's score changes; a pair never stops overlapping, so the latest score per
+    pair is the current one. Each batch writes the size of its change, not of the state.
     """
     members_dir, scores_dir = f"{output_dir}/members", f"{output_dir}/scores"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = clean_visits(batch).select(ITEM, MEMBER).distinct()
-        before = versioned.read_before(spark, members_dir, batch_id, MEMBERS_SCHEMA)
-        added = fresh.join(before, [ITEM, MEMBER], "left_anti").persist()
+        before = changelog.read_batches(spark, members_dir, MEMBERS_SCHEMA, before=batch_id).drop("_batch")
+        added = fresh.join(before, [ITEM, MEMBER], "left_anti")
+        changelog.write_batch(added, members_dir, batch_id)
+        added = spark.read.schema(MEMBERS_SCHEMA).parquet(changelog.batch_folder(members_dir, batch_id))
         members = before.unionByName(added)
-        versioned.write_version(members, members_dir, batch_id)
-        members = spark.read.schema(MEMBERS_SCHEMA).parquet(versioned.version_path(members_dir, batch_id))
         touched = added.select(ITEM).distinct()
-        old = versioned.read_before(spark, scores_dir, batch_id, SCORES_SCHEMA)
-        t = [r[0] for r in touched.limit(1).collect()]
-        if not t:
-            versioned.write_version(old, scores_dir, batch_id)
-        else:
-            keep = (old.join(touched.withColumnRenamed(ITEM, "left_id"), "left_id", "left_anti")
-                    .join(touched.withColumnRenamed(ITEM, "right_id"), "right_id", "left_anti")
-                    .select("left_id", "right_id", "jaccard"))
-            versioned.write_version(keep.unionByName(_rescore(members, touched)), scores_dir, batch_id)
-        added.unpersist()
+        changelog.write_batch(_rescore(members, touched), scores_dir, batch_id)
     stream = file_stream(spark, landing_dir, "parquet", VISITS_SCHEMA)
     return run_batches(stream, handle, checkpoint, until_done)
 
 
 def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
-    return versioned.read_latest(spark, f"{output_dir}/scores", SCORES_SCHEMA)
+    changes = changelog.read_batches(spark, f"{output_dir}/scores", SCORES_SCHEMA)
+    return changelog.latest_by_key(changes, ["left_id", "right_id"])
 
 
 def hourly_counts(visits: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -89,15 +83,15 @@ def hourly_counts(visits: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFr
 def run_hourly_counts_stream(spark: SparkSession, landing_dir: str, output_dir: str,
                              checkpoint: str, lateness: str = DEFAULT_LATENESS,
                              until_done: bool = True) -> StreamingQuery:
-    """Upsert each batch's changed (site, hour) counts into a versioned table."""
+    """Write each batch's changed (site, hour) rows, with their full current counts, as
+    that batch's changes; the current table is the latest row per key."""
     def handle(changed: DataFrame, batch_id: int) -> None:
-        old = versioned.read_before(spark, output_dir, batch_id, COUNTS_SCHEMA)
-        keep = old.join(changed.select(ITEM, "window_start"), [ITEM, "window_start"], "left_anti")
-        versioned.write_version(keep.unionByName(changed), output_dir, batch_id)
+        changelog.write_batch(changed, output_dir, batch_id)
     stream = file_stream(spark, landing_dir, "parquet", VISITS_SCHEMA)
     return run_batches(hourly_counts(stream, lateness), handle, checkpoint, until_done,
                        output_mode="update")
 
 
 def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    return versioned.read_latest(spark, output_dir, COUNTS_SCHEMA)
+    changes = changelog.read_batches(spark, output_dir, COUNTS_SCHEMA)
+    return changelog.latest_by_key(changes, [ITEM, "window_start"])
