@@ -11,6 +11,7 @@ Usage::
     python -m quarry.jobs stream-tickets     --input DIR --output DIR --checkpoint DIR
     python -m quarry.jobs stream-visits      --input DIR --output DIR --checkpoint DIR
     python -m quarry.jobs stream-snapshot    --input DIR --output DIR --checkpoint DIR
+    python -m quarry.jobs stream-similarity  --input DIR --output DIR --checkpoint DIR
 
 Batch outputs are Parquet tables (and text folders for the cleaned exports), one folder
 per table under ``--output``; an existing folder makes the job fail rather than mix runs.
@@ -86,7 +87,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="quarry.jobs")
     parser.add_argument("job", choices=["transfers", "subscribers", "tickets", "sites",
                                         "stream-transfers", "stream-subscribers",
-                                        "stream-tickets", "stream-visits", "stream-snapshot"])
+                                        "stream-tickets", "stream-visits", "stream-snapshot",
+                                        "stream-similarity"])
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint")
@@ -104,7 +106,8 @@ def main(argv: list[str] | None = None) -> None:
                "stream-subscribers": exports.run_subscriber_stream,
                "stream-tickets": exports.run_ticket_stream,
                "stream-visits": site_streams.run_hourly_counts_stream,
-               "stream-snapshot": exports.run_snapshot_stream}
+               "stream-snapshot": exports.run_snapshot_stream,
+               "stream-similarity": site_streams.run_similarity_stream}
     query = streams[args.job](spark, args.input, args.output, args.checkpoint, until_done=not args.follow)
     if args.follow:
         query.awaitTermination()

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans import subscribers, tickets
 from quarry.session import use_utc
-from quarry.sources import versioned
+from quarry.sources import changelog
 from quarry.streaming.common import batch_path, file_stream, run_batches
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -73,22 +73,21 @@ def run_snapshot_stream(spark: SparkSession, landing_dir: str, output_dir: str,
                         checkpoint: str, until_done: bool = True) -> StreamingQuery:
     """Upsert each daily export file into the current subscriber snapshot.
 
-    A batch merges the previous snapshot version with the file's typed records and keeps,
-    per record id, the most recently updated version; the merge is the same grouped
-    ``max`` as the batch snapshot, so late lines never replace newer versions and the
-    result does not depend on file order. Versions are keyed by batch id, so a replayed
-    batch rebuilds the same version.
+    A batch writes, per record id, the latest version found in its own files. The current
+    snapshot is the same grouped ``max`` over every batch's versions (see
+    :func:`quarry.plans.subscribers.latest_versions`), so late lines never replace newer
+    versions, file order does not matter, and each batch writes only its own records. A
+    replayed batch overwrites its folder, so no file is applied twice.
     """
     use_utc(spark)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = subscribers.typed_records(batch).select(*subscribers.SNAPSHOT_COLUMNS)
-        previous = versioned.read_before(spark, output_dir, batch_id, SNAPSHOT_SCHEMA)
-        merged = subscribers.latest_versions(previous.unionByName(fresh))
-        versioned.write_version(merged, output_dir, batch_id)
+        changelog.write_batch(subscribers.latest_versions(fresh), output_dir, batch_id)
     stream = file_stream(spark, landing_dir, "parquet", LINES_SCHEMA)
     return run_batches(stream, handle, checkpoint, until_done)
 
 
 def read_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
-    return versioned.read_latest(spark, output_dir, SNAPSHOT_SCHEMA)
+    versions = changelog.read_batches(spark, output_dir, SNAPSHOT_SCHEMA).drop("_batch")
+    return subscribers.latest_versions(versions)
