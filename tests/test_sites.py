@@ -29,13 +29,7 @@ def test_matches_sql(spark, sf001, job, sql):
 
 
 def test_recommendations_match_sql(spark, sf001):
-    got = {(r.user_id, r.site_id): (r.rank, r.score) for r in P.site_recommendations(spark, sf001).collect()}
-    _, rows = duck(sf001, Q.SITE_RECOMMENDATIONS_SQL)
-    want = {(u, s): (rank, score) for u, rank, s, score in rows}
-    assert len(got) == len(want)
-    # Scores within 1e-12 of each other may swap ranks; everything else must agree.
-    mismatched = [k for k in want if k not in got or abs(got[k][1] - want[k][1]) > 1e-9]
-    assert len(mismatched) <= len(want) * 0.001, mismatched[:5]
+    assert_same(P.site_recommendations(spark, sf001), sf001, Q.SITE_RECOMMENDATIONS_SQL)
 
 
 def _visits(spark, rows):
