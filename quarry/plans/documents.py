@@ -22,12 +22,15 @@ def accent_fold(docs: DataFrame, col: str = "text") -> DataFrame:
 
 
 def text_normalize(docs: DataFrame, col: str = "text") -> DataFrame:
+    """Texts with accents folded out by canonical decomposition."""
     return docs.select("doc_id", normalize_text(F.col(col)).alias("text_norm"))
 
 
 def document_accent_fold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document texts with accents folded out."""
     return accent_fold(read_table(spark, data_dir, TABLE))
 
 
 def document_text_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document texts normalised by the transfer field rule."""
     return text_normalize(read_table(spark, data_dir, TABLE))

@@ -264,64 +264,80 @@ def similarity_minhash(visits: DataFrame, threshold: float = STRONG_OVERLAP, see
 # --------------------------------------------------------------------------- table jobs
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered site pairs sharing at least one visitor, with the number shared."""
     return clean_visits(read_table(spark, data_dir, TABLE))
 
 
 def site_visits_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit rows with an integer site id and a user, typed."""
     return _visits(spark, data_dir)
 
 
 def site_user_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per (site, user)."""
     return user_visit_counts(_visits(spark, data_dir))
 
 
 def site_visitor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: visits, distinct visitors, one-time visitors."""
     return visitor_counts(_visits(spark, data_dir))
 
 
 def site_distinct_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site: exact visits and approximate distinct visitors."""
     return distinct_visitors_approx(_visits(spark, data_dir))
 
 
 def site_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One binary sparse vector of one-time visitors per site."""
     return feature_vectors(_visits(spark, data_dir))
 
 
 def site_user_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverted index of the site vectors: site, user index, user id."""
     return user_postings(_visits(spark, data_dir))
 
 
 def site_user_count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense zero-filled site-by-user visit count arrays."""
     return count_matrix(_visits(spark, data_dir))
 
 
 def site_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered site pairs sharing visitors, with the number shared."""
     return candidate_pairs(_visits(spark, data_dir))
 
 
 def site_similarity_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jaccard of visitor sets for the ordered site pairs that overlap."""
     return overlap_scores(_visits(spark, data_dir)).select("left_id", "right_id", "jaccard")
 
 
 def site_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jaccard over one-time visitor sets for every ordered pair of sites."""
     return similarity_all_pairs(_visits(spark, data_dir), membership="once")
 
 
 def site_top_similar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar sites of each site."""
     return top_similar(overlap_scores(_visits(spark, data_dir)))
 
 
 def site_pairs_above_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unordered site pairs with Jaccard of at least one half."""
     return pairs_above(overlap_scores(_visits(spark, data_dir)))
 
 
 def site_similarity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of sites linked by Jaccard of at least one half."""
     return similarity_clusters(_visits(spark, data_dir))
 
 
 def site_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten unvisited sites per user, scored by similarity to visited sites."""
     return recommendations(_visits(spark, data_dir))
 
 
 def site_similarity_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site pairs with high visitor-set Jaccard, found by MinHash LSH."""
     return similarity_minhash(_visits(spark, data_dir))

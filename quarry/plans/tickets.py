@@ -103,6 +103,7 @@ def line_audit(lines: DataFrame) -> DataFrame:
 
 
 def repaired_groups(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Field count, completeness and header flag of every line."""
     return reassemble(data_lines(lines), REPAIR_SEPARATOR, WIDTH, chunk_rows)
 
 
@@ -120,6 +121,7 @@ def repair_rejects(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Da
 
 
 def repair_then_clean(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Every group of lines with its value, size and whether it is a record."""
     return clean_values(repaired_records(lines, chunk_rows), col="value")
 
 
@@ -149,46 +151,57 @@ def repair_stats(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Data
 
 
 def fused_split(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Reassembled records cleaned into the 28-field layout."""
     return split_fused(data_lines(lines), REPAIR_SEPARATOR, WIDTH, chunk_rows)
 
 
 # --------------------------------------------------------------------------- table jobs
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each file's field stream into records; see :func:`quarry.operators.repair.split_fused`."""
     return read_table(spark, data_dir, TABLE).select("file_name", "line_no", "line")
 
 
 def ticket_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field count, completeness and header flag of every ticket export line."""
     return line_audit(_lines(spark, data_dir))
 
 
 def ticket_export_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket export lines cleaned into the 28-field ';' layout, without repair."""
     return clean_values(data_lines(_lines(spark, data_dir)))
 
 
 def ticket_export_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticket records reassembled from broken lines, uncleaned."""
     return repaired_records(_lines(spark, data_dir))
 
 
 def ticket_repair_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of ticket lines that do not form a whole record."""
     return repair_rejects(_lines(spark, data_dir))
 
 
 def ticket_repair_then_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reassembled ticket records cleaned into the 28-field ';' layout."""
     return repair_then_clean(_lines(spark, data_dir))
 
 
 def ticket_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed, cleaned row per reassembled ticket record."""
     return typed_values(repaired_records(_lines(spark, data_dir)))
 
 
 def ticket_counts_by_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets and records per cleaned customer e-mail."""
     return counts_by_email(_lines(spark, data_dir))
 
 
 def ticket_repair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticket file: lines, whole, repaired and rejected records."""
     return repair_stats(_lines(spark, data_dir))
 
 
 def ticket_fused_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records cut from each file's field stream at every 27th separator."""
     return fused_split(_lines(spark, data_dir))

@@ -251,52 +251,65 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transfers_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer row cleaned, with period, year, month and amount."""
     return clean_transfers(_raw(spark, data_dir))
 
 
 def transfers_invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw transfer rows whose period or amount is unreadable, with the reason."""
     return invalid_rows(_raw(spark, data_dir))
 
 
 def transfers_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of raw transfer rows, before any cleaning."""
     return row_count(_raw(spark, data_dir))
 
 
 def transfers_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total and row count per state, year and month."""
     return monthly_totals(_raw(spark, data_dir))
 
 
 def transfers_monthly_totals_thousands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per state, reading amounts written with thousands dots."""
     return monthly_totals(_raw(spark, data_dir), thousands=".")
 
 
 def transfers_monthly_totals_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per state and municipality code."""
     return monthly_totals_by_municipality(_raw(spark, data_dir))
 
 
 def transfers_rj_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly money received by RJ, with the total as grouped text, in period order."""
     return state_monthly_report(_raw(spark, data_dir), STATE)
 
 
 def transfers_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year: total, mean of monthly totals, number of months."""
     return yearly_summary(_raw(spark, data_dir))
 
 
 def transfers_top_state_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten state-years that received the most money, in ranking order."""
     return top_state_years(_raw(spark, data_dir))
 
 
 def transfers_yearly_totals_brl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly totals per state rendered as R$ currency text."""
     return yearly_totals_brl(_raw(spark, data_dir))
 
 
 def transfers_top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten municipality codes with the most money per state and year."""
     return top_municipalities(_raw(spark, data_dir))
 
 
 def transfers_municipality_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned names each municipality code is published under."""
     return municipality_name_variants(_raw(spark, data_dir))
 
 
 def transfers_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file: rows, readable periods and amounts, late rows, total."""
     return file_audit(_raw(spark, data_dir))
