@@ -18,11 +18,12 @@ TABLE = "documents"
 
 
 def accent_fold(docs: DataFrame, col: str = "text") -> DataFrame:
+    """Texts with accents folded out by canonical decomposition."""
     return docs.select("doc_id", fold_accents(F.col(col)).alias("text_folded"))
 
 
 def text_normalize(docs: DataFrame, col: str = "text") -> DataFrame:
-    """Texts with accents folded out by canonical decomposition."""
+    """Texts cleaned by the transfer field rule."""
     return docs.select("doc_id", normalize_text(F.col(col)).alias("text_norm"))
 
 
