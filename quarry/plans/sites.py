@@ -168,11 +168,13 @@ def candidate_pairs(visits: DataFrame) -> DataFrame:
     return S.candidate_pairs(S.memberships(counts, ITEM, MEMBER), ITEM, MEMBER)
 
 
-def similarity_all_pairs(visits: DataFrame, membership: str = "once") -> DataFrame:
+def similarity_all_pairs(visits: DataFrame, membership: str = "once",
+                         empty: float | None = float("nan")) -> DataFrame:
     """Jaccard for every ordered pair of distinct sites, zero scores included.
 
-    Overlapping pairs are scored from shared counts; the rest are 0.0, or NaN when both
-    sets are empty.
+    Overlapping pairs are scored from shared counts; the rest are 0.0, or ``empty`` when
+    both sets are empty: NaN by default, or NULL with ``empty=None``, which keeps such
+    pairs out of threshold filters (Spark orders NaN above every number).
     """
     counts = site_user_counts(visits)
     sizes = S.set_sizes(counts, ITEM, membership)
@@ -185,7 +187,7 @@ def similarity_all_pairs(visits: DataFrame, membership: str = "once") -> DataFra
     scored = (everything.join(shared, ["left_id", "right_id"], "left")
               .join(left, "left_id").join(right, "right_id"))
     return scored.select("left_id", "right_id",
-                         F.when(union == 0, F.lit(float("nan"))).otherwise(k / union).alias("jaccard"))
+                         F.when(union == 0, F.lit(empty).cast("double")).otherwise(k / union).alias("jaccard"))
 
 
 def top_similar(scores: DataFrame, k: int = TOP_K) -> DataFrame:

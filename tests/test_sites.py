@@ -54,6 +54,15 @@ def test_example_once_membership(spark):
     assert vectors == {1: [0, 1, 2], 2: [1, 2, 3], 3: [3], 4: [], 5: []}
 
 
+def test_empty_sets_as_null(spark):
+    visits = P.clean_visits(_visits(spark, EXAMPLE))
+    got = {(r.left_id, r.right_id): r.jaccard for r in P.similarity_all_pairs(visits, empty=None).collect()}
+    assert got[(4, 5)] is None and got[(1, 2)] == 0.5
+    scored = {(r.left_id, r.right_id): r.jaccard
+              for r in P.similarity_all_pairs(visits, membership="any").collect()}
+    assert scored[(1, 3)] == 0.25 and scored[(4, 5)] == 0.0
+
+
 def test_example_any_membership(spark):
     visits = P.clean_visits(_visits(spark, EXAMPLE))
     got = {(r.left_id, r.right_id): r.jaccard for r in P.overlap_scores(visits).collect()}
