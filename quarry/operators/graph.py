@@ -9,11 +9,14 @@ from quarry.session import checkpoint_dir
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
-                         src: str = "src", dst: str = "dst", max_iterations: int = 1000) -> DataFrame:
+                         src: str = "src", dst: str = "dst", max_iterations: int = 1000,
+                         jump: bool = True) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     Minimum-label propagation: each round every node takes the smallest label among
-    itself and its neighbours. Each round is one join and one aggregate; labels are
+    itself and its neighbours; with ``jump`` it then also takes its label's label, which
+    is in the same component and shortens long chains geometrically instead of one step
+    per round. Each round is a join and an aggregate (plus one join to jump); labels are
     checkpointed to the shared folder every round, so the plan never grows and a lost
     executor only repeats the current round. Rounds stop when no label changes.
     """
@@ -26,8 +29,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
     for _ in range(max_iterations):
         offered = links.join(labels, links["_a"] == labels["_id"]).select(
             F.col("_b").alias("_id"), F.col("_label"))
-        updated = (labels.union(offered).groupBy("_id").agg(F.min("_label").alias("_label"))
-                   .checkpoint(eager=True))
+        updated = labels.union(offered).groupBy("_id").agg(F.min("_label").alias("_label"))
+        if jump:
+            hop = updated.select(F.col("_id").alias("_via"), F.col("_label").alias("_hop"))
+            updated = (updated.join(hop, updated["_label"] == hop["_via"], "left")
+                       .select("_id", F.least("_label", F.coalesce("_hop", "_label")).alias("_label")))
+        updated = updated.checkpoint(eager=True)
         changed = (updated.join(labels.withColumnRenamed("_label", "_old"), "_id")
                    .where(F.col("_label") != F.col("_old")).limit(1).count())
         labels = updated

@@ -142,3 +142,12 @@ def test_count_matrix_dense(spark):
     visits = P.clean_visits(_visits(spark, EXAMPLE))
     got = {r.site_id: list(r.counts) for r in P.count_matrix(visits).collect()}
     assert got == {1: [1, 1, 1, 0], 2: [0, 1, 1, 1], 3: [2, 0, 0, 1], 4: [0, 2, 0, 0], 5: [0, 0, 2, 0]}
+
+
+def test_components_on_a_long_chain(spark):
+    from quarry.operators.graph import connected_components
+    n = 40
+    nodes = spark.createDataFrame([(i,) for i in range(n)] + [(100,), (101,)], "id long")
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1)] + [(101, 100)], "src long, dst long")
+    got = {r.id: r.component for r in connected_components(nodes, edges).collect()}
+    assert got == {**{i: 0 for i in range(n)}, 100: 100, 101: 100}
