@@ -12,10 +12,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     row-wise work alone. Large inputs already have many more splits than cores, so for
     them this is a no-op and adds no shuffle.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the context (remote clients) keep the input as read.
         return df
-    return df.repartition(target)
+    return df if splits >= target else df.repartition(target)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, balance: bool = True) -> DataFrame:
