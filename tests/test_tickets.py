@@ -94,3 +94,16 @@ def test_repair_is_chunking_invariant(spark, sf001):
     assert sorted(small.collect()) == sorted(large.collect())
     n_lines = P.data_lines(lines).count()
     assert small.agg({"n_lines": "sum"}).first()[0] == n_lines
+
+
+def test_fused_split_keeps_exact_records(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.records import count_separators
+    lines = P.data_lines(P._lines(spark, sf001))
+    exact = lines.where(count_separators(F.col("line"), '"') == 27)
+    out = split_fused(exact, width=28, chunk_rows=64)
+    got = sorted((r.file_name, r.line_no, r.value) for r in out.collect())
+    want = sorted((r.file_name, r.line_no, r.line) for r in exact.collect())
+    assert got == want
+    assert out.where(F.col("fused") | ~F.col("complete")).count() == 0
