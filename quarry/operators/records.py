@@ -21,8 +21,14 @@ def drop_header_lines(lines: DataFrame, token: str, match: str = "contains",
 
 def split_fields(lines: DataFrame, pattern: str, col: str = "line", out: str = "fields") -> DataFrame:
     """Split each line on the regular expression ``pattern``, keeping trailing empty
-    fields and ignoring quotes."""
-    return lines.withColumn(out, F.split(F.col(col), pattern, -1))
+    fields and ignoring quotes.
+
+    The split array comes out of a one-element ``explode`` (exactly one row per line):
+    a generator's output is a new attribute, so the optimizer cannot substitute the
+    split into each of the many field references and filters, and every line is split
+    once instead of once per field.
+    """
+    return lines.select("*", F.explode(F.array(F.split(F.col(col), pattern, -1))).alias(out))
 
 
 def field(fields: Column, i: int) -> Column:

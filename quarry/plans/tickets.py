@@ -47,6 +47,15 @@ def split_clean_fields(c: Column) -> Column:
     return F.split(F.upper(fold_accents(c)), CLEAN_SEPARATORS, -1)
 
 
+def with_clean_fields(df: DataFrame, col: str) -> DataFrame:
+    """Add ``_fields``, the folded, upper-cased and split record, computed once per row.
+
+    It comes out of a one-element ``explode``, so the optimizer cannot copy the folding
+    and splitting into each of the 28 field expressions and the width filter.
+    """
+    return df.select("*", F.explode(F.array(split_clean_fields(F.col(col)))).alias("_fields"))
+
+
 def _clean_field(fields: Column, i: int) -> Column:
     f = field(fields, i)
     if i in DIGIT_FIELDS:
@@ -62,8 +71,7 @@ def clean_values(df: DataFrame, col: str = "line") -> DataFrame:
     Records with fewer than 28 fields after the split are left out (see
     :func:`short_records`); fields past 28 are ignored.
     """
-    split = df.withColumn("_fields", split_clean_fields(F.col(col)))
-    kept = split.where(F.size("_fields") >= WIDTH)
+    kept = with_clean_fields(df, col).where(F.size("_fields") >= WIDTH)
     value = F.concat_ws(OUTPUT_SEPARATOR, *[_clean_field(F.col("_fields"), i) for i in range(WIDTH)])
     return kept.select("file_name", "line_no", value.alias("value"))
 
@@ -76,7 +84,7 @@ def short_records(df: DataFrame, col: str = "line") -> DataFrame:
 
 def typed_values(df: DataFrame, col: str = "value") -> DataFrame:
     """One typed row per record, columns named by the header; empty fields are NULL."""
-    split = df.withColumn("_fields", split_clean_fields(F.col(col))).where(F.size("_fields") >= WIDTH)
+    split = with_clean_fields(df, col).where(F.size("_fields") >= WIDTH)
 
     def typed(i: int) -> Column:
         f = field(F.col("_fields"), i)
