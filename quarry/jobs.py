@@ -49,7 +49,7 @@ def run_transfers(spark: SparkSession, source: str, out: str) -> None:
 
 def run_subscribers(spark: SparkSession, source: str, out: str) -> None:
     use_utc(spark)
-    lines = text_scan(spark, source)
+    lines = text_scan(spark, source, file_value="path")
     accepted = subscribers.clean_export(lines)
     write_text(accepted, f"{out}/clean_text")
     accepted.write.mode("errorifexists").parquet(f"{out}/clean")
@@ -60,7 +60,7 @@ def run_subscribers(spark: SparkSession, source: str, out: str) -> None:
 
 
 def run_tickets(spark: SparkSession, source: str, out: str) -> None:
-    lines = text_scan(spark, source)
+    lines = text_scan(spark, source, file_value="path")
     groups = tickets.repaired_groups(lines).persist()
     records = groups.where("is_record").select("file_name", "line_no", "n_lines", "value")
     write_text_per_file(records, f"{out}/repaired")

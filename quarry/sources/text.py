@@ -13,27 +13,32 @@ from pyspark.sql import functions as F
 
 
 def text_scan(spark: SparkSession, path: str, with_position: bool = True,
-              file_col: str = "file_name", pos_col: str = "line_no", line_col: str = "line") -> DataFrame:
-    """Read UTF-8 text files, one row per line, with the file name and, optionally, the
-    line's position in its file.
+              file_col: str = "file_name", pos_col: str = "line_no", line_col: str = "line",
+              file_value: str = "name") -> DataFrame:
+    """Read UTF-8 text files, one row per line, with the file's name (or, with
+    ``file_value="path"``, its full path) and, optionally, the line's position in it.
 
     Within a split, lines keep their read order, which ``monotonically_increasing_id``
     records; a split starts at ``_metadata.file_block_start``. The line count of each
     split (one row per split) gives the offset of the splits after it, so a line's
-    position is its split's offset plus its rank within the split.
+    position is its split's offset plus its rank within the split. Positions are kept
+    per full path, since files in different folders may share a name; pass
+    ``file_value="path"`` when such files must also stay apart downstream.
     """
+    label = F.col("_metadata.file_path") if file_value == "path" else F.col("_metadata.file_name")
     raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias(file_col), F.col("value").alias(line_col),
+        label.alias(file_col), F.col("value").alias(line_col),
+        F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"))
     if not with_position:
-        return raw.drop("_block")
+        return raw.drop("_block", "_path")
     tagged = raw.withColumn("_mid", F.monotonically_increasing_id())
-    splits = tagged.groupBy(file_col, "_block").agg(F.min("_mid").alias("_first"),
-                                                    F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(file_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(file_col, "_block", "_first",
+    splits = tagged.groupBy("_path", "_block").agg(F.min("_mid").alias("_first"),
+                                                   F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_block", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    return (tagged.join(offsets, [file_col, "_block"])
+    return (tagged.join(offsets, ["_path", "_block"])
             .select(file_col, (F.col("_offset") + F.col("_mid") - F.col("_first")).alias(pos_col), line_col))
 
 

@@ -30,3 +30,38 @@ def test_sites_job_from_csv(spark, sf0001, scratch_dir):
     jobs.run_sites(spark, path, out)
     got = spark.read.parquet(f"{out}/similarity").count()
     assert got == sites.site_similarity_overlap(spark, sf0001).count()
+
+
+def _write_export_files(spark, table, folder):
+    """Lay the export lines out as one text file per export file, in line order."""
+    from quarry.sources.text import write_text_per_file
+    lines = table.select("file_name", "line_no", F.col("line").alias("value"))
+    write_text_per_file(lines, folder)
+    return os.path.join(folder, "*")
+
+
+def test_subscriber_job_from_text_files(spark, sf0001, scratch_dir):
+    from quarry.plans import subscribers
+    table = transfers.read_table(spark, sf0001, "subscriber_export")
+    files = _write_export_files(spark, table, os.path.join(scratch_dir, "files"))
+    out = os.path.join(scratch_dir, "out")
+    jobs.run_subscribers(spark, files, out)
+    got = spark.read.parquet(f"{out}/clean").select("line_no", "value")
+    want = subscribers.subscriber_export_clean(spark, sf0001).select("line_no", "value")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    text = sorted(r.value for r in spark.read.text(f"{out}/clean_text").collect())
+    assert text == sorted(r.value for r in want.collect())
+    assert spark.read.parquet(f"{out}/snapshot").count() == subscribers.subscriber_snapshot(spark, sf0001).count()
+
+
+def test_ticket_job_from_text_files(spark, sf0001, scratch_dir):
+    from quarry.plans import tickets
+    table = transfers.read_table(spark, sf0001, "ticket_export")
+    files = _write_export_files(spark, table, os.path.join(scratch_dir, "files"))
+    out = os.path.join(scratch_dir, "out")
+    jobs.run_tickets(spark, files, out)
+    repaired = sorted(r.value for r in spark.read.text(f"{out}/repaired").collect())
+    assert repaired == sorted(r.value for r in tickets.ticket_export_repair(spark, sf0001).collect())
+    cleaned = sorted(r.value for r in spark.read.text(f"{out}/clean_text").collect())
+    assert cleaned == sorted(r.value for r in tickets.ticket_repair_then_clean(spark, sf0001).collect())
+    assert spark.read.parquet(f"{out}/records").count() == tickets.ticket_records(spark, sf0001).count()

@@ -28,6 +28,17 @@ def test_text_scan_positions_across_splits(spark, scratch_dir):
     assert got == expected
 
 
+def test_text_scan_same_names_in_different_folders(spark, scratch_dir):
+    for folder, lines in (("a", ["a0", "a1", "a2"]), ("b", ["b0", "b1"])):
+        os.makedirs(os.path.join(scratch_dir, folder))
+        with open(os.path.join(scratch_dir, folder, "same.txt"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    got = sorted((r.line_no, r.line) for r in text_scan(spark, os.path.join(scratch_dir, "*")).collect())
+    assert got == [(0, "a0"), (0, "b0"), (1, "a1"), (1, "b1"), (2, "a2")]
+    paths = {r.file_name for r in text_scan(spark, os.path.join(scratch_dir, "*"), file_value="path").collect()}
+    assert len(paths) == 2
+
+
 def test_text_round_trip_and_ordered_sinks(spark, scratch_dir):
     df = spark.createDataFrame([(f"f{i % 3}", i, f"v{i:03d}") for i in range(60)],
                                "file_name string, line_no long, value string")
