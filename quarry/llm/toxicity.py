@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from quarry.llm.words import Words, scan, text_slices
 
 #: The most labelled documents of each class that a fit reads.
-TOXIC_SAMPLE, CLEAN_SAMPLE = 2_000, 4_000
+TOXIC_SAMPLE, CLEAN_SAMPLE = 1_500, 3_000
 WINDOW, STRIDE = 32, 16
 WORD_SIZE, CHAR_SIZE, HIDDEN = 8, 8, 8
 CHAR_ROWS = 4_096
@@ -35,7 +35,7 @@ EPOCHS, LEAST_STEPS, BATCH, RATE = 2, 160, 128, 0.01
 KNOWN_FROM = 5
 FITS = 3
 THRESHOLD = 0.5
-WINDOWS_AT_ONCE = 8_192
+WINDOWS_AT_ONCE, WORDS_AT_ONCE = 8_192, 32_768
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -164,10 +164,13 @@ class ToxicityModel:
         if not len(text):
             return best, begin, size, np.zeros(0)
         hashes, sample, codes = np.unique(words.hash, return_index=True, return_inverse=True)
-        given = self.inputs(self.rows(hashes), *letter_triples(words, sample))
         w = {k: v.astype(np.float32) for k, v in self.weights.items() if k not in ("words", "chars")}
-        ahead = (given @ w["forward"] + w["forward_bias"]).astype(np.float32)
-        behind = (given @ w["backward"] + w["backward_bias"]).astype(np.float32)
+        ahead, behind = (np.empty((len(hashes), 3 * HIDDEN), dtype=np.float32) for _ in range(2))
+        for a in range(0, len(hashes), WORDS_AT_ONCE):
+            part = slice(a, a + WORDS_AT_ONCE)
+            given = self.inputs(self.rows(hashes[part]), *letter_triples(words, sample[part])).astype(np.float32)
+            ahead[part] = given @ w["forward"] + w["forward_bias"]
+            behind[part] = given @ w["backward"] + w["backward_bias"]
         small = ToxicityModel(self.known, w)
         score = np.empty(len(text))
         for a in range(0, len(text), WINDOWS_AT_ONCE):
