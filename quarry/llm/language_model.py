@@ -25,18 +25,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import stored
 from quarry.llm.toxicity import id_remainder
 from quarry.llm.words import Words, hash_spans, mix, scan, text_slices
-from quarry.session import checkpoint_dir
 
 LINKS, LINK_BYTES = 32, 4
 CONCENTRATION, SPELLING_DISCOUNT = 1.0, 0.75
 BURN_IN, SEATINGS = 2, 4
 COUNT_SLICE = 8 << 20
 #: Letters looked at together in spelling, and the most combinations of them that are kept.
-SPELL_ORDER, SPELLINGS = 5, 1 << 20
+SPELL_ORDER, SPELLINGS = 5, 1 << 18
 #: The most word-context pairs that every task holds in memory; rarer ones are joined.
-COMMON_PAIRS = 1 << 20
+COMMON_PAIRS = 1 << 19
 END = hash_spans(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64))[0]
 
 
@@ -182,8 +182,8 @@ def learn_spelling(counts: DataFrame) -> Spelling:
 
     known = counts.where("exists(n, x -> x > 0)").select("word")
     rows = (known.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "code").limit(SPELLINGS).toPandas())
-    return Spelling(rows["code"].to_numpy(np.int64), rows["n"].to_numpy(np.int64))
+            .orderBy(F.desc("n"), "code").limit(SPELLINGS).toArrow())
+    return Spelling(rows["code"].to_numpy(), rows["n"].to_numpy())
 
 
 def add_base(counts: DataFrame) -> DataFrame:
@@ -319,8 +319,8 @@ def _common_pairs(scores: DataFrame) -> tuple[int, tuple[np.ndarray, ...]]:
         if held > COMMON_PAIRS:
             break
         floor = row["level"]
-    rows = scores.where(F.col("seen") >= F.lit(1 << floor)).select("pair", "count", "score").toPandas().sort_values("pair")
-    return 1 << floor, (rows["pair"].to_numpy(np.int64), rows["count"].to_numpy(np.int64), rows["score"].to_numpy(float))
+    rows = scores.where(F.col("seen") >= F.lit(1 << floor)).select("pair", "count", "score").toArrow().sort_by("pair")
+    return 1 << floor, tuple(rows[name].to_numpy() for name in ("pair", "count", "score"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -332,12 +332,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Rows that share an id are scored as parts of one document.
     """
     spark = docs.sparkSession
-    checkpoint_dir(spark)
     links = linking_words(docs)
-    counts = add_base(word_counts(docs, links).checkpoint()).checkpoint()
+    counts = stored(add_base(stored(word_counts(docs, links))))
     n, v = counts.select(F.expr("aggregate(n, 0L, (s, x) -> s + x)").alias("n")).where("n > 0").agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    scores = pair_scores(counts, open_restaurants(counts)).checkpoint()
+    scores = stored(pair_scores(counts, open_restaurants(counts)))
     level, common = _common_pairs(scores)
     shared = spark.sparkContext.broadcast(common)
 
@@ -360,8 +359,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 [part.column(0).take(pa.array(tokens.text[rest])), pa.array(pairs[rest]), pa.array(none.astype(np.int64)),
                  pa.array(none.astype(np.int64)), pa.array(none), pa.array(none)], names)
 
-    found = docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, pair long, n_tokens long, n_known long, base_score double, score double").checkpoint()
+    found = stored(docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, pair long, n_tokens long, n_known long, base_score double, score double"))
     rare = scores.where(F.col("seen") < F.lit(level)).select("pair", "count", F.col("score").alias("own"))
     joined = found.where("pair IS NOT NULL").join(rare, "pair").select(
         "doc_id", "n_tokens", (F.col("count") > 0).cast("long").alias("n_known"),
