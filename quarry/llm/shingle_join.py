@@ -24,12 +24,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import stored
 from quarry.llm.words import grams, mix, scan, text_slices
 from quarry.operators.graph import connected_components
-from quarry.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -60,11 +60,15 @@ def _set_ids(sets: list[np.ndarray]) -> list[int]:
     return [int((mix(s.view(np.uint64)).sum() + np.uint64(len(s))).view(np.int64)) for s in sets]
 
 
+def _probe_limit(percent: int) -> int:
+    """The end of the hash range whose shingles are compared first."""
+    return min(int(min(1.0, 2.2 * (100 - percent) / 100) * 2**64) - 2**63, 2**63 - 1)
+
+
 def _fingerprints(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: ``n`` (set size), ``set_id``, and as ``probes`` the shingles in a fixed
     part of the hash range, about twice as large as the share that close sets may differ in."""
-    share = min(1.0, 2.2 * (100 - percent) / 100)
-    limit = min(int(share * 2**64) - 2**63, 2**63 - 1)
+    limit = _probe_limit(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
@@ -116,10 +120,20 @@ def _member_sets(docs: DataFrame, candidates: DataFrame, size: int) -> DataFrame
 
 
 def _regions(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a set and the pivots in whose regions it lies (``set_id``, ``pivot``)."""
+    """Pairs of a set and the pivots in whose regions it lies (``set_id``, ``pivot``).
+
+    Any fixed order of all shingles serves to pick each set's first few. Here the shingles of
+    the lower hash range come first, the rarest of them leading, so that passages common to
+    many texts rarely bring unrelated sets together.
+    """
     window = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
-    keys = sets.select("set_id", (F.col("lonely") / F.col("n")).alias("off"),
-                       F.explode(F.slice("shingles", F.lit(1), window)).alias("shingle"))
+    probes = F.size(F.filter("shingles", lambda s: s < F.lit(_probe_limit(percent))))
+    spread = sets.select("set_id", (F.col("lonely") / F.col("n")).alias("off"), window.alias("window"),
+                         F.explode(F.slice("shingles", F.lit(1), F.greatest(window, probes))).alias("shingle"))
+    rarest = Window.partitionBy("set_id").orderBy("held", "shingle")
+    held = spread.groupBy("shingle").agg(F.count("*").alias("held"))
+    keys = (spread.join(held, "shingle").withColumn("place", F.row_number().over(rarest))
+            .where("place <= window AND held > 1").select("set_id", "off", "shingle"))
     pivots = keys.groupBy("shingle").agg(F.min(F.struct("off", "set_id")).alias("best"), F.count("*").alias("m"))
     return (keys.join(pivots.where("m > 1").select("shingle", F.col("best.set_id").alias("pivot")), "shingle")
             .select("set_id", "pivot").distinct())
@@ -195,7 +209,7 @@ def _outer_links(distances: DataFrame, sets: DataFrame, percent: int) -> DataFra
         F.count("*").alias("outer_n"), F.min("off").alias("from"), F.max("off").alias("to"))
     counts = members.groupBy("pivot").agg(F.count("*").alias("member_n"))
     # Only members that some outer set can reach take part.
-    inside = (members.join(outer, "pivot").join(counts, "pivot")
+    inside = (members.join(outer, "pivot").join(counts.where("member_n > 1"), "pivot")
               .where(F.col("off").between(F.col("from") - reach, F.col("to") + reach))
               .withColumns({"rows": F.ceil(F.col("outer_n") / OUTER_BLOCK).cast("int"),
                             "columns": F.ceil(F.col("member_n") / MEMBER_BLOCK).cast("int")}))
@@ -220,15 +234,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     that repeat an id are kept and fall into the same groups as their texts. Sets are told
     apart by 64-bit fingerprints.
     """
-    checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    prints = _fingerprints(docs, shingle_words, percent).checkpoint()
-    candidates = _candidates(prints, percent).checkpoint()
-    sets = _member_sets(docs, candidates, shingle_words).checkpoint()
-    distances = _distances(_regions(sets, percent).where("set_id != pivot"), sets).checkpoint()
+    prints = stored(_fingerprints(docs, shingle_words, percent))
+    candidates = stored(_candidates(prints, percent))
+    sets = stored(_member_sets(docs, candidates, shingle_words))
+    distances = stored(_distances(_regions(sets, percent).where("set_id != pivot"), sets))
     direct = distances.where(_linked(F.col("common"), F.col("n"), F.col("pivot_n"), percent)).select(
         F.col("set_id").alias("src"), F.col("pivot").alias("dst"))
-    links = direct.union(_outer_links(distances, sets, percent)).checkpoint()
+    links = stored(direct.union(_outer_links(distances, sets, percent)))
     nodes = links.select(F.col("src").alias("set_id")).union(links.select("dst")).distinct()
     labels = connected_components(nodes, links, node="set_id")
     labelled = prints.drop("probes").join(labels, "set_id", "left").withColumn(
