@@ -6,17 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyyMM with a month from 01 to 12 and a year from 0001.
-YEAR_MONTH_PATTERN = r"^(?!0000)[0-9]{4}(0[1-9]|1[0-2])$"
+YEAR_MONTH_PATTERN = r"^(?!0000)[0-9]{4}(0[1-9]|1[0-2])\z"
 
 # yyyy-MM-ddTHH:mm:ss.SSSZ, the layout of the subscriber export's last event.
-ISO_MILLIS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+ISO_MILLIS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z\z"
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSX"
 
 # Epoch milliseconds of 0001-01-01T00:00:00.000Z and 9999-12-31T23:59:59.999Z.
 MIN_EPOCH_MS = -62135596800000
 MAX_EPOCH_MS = 253402300799999
 
-SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+SIGNED_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_year_month(c: Column, lenient: bool = False) -> Column:
@@ -26,7 +26,7 @@ def parse_year_month(c: Column, lenient: bool = False) -> Column:
     calendar would (``201813`` gives 2019-01-01).
     """
     if lenient:
-        ok = c.rlike(r"^[0-9]{6}$")
+        ok = c.rlike(r"^[0-9]{6}\z")
         year = F.substring(c, 1, 4).cast("int")
         month = F.substring(c, 5, 2).cast("int")
         return F.when(ok, F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1))

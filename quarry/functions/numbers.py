@@ -9,7 +9,7 @@ MONEY = "decimal(18,2)"
 
 # An amount after the decimal comma became a point: optional minus, digits, optionally a
 # point with one or two digits.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def parse_decimal_comma(c: Column, thousands: str | None = None) -> Column:

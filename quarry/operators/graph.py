@@ -9,8 +9,7 @@ from quarry.session import checkpoint_dir
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
-                         src: str = "src", dst: str = "dst", max_iterations: int = 1000,
-                         jump: bool = True) -> DataFrame:
+                         src: str = "src", dst: str = "dst", jump: bool = True) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     Minimum-label propagation: each round every node takes the smallest label among
@@ -18,15 +17,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
     is in the same component and shortens long chains geometrically instead of one step
     per round. Each round is a join and an aggregate (plus one join to jump); labels are
     checkpointed to the shared folder every round, so the plan never grows and a lost
-    executor only repeats the current round. Rounds stop when no label changes.
+    executor only repeats the current round. Rounds go on until no label changes, however
+    long the chains are.
     """
     checkpoint_dir(nodes.sparkSession)
-    links = (edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b"))
-             .union(edges.select(F.col(dst).alias("_a"), F.col(src).alias("_b")))
-             .distinct().checkpoint(eager=True))
+    ends = F.explode(F.array(F.struct(F.col(src).alias("_a"), F.col(dst).alias("_b")),
+                             F.struct(F.col(dst).alias("_a"), F.col(src).alias("_b"))))
+    links = edges.select(ends.alias("_e")).select("_e._a", "_e._b").distinct().checkpoint(eager=True)
     labels = nodes.select(F.col(node).alias("_id"), F.col(node).alias("_label")).distinct()
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_iterations):
+    while True:
         offered = links.join(labels, links["_a"] == labels["_id"]).select(
             F.col("_b").alias("_id"), F.col("_label"))
         updated = labels.union(offered).groupBy("_id").agg(F.min("_label").alias("_label"))
@@ -39,5 +39,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
                    .where(F.col("_label") != F.col("_old")).limit(1).count())
         labels = updated
         if changed == 0:
-            break
-    return labels.select(F.col("_id").alias(node), F.col("_label").alias("component"))
+            return labels.select(F.col("_id").alias(node), F.col("_label").alias("component"))

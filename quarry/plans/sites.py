@@ -119,6 +119,10 @@ def feature_vectors(visits: DataFrame) -> DataFrame:
         F.transform(indices, lambda _: F.lit(1.0)).alias("values"))
 
 
+# Users in one block of the count matrix.
+MATRIX_BLOCK_USERS = 1 << 16
+
+
 def user_postings(visits: DataFrame) -> DataFrame:
     """Inverted index of the site vectors: one row per site and set user index."""
     counts = site_user_counts(visits)
@@ -127,21 +131,17 @@ def user_postings(visits: DataFrame) -> DataFrame:
             .select(ITEM, "user_index", MEMBER))
 
 
-def count_matrix(visits: DataFrame) -> DataFrame:
-    """Site by user count matrix, zero-filled: per site, ``counts[k]`` is its number of
-    visits by the user of index ``k`` (binary order of user ids).
+def count_matrix(visits: DataFrame, block_users: int = MATRIX_BLOCK_USERS) -> DataFrame:
+    """Site by user count matrix in sparse blocks: per site and block of ``block_users``
+    user indexes (binary order of user ids), the users who came and how often.
 
-    The matrix is dense, as the wide pivot it replaces, but held as one array column
-    instead of one column per user, so the user ids never pass through the driver.
+    ``counts[k]`` belongs to ``user_index[k]``; every other cell is zero. The size follows the
+    visits, not sites times users, and a busy site's row is split over many blocks.
     """
-    counts = site_user_counts(visits)
-    index = user_index(counts)
-    n_users = index.count()
-    cells = counts.join(index, MEMBER).groupBy(ITEM).agg(
-        F.map_from_entries(F.collect_list(F.struct("user_index", "n"))).alias("_cells"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(n_users - 1)) if n_users else F.array().cast("array<int>"),
-                        lambda k: F.coalesce(F.element_at("_cells", k), F.lit(0).cast("bigint")))
-    return cells.select(ITEM, F.lit(n_users).cast("int").alias("n_users"), dense.alias("counts"))
+    cells = site_user_counts(visits).join(user_index(site_user_counts(visits)), MEMBER)
+    rows = cells.groupBy(ITEM, F.floor(F.col("user_index") / block_users).cast("int").alias("block")).agg(
+        F.sort_array(F.collect_list(F.struct("user_index", "n"))).alias("_c"))
+    return rows.select(ITEM, "block", F.col("_c.user_index").alias("user_index"), F.col("_c.n").alias("counts"))
 
 
 def pivot_counts(visits: DataFrame, users: list[str]) -> DataFrame:
@@ -232,8 +232,9 @@ def recommendations(visits: DataFrame, k: int = TOP_K,
     the user visited.
 
     The user-site pairs are hash-partitioned by user once; the summing aggregate, the
-    removal of visited sites and the ranking window all reuse that partitioning, so the
-    many (user, candidate site) rows are never shuffled. The overlap scores are broadcast
+    removal of visited sites (one list per user) and the ranking window all reuse that
+    partitioning, so after the join with broadcast scores the many (user, candidate site)
+    rows are never shuffled. The overlap scores are broadcast
     when their counted size is at most ``broadcast_rows``; otherwise they are joined by a
     shuffle on the visited site, whose skew adaptive execution splits. The scores are
     checkpointed first, so counting them does not compute them twice.
@@ -246,7 +247,9 @@ def recommendations(visits: DataFrame, k: int = TOP_K,
     side = F.broadcast(scores) if n_scores <= broadcast_rows else scores
     reached = (visited.join(side, visited[ITEM] == side["left_id"])
                .groupBy(MEMBER, F.col("right_id").alias(ITEM)).agg(F.sum("jaccard").alias("score")))
-    fresh = reached.join(visited, [MEMBER, ITEM], "left_anti").where(F.col("score") > 0)
+    seen = visited.groupBy(MEMBER).agg(F.collect_set(ITEM).alias("_seen"))
+    fresh = (reached.join(seen, MEMBER)
+             .where((F.col("score") > 0) & ~F.array_contains("_seen", F.col(ITEM))).drop("_seen"))
     order = Window.partitionBy(MEMBER).orderBy(F.col("score").desc(), F.col(ITEM).asc())
     return (fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(MEMBER, F.col("rank").cast("int").alias("rank"), ITEM, "score"))
@@ -301,7 +304,7 @@ def site_user_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_user_count_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dense zero-filled site-by-user visit count arrays."""
+    """The site-by-user visit count matrix, in sparse blocks."""
     return count_matrix(_visits(spark, data_dir))
 
 

@@ -113,7 +113,7 @@ def _sims(x: str) -> str:
 
 
 SUBSCRIBER_SIMCARDS_SQL = f"""{_ACCEPTED}, e AS (
-  SELECT unnest({_sims(_f(4))}) AS iccid, record_id FROM a WHERE record_id <> '--'
+  SELECT unnest(list_distinct({_sims(_f(4))})) AS iccid, record_id FROM a WHERE record_id <> '--'
 )
 SELECT iccid, record_id, count(*) AS n_lines FROM e GROUP BY 1, 2"""
 

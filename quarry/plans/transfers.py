@@ -50,14 +50,15 @@ STATE = "RJ"
 
 # --------------------------------------------------------------------------- sources
 
-def read_transfer_files(spark: SparkSession, path: str) -> DataFrame:
+def read_transfer_files(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a folder of ``;``-separated ISO-8859-1 transfer files with headers.
 
     One row per data line; the ten header fields become the transfer columns as strings,
     and ``source_file`` is the name of the file the line came from.
+    ``multiline`` reads values with line breaks, at the price of one task per file.
     """
     return csv_scan(spark, path, sep=FILE_SEPARATOR, encoding=FILE_ENCODING,
-                    columns=HEADER_NAMES, file_name_col="source_file", multiline=True)
+                    columns=HEADER_NAMES, file_name_col="source_file", multiline=multiline)
 
 
 # --------------------------------------------------------------------------- cleaning
@@ -163,7 +164,8 @@ def yearly_summary(raw: DataFrame) -> DataFrame:
     """Per state and year: total, mean of monthly totals and number of months."""
     yearly = yearly_summary_exact(monthly_totals_exact(clean_transfers(raw)))
     return yearly.select("state", "year", F.col("total_exact").cast("double").alias("total"),
-                         F.col("mean_exact").cast("double").alias("mean"), "n_months")
+                         F.try_divide(F.col("total_exact").cast("double"), F.col("n_totals")).alias("mean"),
+                         "n_months")
 
 
 def top_state_years(raw: DataFrame, k: int = 10) -> DataFrame:

@@ -17,12 +17,17 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UT
     ``columns`` renames header names (which may hold spaces, slashes and accents) to
     column names and fixes their order. ``file_name_col`` adds the name of the file each
     row came from.
+
+    A quote inside a quoted value is written twice; a backslash is an ordinary character.
+    Files are split over tasks unless ``multiline`` is set, which values with line breaks
+    need.
     """
     reader = (spark.read.option("header", "true").option("sep", sep)
               .option("encoding", encoding).option("inferSchema", "false")
               .option("ignoreLeadingWhiteSpace", "false")
               .option("ignoreTrailingWhiteSpace", "false")
               .option("multiLine", "true" if multiline else "false")
+              .option("escape", '"')
               .option("mode", "PERMISSIVE"))
     df = reader.csv(path)
     selected = []
@@ -41,4 +46,4 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", encoding: str = "U
     a value holds the separator, a quote or a line break."""
     (df.write.mode(mode).option("header", "true" if header else "false").option("sep", sep)
      .option("encoding", encoding).option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false").csv(path))
+     .option("ignoreTrailingWhiteSpace", "false").option("escape", '"').csv(path))

@@ -18,16 +18,7 @@ from quarry.streaming.common import file_stream, run_batches
 VISITS_SCHEMA = "site_id string, user_id string, visited_at timestamp, logged_at timestamp"
 MEMBERS_SCHEMA = "site_id bigint, user_id string"
 SCORES_SCHEMA = "left_id bigint, right_id bigint, jaccard double"
-COUNTS_SCHEMA = "site_id bigint, window_start timestamp, n_visits bigint, n_users bigint"
-BUCKET_COUNTS_SCHEMA = ("site_id bigint, window_start timestamp, _bucket int, n_visits bigint, "
-                        "n_users bigint")
-
-# Each (site, hour) keeps its visitor set split over this many buckets by user hash, so
-# a very busy site's set is spread over that many state keys and tasks.
-USER_BUCKETS = 16
-
-# Rows may arrive this long after rows with later visit times and still count.
-DEFAULT_LATENESS = "97 hours"
+COUNTS_SCHEMA = "site_id bigint, window_start timestamp, user_id string, n bigint"
 
 
 def _rescore(members: DataFrame, touched: DataFrame) -> DataFrame:
@@ -72,39 +63,25 @@ def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
     return changelog.latest_by_key(changes, ["left_id", "right_id"])
 
 
-def hourly_counts(visits: DataFrame, lateness: str = DEFAULT_LATENESS,
-                  buckets: int = USER_BUCKETS) -> DataFrame:
-    """Streaming hourly visits and distinct visitors per site and user bucket.
+def run_hourly_counts_stream(spark: SparkSession, landing_dir: str, output_dir: str,
+                             checkpoint: str, until_done: bool = True) -> StreamingQuery:
+    """Append each batch's visits per site, hour and user as that batch's rows.
 
-    Users are split into ``buckets`` disjoint buckets by a hash of the user id, so the
-    distinct visitors of a (site, hour) are the sum over its buckets, and one busy site's
-    set of users never sits in one state entry. The watermark trails the latest visit
-    time by ``lateness``; a window's state is kept until the watermark passes the
-    window's end, so late rows within that delay still count, and older state is dropped.
+    No state is held between batches and no row is ever too late: a visit counts whenever it
+    arrives, and one with a wrong time far ahead harms no other. A replayed batch overwrites
+    its own rows.
     """
-    valid = clean_visits(visits).where(F.col("visited_at").isNotNull())
-    bucket = F.pmod(F.xxhash64(MEMBER), F.lit(buckets)).cast("int")
-    return (valid.withWatermark("visited_at", lateness)
-            .groupBy(ITEM, F.window("visited_at", "1 hour").alias("w"), bucket.alias("_bucket"))
-            .agg(F.count(F.lit(1)).alias("n_visits"), F.size(F.collect_set(MEMBER)).cast("long").alias("n_users"))
-            .select(ITEM, F.col("w.start").alias("window_start"), "_bucket", "n_visits", "n_users"))
-
-
-def run_hourly_counts_stream(spark: SparkSession, landing_dir: str, output_dir: str,
-                             checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                             until_done: bool = True) -> StreamingQuery:
-    """Write each batch's changed (site, hour, bucket) rows, with their full current
-    counts, as that batch's changes."""
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(changed, output_dir, batch_id)
-    stream = file_stream(spark, landing_dir, "parquet", VISITS_SCHEMA)
-    return run_batches(hourly_counts(stream, lateness), handle, checkpoint, until_done,
-                       output_mode="update")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        valid = clean_visits(batch).where(F.col("visited_at").isNotNull())
+        counts = valid.groupBy(ITEM, F.date_trunc("hour", "visited_at").alias("window_start"), MEMBER).agg(
+            F.count(F.lit(1)).alias("n"))
+        changelog.write_batch(counts, output_dir, batch_id)
+    return run_batches(file_stream(spark, landing_dir, "parquet", VISITS_SCHEMA), handle, checkpoint, until_done)
 
 
 def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current counts: the latest row per (site, hour, bucket), summed over buckets."""
-    changes = changelog.read_batches(spark, output_dir, BUCKET_COUNTS_SCHEMA)
-    current = changelog.latest_by_key(changes, [ITEM, "window_start", "_bucket"])
-    return current.groupBy(ITEM, "window_start").agg(
-        F.sum("n_visits").alias("n_visits"), F.sum("n_users").alias("n_users"))
+    """Visits and distinct visitors per site and hour, over all batches so far."""
+    users = (changelog.read_batches(spark, output_dir, COUNTS_SCHEMA)
+             .groupBy(ITEM, "window_start", MEMBER).agg(F.sum("n").alias("n")))
+    return users.groupBy(ITEM, "window_start").agg(
+        F.sum("n").alias("n_visits"), F.count(F.lit(1)).alias("n_users"))

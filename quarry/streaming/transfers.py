@@ -21,11 +21,11 @@ def _file_schema() -> StructType:
     return StructType([StructField(h, StringType()) for h in HEADER_NAMES])
 
 
-def transfer_file_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
+def transfer_file_stream(spark: SparkSession, landing_dir: str, multiline: bool = False) -> DataFrame:
     """Transfer files (``;``-separated ISO-8859-1 with a header) as they land, one file
     per batch, with the file name as ``source_file``."""
     raw = file_stream(spark, landing_dir, "csv", _file_schema(), header="true",
-                      sep=FILE_SEPARATOR, encoding=FILE_ENCODING, multiLine="true",
+                      sep=FILE_SEPARATOR, encoding=FILE_ENCODING, multiLine=str(multiline).lower(), escape='"',
                       ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     return raw.select(F.col("_metadata.file_name").alias("source_file"),
                       *[F.col(f"`{h}`").alias(c) for h, c in HEADER_NAMES.items()])

@@ -138,9 +138,13 @@ def test_approx_distinct_within_bounds(spark, sf001):
         assert approx[s][0] == n and abs(approx[s][1] - u) <= 0.05 * u
 
 
-def test_count_matrix_dense(spark):
+def test_count_matrix_blocks_restore_the_full_matrix(spark):
     visits = P.clean_visits(_visits(spark, EXAMPLE))
-    got = {r.site_id: list(r.counts) for r in P.count_matrix(visits).collect()}
+    got = {}
+    for r in P.count_matrix(visits, block_users=2).collect():
+        assert {i // 2 for i in r.user_index} == {r.block}
+        for i, n in zip(r.user_index, r.counts):
+            got.setdefault(r.site_id, [0] * 4)[i] = n
     assert got == {1: [1, 1, 1, 0], 2: [0, 1, 1, 1], 3: [2, 0, 0, 1], 4: [0, 2, 0, 0], 5: [0, 0, 2, 0]}
 
 
@@ -151,3 +155,21 @@ def test_components_on_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1)] + [(101, 100)], "src long, dst long")
     got = {r.id: r.component for r in connected_components(nodes, edges).collect()}
     assert got == {**{i: 0 for i in range(n)}, 100: 100, 101: 100}
+
+
+def test_site_ids_with_a_line_break_are_invalid(spark):
+    visits = _visits(spark, [("103", "a"), ("103\n", "b"), ("103\r", "c")])
+    assert [r.user_id for r in P.clean_visits(visits).collect()] == ["a"]
+
+
+def test_recommendations_are_not_shuffled_after_scoring(spark):
+    visits = P.clean_visits(_visits(spark, EXAMPLE))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = P.recommendations(visits)._jdf.queryExecution().sparkPlan().toString()
+        physical = P.recommendations(visits)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
+    above_scores = physical.split("BroadcastHashJoin")[0]
+    assert "Exchange hashpartitioning" not in above_scores

@@ -90,3 +90,11 @@ def test_repair_from_text_files(spark, scratch_dir):
     lines = text_scan(spark, folder)
     got = tickets.repaired_records(lines).orderBy("line_no").collect()
     assert [(r.line_no, r.n_lines, r.value) for r in got] == [(1, 1, record), (2, 3, record), (5, 1, record)]
+
+
+def test_csv_values_with_quotes_separators_and_backslashes(spark, scratch_dir):
+    from quarry.sources.delimited import csv_scan
+    with open(f"{scratch_dir}/a.csv", "w", encoding="utf-8") as f:
+        f.write('x;y\n"say ""hi""; ok";1\n"ends in \\";2\n')
+    rows = [tuple(r) for r in csv_scan(spark, scratch_dir).collect()]
+    assert rows == [('say "hi"; ok', "1"), ("ends in \\", "2")]

@@ -71,3 +71,18 @@ def test_subscriber_stream_matches_batch(spark, scratch_dir):
     assert got == want and len(got) == 2
     rejects = spark.read.parquet(os.path.join(out, "rejects", "batch=*")).collect()
     assert [r.reason for r in rejects] == ["fields"]
+
+
+def test_hourly_counts_keep_rows_after_a_visit_far_in_the_future(spark, scratch_dir):
+    from datetime import datetime
+
+    from quarry.streaming import sites as streams
+    schema = "site_id string, user_id string, visited_at timestamp, logged_at timestamp"
+    log = datetime(2019, 1, 5)
+    for name, rows in (("a", [("1", "u", datetime(2099, 1, 1, 5), log)]),
+                       ("b", [("1", "u", datetime(2019, 1, 1, 5, 10), log), ("1", "u", datetime(2019, 1, 1, 5, 50), log)]),
+                       ("c", [("1", "v", datetime(2019, 1, 1, 5, 20), log)])):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/landing")
+        streams.run_hourly_counts_stream(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    got = {(r.window_start.year, r.n_visits, r.n_users) for r in streams.read_hourly_counts(spark, f"{scratch_dir}/out").collect()}
+    assert got == {(2099, 1, 1), (2019, 3, 2)}

@@ -108,3 +108,13 @@ def test_laws(spark, sf001):
     invalid = T.transfers_invalid_rows(spark, sf001).count()
     valid = T.valid_rows(T._raw(spark, sf001)).count()
     assert invalid + valid == count
+
+
+def test_yearly_mean_keeps_all_decimals(spark):
+    from quarry.plans import transfers as T
+    months = [("RJ", f"2019{m:02d}", v) for m, v in ((1, "0,01"), (2, "0,01"), (3, "0,02"))]
+    rows = [{"source_file": "f", **dict.fromkeys(T.TRANSFER_COLUMNS, "x"), "ano_mes": p, "uf": s, "valor_transferido": v}
+            for s, p, v in months]
+    schema = ", ".join(f"{c} string" for c in rows[0])
+    got = T.yearly_summary(spark.createDataFrame([tuple(r.values()) for r in rows], schema)).collect()
+    assert [(r.total, r.mean, r.n_months) for r in got] == [(0.04, 0.04 / 3, 3)]
