@@ -103,9 +103,10 @@ class ChunkEncoder:
 
     @staticmethod
     def _sides(left: bytes, right: bytes) -> tuple[bytes, bytes]:
-        """The last word before a cut, and the blank and first word after it."""
-        after = right.split(None, 1)
-        return (left.rsplit(None, 1) or [b""])[-1], right[:right.index(after[0]) + len(after[0])] if after else right
+        """The last word before a cut and the first after it, with the blanks between them."""
+        before, after = left.rsplit(None, 1), right.split(None, 1)
+        return (left[left.rindex(before[-1]):] if before else left,
+                right[:right.index(after[0]) + len(after[0])] if after else right)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         for table in (self.words, self.chunks, self.joins):
