@@ -12,6 +12,8 @@ Usage::
     python -m quarry.jobs stream-visits      --input DIR --output DIR --checkpoint DIR
     python -m quarry.jobs stream-snapshot    --input DIR --output DIR --checkpoint DIR
     python -m quarry.jobs stream-similarity  --input DIR --output DIR --checkpoint DIR
+    python -m quarry.jobs stream-ticket-lines --input DIR --output DIR --checkpoint DIR
+    python -m quarry.jobs stream-history     --input DIR --output DIR --checkpoint DIR
 
 Batch outputs are Parquet tables (and text folders for the cleaned exports), one folder
 per table under ``--output``; an existing folder makes the job fail rather than mix runs.
@@ -23,7 +25,8 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.plans import sites, subscribers, tickets, transfers
 from quarry.session import build_session, use_utc
@@ -49,7 +52,7 @@ def run_transfers(spark: SparkSession, source: str, out: str) -> None:
 
 def run_subscribers(spark: SparkSession, source: str, out: str) -> None:
     use_utc(spark)
-    lines = text_scan(spark, source, file_value="path")
+    lines = text_scan(spark, source)
     accepted = subscribers.clean_export(lines)
     write_text(accepted, f"{out}/clean_text")
     accepted.write.mode("errorifexists").parquet(f"{out}/clean")
@@ -59,24 +62,37 @@ def run_subscribers(spark: SparkSession, source: str, out: str) -> None:
     subscribers.latest_versions(records).write.mode("errorifexists").parquet(f"{out}/snapshot")
 
 
+def _named(rows: DataFrame) -> DataFrame:
+    """Turn the path in ``file_name`` into the file's name, and keep it as ``file_path``."""
+    return rows.withColumns({"file_path": F.col("file_name"), "file_name": F.element_at(F.split("file_name", "/"), -1)})
+
+
 def run_tickets(spark: SparkSession, source: str, out: str) -> None:
+    """Clean the ticket files twice: line by line, with short lines set apart, and as records
+    repaired across line breaks. Files of one name in different folders stay apart."""
     lines = text_scan(spark, source, file_value="path")
+    plain = tickets.data_lines(lines)
+    _named(tickets.clean_values(plain)).write.mode("errorifexists").parquet(f"{out}/clean_lines")
+    _named(tickets.short_records(plain)).write.mode("errorifexists").parquet(f"{out}/short_lines")
     groups = tickets.repaired_groups(lines).persist()
     records = groups.where("is_record").select("file_name", "line_no", "n_lines", "value")
     write_text_per_file(records, f"{out}/repaired")
-    groups.where("not is_record").drop("is_record").write.mode("errorifexists").parquet(f"{out}/repair_rejects")
+    _named(groups.where("not is_record").drop("is_record")).write.mode("errorifexists").parquet(f"{out}/repair_rejects")
     cleaned = tickets.clean_values(records, col="value")
     write_text(cleaned, f"{out}/clean_text")
-    tickets.typed_values(records).write.mode("errorifexists").parquet(f"{out}/records")
+    _named(tickets.typed_values(records)).write.mode("errorifexists").parquet(f"{out}/records")
     groups.unpersist()
 
 
 def run_sites(spark: SparkSession, source: str, out: str) -> None:
     raw = sites.read_visit_file(spark, source)
     visits = sites.clean_visits(raw).persist()
+    visits.write.mode("errorifexists").parquet(f"{out}/visits")
     sites.quarantined_visits(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
     scores = sites.overlap_scores(visits).persist()
     scores.select("left_id", "right_id", "jaccard").write.mode("errorifexists").parquet(f"{out}/similarity")
+    once = sites.overlap_scores(visits, membership="once").select("left_id", "right_id", "jaccard")
+    once.write.mode("errorifexists").parquet(f"{out}/similarity_once")
     sites.top_similar(scores).write.mode("errorifexists").parquet(f"{out}/top_similar")
     sites.recommendations(visits).write.mode("errorifexists").parquet(f"{out}/recommendations")
     scores.unpersist()
@@ -88,7 +104,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=["transfers", "subscribers", "tickets", "sites",
                                         "stream-transfers", "stream-subscribers",
                                         "stream-tickets", "stream-visits", "stream-snapshot",
-                                        "stream-similarity"])
+                                        "stream-similarity", "stream-ticket-lines", "stream-history"])
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--checkpoint")
@@ -105,6 +121,8 @@ def main(argv: list[str] | None = None) -> None:
     streams = {"stream-transfers": transfer_streams.run_monthly_totals_stream,
                "stream-subscribers": exports.run_subscriber_stream,
                "stream-tickets": exports.run_ticket_stream,
+               "stream-ticket-lines": exports.run_ticket_lines_stream,
+               "stream-history": exports.run_history_stream,
                "stream-visits": site_streams.run_hourly_counts_stream,
                "stream-snapshot": exports.run_snapshot_stream,
                "stream-similarity": site_streams.run_similarity_stream}

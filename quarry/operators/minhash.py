@@ -14,15 +14,12 @@ def minhash_signatures(members: DataFrame, item: str, member: str,
     """One signature per item: for each of ``num_hashes`` seeded hash functions, the
     minimum hash over the item's members.
 
-    Hash function ``i`` is ``xxhash64(seed, i, member)``. The minima are an ordinary
-    grouped ``min``, so each task pre-aggregates before the shuffle and a popular item
-    never needs its members in one place.
+    Hash function ``i`` is ``xxhash64(seed, i, member)``. All minima come from one grouped
+    aggregate over the rows as they are, so each task pre-aggregates before the shuffle and a
+    popular item never needs its members in one place.
     """
-    exploded = members.select(item, member, F.explode(F.sequence(F.lit(0), F.lit(num_hashes - 1))).alias("_pos"))
-    hashed = exploded.select(item, "_pos", F.xxhash64(F.lit(seed), F.col("_pos"), F.col(member)).alias("_h"))
-    minima = hashed.groupBy(item, "_pos").agg(F.min("_h").alias("_min"))
-    ordered = F.array_sort(F.collect_list(F.struct("_pos", "_min")))
-    return minima.groupBy(item).agg(F.transform(ordered, lambda s: s["_min"]).alias("signature"))
+    minima = [F.min(F.xxhash64(F.lit(seed), F.lit(i), F.col(member))).alias(f"_{i}") for i in range(num_hashes)]
+    return members.groupBy(item).agg(*minima).select(item, F.array(*[f"_{i}" for i in range(num_hashes)]).alias("signature"))
 
 
 def lsh_candidates(signatures: DataFrame, item: str, bands: int = NUM_BANDS,

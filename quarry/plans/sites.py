@@ -42,18 +42,21 @@ def clean_visits(raw: DataFrame) -> DataFrame:
     """Rows with an integer site id (optional sign, ASCII digits, 64-bit) and a user.
 
     ``0103`` and ``103`` are one site; user ids are kept exactly, the empty string too.
+    Times read as text become timestamps, NULL where they can't be read.
     """
     site = _site_value()
     cols = [site.alias("site_id"), F.col("user_id")]
-    cols += [F.col(c) for c in ("visited_at", "logged_at") if c in raw.columns]
+    kinds = dict(raw.dtypes)
+    cols += [F.col(c).try_cast("timestamp").alias(c) if kinds[c] == "string" else F.col(c)
+             for c in ("visited_at", "logged_at") if c in kinds]
     return raw.where(site.isNotNull() & F.col("user_id").isNotNull()).select(*cols)
 
 
 def quarantined_visits(raw: DataFrame) -> DataFrame:
-    """The rows :func:`clean_visits` leaves out, raw, with the reason."""
-    reason = (F.when(_site_value().isNull(), F.lit("site_id"))
-              .when(F.col("user_id").isNull(), F.lit("user_id")))
-    return raw.select("*", reason.alias("reason")).where(F.col("reason").isNotNull())
+    """The rows :func:`clean_visits` leaves out, raw, with what is at fault: ``site``, ``user``
+    or both."""
+    reason = F.concat_ws(",", F.when(_site_value().isNull(), F.lit("site")), F.when(F.col("user_id").isNull(), F.lit("user")))
+    return raw.select("*", reason.alias("reason")).where(F.col("reason") != "")
 
 
 # --------------------------------------------------------------------------- counts
@@ -155,11 +158,12 @@ def pivot_counts(visits: DataFrame, users: list[str]) -> DataFrame:
 
 # --------------------------------------------------------------------------- similarity
 
-def overlap_scores(visits: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """Jaccard of all-visitor sets for ordered pairs of sites that share a visitor."""
+def overlap_scores(visits: DataFrame, counts: DataFrame | None = None, membership: str = "any") -> DataFrame:
+    """Jaccard for ordered pairs of sites whose sets share a visitor: all visitors, or with
+    ``membership="once"`` those who came exactly once."""
     counts = site_user_counts(visits) if counts is None else counts
-    pairs = S.candidate_pairs(S.memberships(counts, ITEM, MEMBER), ITEM, MEMBER)
-    return S.jaccard_scores(pairs, S.set_sizes(counts, ITEM), ITEM)
+    pairs = S.candidate_pairs(S.memberships(counts, ITEM, MEMBER, membership), ITEM, MEMBER)
+    return S.jaccard_scores(pairs, S.set_sizes(counts, ITEM, membership), ITEM)
 
 
 def candidate_pairs(visits: DataFrame) -> DataFrame:
@@ -255,6 +259,40 @@ def recommendations(visits: DataFrame, k: int = TOP_K,
             .select(MEMBER, F.col("rank").cast("int").alias("rank"), ITEM, "score"))
 
 
+def recommendation_holdout(visits: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Hide the site that each user found last, recommend from the remaining visits, and count
+    per hidden site how many users got it back among their ``k`` recommendations."""
+    dated = visits.where(F.col("visited_at").isNotNull())
+    first = dated.groupBy(MEMBER, ITEM).agg(F.min("visited_at").alias("_first"))
+    held = (first.groupBy(MEMBER).agg(F.max(F.struct("_first", ITEM)).alias("_last"), F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= 2).select(MEMBER, F.col(f"_last.{ITEM}").alias(ITEM)))
+    found = recommendations(dated.join(held, [MEMBER, ITEM], "left_anti"), k).select(MEMBER, ITEM, "rank")
+    return held.join(found, [MEMBER, ITEM], "left").groupBy(ITEM).agg(
+        F.count(F.lit(1)).alias("n_users"), F.count("rank").alias("n_hits"),
+        (F.count("rank") / F.count(F.lit(1))).alias("hit_rate"))
+
+
+def transitions(visits: DataFrame) -> DataFrame:
+    """How often visitors move from one site to the next, and the share of all moves out of it.
+
+    A user's visits are ordered by time, then site. The order is built per week, and each week
+    starts from the last site of the user's week before, so a very busy user is never sorted
+    in one task.
+    """
+    rows = (visits.where(F.col("visited_at").isNotNull()).select(MEMBER, ITEM, "visited_at").distinct()
+            .withColumn("_week", F.date_trunc("week", "visited_at")))
+    inside = Window.partitionBy(MEMBER, "_week").orderBy("visited_at", ITEM)
+    weeks = rows.groupBy(MEMBER, "_week").agg(F.max(F.struct("visited_at", ITEM)).alias("_end"))
+    carried = F.lag(f"_end.{ITEM}").over(Window.partitionBy(MEMBER).orderBy("_week"))
+    weeks = weeks.select(MEMBER, "_week", carried.alias("_carried"))
+    steps = rows.withColumn("_before", F.lag(ITEM).over(inside)).join(weeks, [MEMBER, "_week"]).select(
+        MEMBER, F.coalesce("_before", "_carried").alias("from_id"), F.col(ITEM).alias("to_id"))
+    moves = (steps.where(F.col("from_id") != F.col("to_id")).groupBy("from_id", "to_id", MEMBER)
+             .agg(F.count(F.lit(1)).alias("_n")).groupBy("from_id", "to_id")
+             .agg(F.sum("_n").alias("n_moves"), F.count(F.lit(1)).alias("n_users")))
+    return moves.withColumn("share", F.col("n_moves") / F.sum("n_moves").over(Window.partitionBy("from_id")))
+
+
 def similarity_minhash(visits: DataFrame, threshold: float = STRONG_OVERLAP, seed: int = 0) -> DataFrame:
     """Approximate similarity join: pairs whose MinHash estimate reaches ``threshold``.
 
@@ -278,6 +316,26 @@ def site_visits_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return _visits(spark, data_dir)
 
 
+def site_visits_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visit rows without a usable site id or user, raw, with the reason."""
+    return quarantined_visits(read_table(spark, data_dir, TABLE))
+
+
+def site_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the visitors of each site go next."""
+    return transitions(_visits(spark, data_dir))
+
+
+def site_recommendations_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the recommender brings back each visitor's newest site."""
+    return recommendation_holdout(_visits(spark, data_dir))
+
+
+def site_similarity_once_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jaccard over one-time visitor sets for the ordered site pairs that overlap."""
+    return overlap_scores(_visits(spark, data_dir), membership="once").select("left_id", "right_id", "jaccard")
+
+
 def site_user_visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits per (site, user)."""
     return user_visit_counts(_visits(spark, data_dir))

@@ -159,6 +159,31 @@ def repair_stats(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> Data
         F.count(F.when(F.col("is_record") & (n_fields < WIDTH), F.lit(1))).alias("n_short"))
 
 
+def _day(text: Column) -> Column:
+    """The date of a text ``dd/MM/yyyy``, or NULL."""
+    plain = F.when(text.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), text)
+    return F.try_to_timestamp(plain, F.lit("dd/MM/yyyy")).cast("date")
+
+
+def resolution_by_team(records: DataFrame) -> DataFrame:
+    """Per team and opening month: tickets, closed tickets, and the mean and median days from
+    opening to closing.
+
+    Records that share a ``protocolo`` are one ticket, described by the latest file and line;
+    records without one are tickets of their own.
+    """
+    own = F.when(F.col("protocolo").isNull(), F.monotonically_increasing_id())
+    latest = F.max(F.struct("file_name", "line_no", "equipe", "abertura", "encerramento")).alias("_t")
+    tickets = records.withColumn("_own", own).groupBy("protocolo", "_own").agg(latest).select("_t.*")
+    time = F.col("abertura").rlike(r" ([01][0-9]|2[0-3]):[0-5][0-9]\z")
+    opened = F.when(time, _day(F.expr("left(abertura, length(abertura) - 6)")))
+    dated = tickets.select(F.col("equipe").alias("team"), opened.alias("_opened"), _day(F.col("encerramento")).alias("_closed"))
+    days = F.datediff("_closed", "_opened")
+    return dated.groupBy("team", F.trunc("_opened", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_tickets"), F.count("_closed").alias("n_closed"),
+        F.avg(days).alias("mean_days"), F.median(days).alias("median_days"))
+
+
 def fused_split(lines: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Split each file's field stream into records; see :func:`quarry.operators.repair.split_fused`."""
     return split_fused(data_lines(lines), REPAIR_SEPARATOR, WIDTH, chunk_rows)
@@ -210,6 +235,11 @@ def ticket_repair_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_stats(_lines(spark, data_dir))
 
 
+def ticket_resolution_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long tickets take, per team and opening month."""
+    return resolution_by_team(ticket_records(spark, data_dir))
+
+
 def ticket_fused_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records cut from each file's field stream at every 27th separator."""
     return fused_split(_lines(spark, data_dir))

@@ -225,6 +225,45 @@ def file_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def late_corrections(raw: DataFrame) -> DataFrame:
+    """Per source file and month before the file's own: the rows that correct it, and what
+    they add to the amount already reported."""
+    file_month = parse_year_month(F.substring("source_file", 1, 6))
+    late = clean_transfers(raw).where(F.col("periodo") < file_month)
+    return late.groupBy("source_file", F.col("ano").alias("year"), F.col("mes").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("valor").cast("double").alias("total"))
+
+
+def function_rollup(raw: DataFrame) -> DataFrame:
+    """Totals per year, budget function and programme, with subtotals and a grand total.
+
+    ``level`` names the finest column that a row is grouped by; finer ones are NULL. The
+    subtotals are added up from the totals per programme, not from the rows.
+    """
+    keys = ["year", "function", "programme"]
+    finest = clean_transfers(raw).groupBy(
+        F.col("ano").alias("year"), F.col("nome_funcao").alias("function"), F.col("nome_programa").alias("programme")).agg(
+        F.sum("valor").alias("_total"), F.count(F.lit(1)).alias("_n"))
+    level = F.element_at(F.create_map(*[F.lit(x) for x in (0, "programme", 1, "function", 3, "year", 7, "all")]),
+                         F.col("_left_out").cast("int"))
+    rolled = finest.rollup(*keys).agg(F.grouping_id().alias("_left_out"), F.sum("_total").cast("double").alias("total"),
+                                      F.sum("_n").alias("n_rows"))
+    return rolled.select(level.alias("level"), *keys, "total", "n_rows")
+
+
+def repeat_impact(raw: DataFrame) -> DataFrame:
+    """Per state and year: how many rows are further copies of an identical row of the same
+    file, the amount they add, and the total without them."""
+    copies = raw.groupBy(*TRANSFER_COLUMNS).agg((F.count(F.lit(1)) - 1).alias("_extra"))
+    clean = copies.select("_extra", normalize_text(F.col("uf")).alias("state"),
+                          F.year(_period(normalize_text(F.col("ano_mes")))).alias("year"),
+                          parse_decimal_comma(normalize_text(F.col("valor_transferido"))).alias("_amount"))
+    extra = F.when(F.col("_extra") > 0, F.col("_amount") * F.col("_extra").cast("decimal(18,0)"))
+    return clean.groupBy("state", "year").agg(
+        F.sum(F.col("_extra") + 1).alias("n_rows"), F.sum("_extra").alias("n_extra"),
+        F.sum(extra).cast("double").alias("extra_total"), F.sum("_amount").cast("double").alias("total_once"))
+
+
 def municipality_name_variants(raw: DataFrame) -> DataFrame:
     """Per state and municipality code: the distinct cleaned names it is published under.
 
@@ -312,6 +351,21 @@ def transfers_municipality_name_variants(spark: SparkSession, data_dir: str) ->
     return municipality_name_variants(_raw(spark, data_dir))
 
 
+def transfers_late_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that correct earlier months, per file and month."""
+    return late_corrections(_raw(spark, data_dir))
+
+
+def transfers_function_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per year, budget function and programme, with subtotals."""
+    return function_rollup(_raw(spark, data_dir))
+
+
+def transfers_repeat_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What repeated rows add to the yearly totals of each state."""
+    return repeat_impact(_raw(spark, data_dir))
+
+
 def transfers_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source file: rows, readable periods and amounts, late rows, total."""
     return file_audit(_raw(spark, data_dir))

@@ -1,10 +1,9 @@
 """A table kept as one folder of rows per micro-batch, merged when read.
 
 Each batch writes only what it changed, under ``batch=<id>``; a replayed batch
-overwrites its own folder, so nothing is applied twice. Readers either take the union
-of all committed batches (append-only data) or, per key, the row of the latest batch
-(rows that carry a key's full current value). Writes cost the size of the change, not
-of the table.
+overwrites its own folder, so nothing is applied twice. Readers take the union of all
+committed batches and reduce it as their table needs. Writes cost the size of the change,
+not of the table.
 """
 
 from __future__ import annotations
@@ -49,10 +48,3 @@ def read_batches(spark: SparkSession, root: str, schema: str, before: int | None
     paths = [batch_folder(root, b) for b in ids]
     rows = spark.read.schema(f"{schema}, batch bigint").option("basePath", root).parquet(*paths)
     return rows.withColumnRenamed("batch", "_batch")
-
-
-def latest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the latest batch."""
-    values = [c for c in rows.columns if c not in keys and c != "_batch"]
-    best = F.max_by(F.struct(*values), F.col("_batch")).alias("_row")
-    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

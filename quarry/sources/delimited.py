@@ -13,7 +13,8 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UT
              multiline: bool = False) -> DataFrame:
     """Read a file or a folder of delimited files with headers; every column a string.
 
-    No type inference takes place and values keep their spaces. Empty fields are NULL.
+    No type inference takes place and values keep their spaces. Empty fields are NULL, unless
+    they are quoted (``""``), which is an empty string.
     ``columns`` renames header names (which may hold spaces, slashes and accents) to
     column names and fixes their order. ``file_name_col`` adds the name of the file each
     row came from.
@@ -28,6 +29,8 @@ def csv_scan(spark: SparkSession, path: str, sep: str = ";", encoding: str = "UT
               .option("ignoreTrailingWhiteSpace", "false")
               .option("multiLine", "true" if multiline else "false")
               .option("escape", '"')
+              # Any value that no file holds: the default, an empty one, would match "" as well.
+              .option("nullValue", "\0")
               .option("mode", "PERMISSIVE"))
     df = reader.csv(path)
     selected = []

@@ -25,13 +25,22 @@ def text_scan(spark: SparkSession, path: str, with_position: bool = True,
     per full path, since files in different folders may share a name; pass
     ``file_value="path"`` when such files must also stay apart downstream.
     """
+    raw = mark_lines(spark.read.text(path), file_col, line_col, file_value)
+    return number_lines(raw, file_col, pos_col, line_col) if with_position else raw.drop("_block", "_path")
+
+
+def mark_lines(lines: DataFrame, file_col: str = "file_name", line_col: str = "line",
+               file_value: str = "name") -> DataFrame:
+    """Lines read as text, batch or stream, with their file and what :func:`number_lines` needs."""
     label = F.col("_metadata.file_path") if file_value == "path" else F.col("_metadata.file_name")
-    raw = spark.read.text(path).select(
-        label.alias(file_col), F.col("value").alias(line_col),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"))
-    if not with_position:
-        return raw.drop("_block", "_path")
+    return lines.select(label.alias(file_col), F.col("value").alias(line_col),
+                        F.col("_metadata.file_path").alias("_path"),
+                        F.col("_metadata.file_block_start").alias("_block"))
+
+
+def number_lines(raw: DataFrame, file_col: str = "file_name", pos_col: str = "line_no",
+                 line_col: str = "line") -> DataFrame:
+    """Replace the marks of :func:`mark_lines` by each line's 0-based position in its file."""
     tagged = raw.withColumn("_mid", F.monotonically_increasing_id())
     splits = tagged.groupBy("_path", "_block").agg(F.min("_mid").alias("_first"),
                                                    F.count(F.lit(1)).alias("_n"))

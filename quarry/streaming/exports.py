@@ -1,12 +1,15 @@
 """Subscriber and ticket exports cleaned as their files land.
 
-The landing folder receives one Parquet file per export file, holding its lines
-(``file_name, line_no, line``). Each batch reads whole files, so a ticket record, which
-never spans files, is complete within its batch and can be repaired there.
+The landing folder receives the export files as plain text, or, with ``landed="parquet"``,
+as Parquet files of numbered lines (``file_name, line_no, line``). Each batch reads whole
+files, ``files_per_batch`` at most, so a ticket record, which never spans files, is complete
+within its batch and can be repaired there.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,12 +17,23 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.plans import subscribers, tickets
 from quarry.session import use_utc
 from quarry.sources import changelog
+from quarry.sources.text import mark_lines, number_lines
 from quarry.streaming.common import batch_path, file_stream, run_batches
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
 VALUES_SCHEMA = "file_name string, line_no bigint, value string"
 
 
+def _run_exports(spark: SparkSession, landing_dir: str, handle: Callable[[DataFrame, int], None], checkpoint: str,
+                 until_done: bool, landed: str, files_per_batch: int) -> StreamingQuery:
+    """Give ``handle`` the numbered lines of each batch of export files."""
+    if landed == "parquet":
+        stream = file_stream(spark, landing_dir, "parquet", LINES_SCHEMA, files_per_batch)
+        return run_batches(stream, handle, checkpoint, until_done)
+    stream = mark_lines(file_stream(spark, landing_dir, "text", "value string", files_per_batch))
+    return run_batches(stream, lambda batch, batch_id: handle(number_lines(batch), batch_id), checkpoint, until_done)
+
+
 def _write_outputs(accepted: DataFrame, rejects: DataFrame, output_dir: str, batch_id: int) -> None:
     accepted = accepted.persist()
     accepted.write.mode("overwrite").parquet(batch_path(f"{output_dir}/records", batch_id))
@@ -29,7 +43,8 @@ def _write_outputs(accepted: DataFrame, rejects: DataFrame, output_dir: str, bat
 
 
 def run_subscriber_stream(spark: SparkSession, landing_dir: str, output_dir: str,
-                          checkpoint: str, until_done: bool = True) -> StreamingQuery:
+                          checkpoint: str, until_done: bool = True, landed: str = "text",
+                          files_per_batch: int = 1) -> StreamingQuery:
     """Clean subscriber export files as they land: accepted lines go to ``records`` (keyed)
     and ``text`` (the 30-field lines), rejected lines with their reason to ``rejects``."""
     use_utc(spark)
@@ -37,12 +52,12 @@ def run_subscriber_stream(spark: SparkSession, landing_dir: str, output_dir: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_outputs(subscribers.clean_export(batch), subscribers.export_rejects(batch),
                        output_dir, batch_id)
-    stream = file_stream(spark, landing_dir, "parquet", LINES_SCHEMA)
-    return run_batches(stream, handle, checkpoint, until_done)
+    return _run_exports(spark, landing_dir, handle, checkpoint, until_done, landed, files_per_batch)
 
 
 def run_ticket_stream(spark: SparkSession, landing_dir: str, output_dir: str,
-                      checkpoint: str, until_done: bool = True) -> StreamingQuery:
+                      checkpoint: str, until_done: bool = True, landed: str = "text",
+                      files_per_batch: int = 1) -> StreamingQuery:
     """Repair and clean ticket export files as they land; unfinished groups and records
     with fewer than 28 fields go to ``rejects``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -55,13 +70,31 @@ def run_ticket_stream(spark: SparkSession, landing_dir: str, output_dir: str,
             "file_name", "line_no", "value", F.lit("fields").alias("reason"))
         _write_outputs(accepted, unfinished.unionByName(short), output_dir, batch_id)
         groups.unpersist()
-    stream = file_stream(spark, landing_dir, "parquet", LINES_SCHEMA)
-    return run_batches(stream, handle, checkpoint, until_done)
+    return _run_exports(spark, landing_dir, handle, checkpoint, until_done, landed, files_per_batch)
 
 
 def read_records(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every accepted row written so far, each batch once."""
-    return spark.read.schema(VALUES_SCHEMA).parquet(f"{output_dir}/records/batch=*")
+    """Every accepted row of the finished batches, each once."""
+    return changelog.read_batches(spark, f"{output_dir}/records", VALUES_SCHEMA).drop("_batch")
+
+
+def run_ticket_lines_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
+                            until_done: bool = True, landed: str = "text", files_per_batch: int = 1) -> StreamingQuery:
+    """Clean ticket export files line by line, without repair: cleaned lines go to ``records``
+    and ``text``, lines with fewer than 28 fields to ``rejects``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        lines = tickets.data_lines(batch)
+        short = tickets.short_records(lines).select("file_name", "line_no", F.col("line").alias("value"),
+                                                    F.lit("fields").alias("reason"))
+        _write_outputs(tickets.clean_values(lines), short, output_dir, batch_id)
+    return _run_exports(spark, landing_dir, handle, checkpoint, until_done, landed, files_per_batch)
+
+
+def read_ticket_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every line of the finished batches: the cleaned text, or the raw line if not accepted."""
+    rejects = changelog.read_batches(spark, f"{output_dir}/rejects", f"{VALUES_SCHEMA}, reason string")
+    return (read_records(spark, output_dir).select("file_name", F.lit(True).alias("accepted"), "value")
+            .union(rejects.select("file_name", F.lit(False), "value")))
 
 
 SNAPSHOT_SCHEMA = ("record_id string, file_name string, line_no bigint, updated_at timestamp, "
@@ -70,7 +103,8 @@ SNAPSHOT_SCHEMA = ("record_id string, file_name string, line_no bigint, updated_
 
 
 def run_snapshot_stream(spark: SparkSession, landing_dir: str, output_dir: str,
-                        checkpoint: str, until_done: bool = True) -> StreamingQuery:
+                        checkpoint: str, until_done: bool = True, landed: str = "text",
+                      files_per_batch: int = 1) -> StreamingQuery:
     """Upsert each daily export file into the current subscriber snapshot.
 
     A batch writes, per record id, the latest version found in its own files. The current
@@ -84,10 +118,28 @@ def run_snapshot_stream(spark: SparkSession, landing_dir: str, output_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = subscribers.typed_records(batch).select(*subscribers.SNAPSHOT_COLUMNS)
         changelog.write_batch(subscribers.latest_versions(fresh), output_dir, batch_id)
-    stream = file_stream(spark, landing_dir, "parquet", LINES_SCHEMA)
-    return run_batches(stream, handle, checkpoint, until_done)
+    return _run_exports(spark, landing_dir, handle, checkpoint, until_done, landed, files_per_batch)
 
 
 def read_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
     versions = changelog.read_batches(spark, output_dir, SNAPSHOT_SCHEMA).drop("_batch")
     return subscribers.latest_versions(versions)
+
+
+VERSIONS_SCHEMA = ("record_id string, updated_at timestamp, file_name string, line_no bigint, status string, "
+                   "plan string, simcards array<string>, tax_kind string, tax_id string, last_event timestamp")
+
+
+def run_history_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
+                       until_done: bool = True, landed: str = "text", files_per_batch: int = 1) -> StreamingQuery:
+    """Add each export file's subscriber versions to the history. A batch writes only its own
+    versions; when each was valid follows from all of them on reading."""
+    use_utc(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(subscribers.record_versions(subscribers.typed_records(batch)), output_dir, batch_id)
+    return _run_exports(spark, landing_dir, handle, checkpoint, until_done, landed, files_per_batch)
+
+
+def read_history(spark: SparkSession, output_dir: str) -> DataFrame:
+    return subscribers.version_history(changelog.read_batches(spark, output_dir, VERSIONS_SCHEMA).drop("_batch"))

@@ -17,33 +17,31 @@ from quarry.streaming.common import file_stream, run_batches
 
 VISITS_SCHEMA = "site_id string, user_id string, visited_at timestamp, logged_at timestamp"
 MEMBERS_SCHEMA = "site_id bigint, user_id string"
-SCORES_SCHEMA = "left_id bigint, right_id bigint, jaccard double"
+SHARED_SCHEMA = "left_id bigint, right_id bigint, n_shared bigint"
 COUNTS_SCHEMA = "site_id bigint, window_start timestamp, user_id string, n bigint"
 
 
-def _rescore(members: DataFrame, touched: DataFrame) -> DataFrame:
-    """Overlap scores of every pair with at least one touched site, both directions."""
-    sizes = members.groupBy(ITEM).agg(F.count(F.lit(1)).alias("size"))
-    left = members.join(touched, ITEM).select(F.col(ITEM).alias("left_id"), MEMBER)
-    right = members.select(F.col(ITEM).alias("right_id"), MEMBER)
-    shared = (left.join(right, MEMBER).where(F.col("left_id") != F.col("right_id"))
-              .groupBy("left_id", "right_id").agg(F.count(F.lit(1)).alias("n_shared")))
-    scored = S.jaccard_scores(shared, sizes, ITEM).select("left_id", "right_id", "jaccard")
-    mirrored = scored.select(F.col("right_id").alias("left_id"), F.col("left_id").alias("right_id"), "jaccard")
-    return scored.unionByName(mirrored).distinct()
+def _new_shares(before: DataFrame, added: DataFrame) -> DataFrame:
+    """How many more users each ordered pair of sites shares once ``added`` joins ``before``."""
+    known = before.join(added.select(MEMBER).distinct(), MEMBER, "left_semi")
+    others = known.select(MEMBER, F.col(ITEM).alias("right_id"), F.lit(False).alias("_new")).union(
+        added.select(MEMBER, ITEM, F.lit(True)))
+    pairs = added.select(MEMBER, F.col(ITEM).alias("left_id")).join(others, MEMBER).where(F.col("left_id") != F.col("right_id"))
+    # Two new members meet in both directions, a new and a known one only in one.
+    turned = F.struct(F.col("right_id").alias("left_id"), F.col("left_id").alias("right_id"))
+    both = F.when(F.col("_new"), F.array(F.struct("left_id", "right_id"))).otherwise(F.array(F.struct("left_id", "right_id"), turned))
+    return pairs.select(F.explode(both).alias("_p")).groupBy("_p.left_id", "_p.right_id").agg(F.count(F.lit(1)).alias("n_shared"))
 
 
 def run_similarity_stream(spark: SparkSession, landing_dir: str, output_dir: str,
                           checkpoint: str, until_done: bool = True) -> StreamingQuery:
     """Keep overlap Jaccard scores current as visit rows arrive.
 
-    State is the set of distinct (site, user) memberships, kept as append-only batch
-    folders: a batch writes only the memberships it adds. Only pairs with a site that
-    gained a member can change, so those pairs are rescored from the state and written as
-    the batch's score changes; a pair never stops overlapping, so the latest score per
-    pair is the current one. Each batch writes the size of its change, not of the state.
+    A batch writes the (site, user) memberships it adds and how many more users each pair of
+    sites shares through them; only users with a new membership are looked up. Set sizes,
+    shared counts and scores are added up from all batches on reading.
     """
-    members_dir, scores_dir = f"{output_dir}/members", f"{output_dir}/scores"
+    members_dir, shared_dir = f"{output_dir}/members", f"{output_dir}/shared"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = clean_visits(batch).select(ITEM, MEMBER).distinct()
@@ -51,16 +49,16 @@ def run_similarity_stream(spark: SparkSession, landing_dir: str, output_dir: str
         added = fresh.join(before, [ITEM, MEMBER], "left_anti")
         changelog.write_batch(added, members_dir, batch_id)
         added = spark.read.schema(MEMBERS_SCHEMA).parquet(changelog.batch_folder(members_dir, batch_id))
-        members = before.unionByName(added)
-        touched = added.select(ITEM).distinct()
-        changelog.write_batch(_rescore(members, touched), scores_dir, batch_id)
+        changelog.write_batch(_new_shares(before, added), shared_dir, batch_id)
     stream = file_stream(spark, landing_dir, "parquet", VISITS_SCHEMA)
     return run_batches(stream, handle, checkpoint, until_done)
 
 
 def read_scores(spark: SparkSession, output_dir: str) -> DataFrame:
-    changes = changelog.read_batches(spark, f"{output_dir}/scores", SCORES_SCHEMA)
-    return changelog.latest_by_key(changes, ["left_id", "right_id"])
+    shared = (changelog.read_batches(spark, f"{output_dir}/shared", SHARED_SCHEMA)
+              .groupBy("left_id", "right_id").agg(F.sum("n_shared").alias("n_shared")))
+    sizes = S.set_sizes(changelog.read_batches(spark, f"{output_dir}/members", MEMBERS_SCHEMA), ITEM)
+    return S.jaccard_scores(shared, sizes, ITEM).select("left_id", "right_id", "jaccard")
 
 
 def run_hourly_counts_stream(spark: SparkSession, landing_dir: str, output_dir: str,

@@ -23,45 +23,59 @@ def test_transfer_job_from_files(spark, sf0001, scratch_dir):
 
 
 def test_sites_job_from_csv(spark, sf0001, scratch_dir):
-    visits = transfers.read_table(spark, sf0001, "site_visits").select("site_id", "user_id")
+    visits = transfers.read_table(spark, sf0001, "site_visits").select(
+        "site_id", "user_id", F.col("visited_at").cast("string"), F.col("logged_at").cast("string"))
     path = os.path.join(scratch_dir, "visits")
     write_delimited(visits, path, sep=";")
     out = os.path.join(scratch_dir, "out")
     jobs.run_sites(spark, path, out)
-    got = spark.read.parquet(f"{out}/similarity").count()
-    assert got == sites.site_similarity_overlap(spark, sf0001).count()
+    for name, want in (("similarity", sites.site_similarity_overlap(spark, sf0001)),
+                       ("similarity_once", sites.site_similarity_once_overlap(spark, sf0001)),
+                       ("visits", sites.site_visits_clean(spark, sf0001).withColumns(
+                           {c: F.col(c).cast("timestamp") for c in ("visited_at", "logged_at")}))):
+        assert _rows(spark.read.parquet(f"{out}/{name}"), want.columns) == _rows(want, want.columns)
 
 
-def _write_export_files(spark, table, folder):
+def _write_export_files(table, folder):
     """Lay the export lines out as one text file per export file, in line order."""
-    from quarry.sources.text import write_text_per_file
-    lines = table.select("file_name", "line_no", F.col("line").alias("value"))
-    write_text_per_file(lines, folder)
-    return os.path.join(folder, "*")
+    os.makedirs(folder)
+    for r in table.orderBy("file_name", "line_no").collect():
+        with open(os.path.join(folder, r.file_name), "a", encoding="utf-8") as out:
+            out.write(f"{r.line}\n")
+    return folder
+
+
+def _rows(df, columns):
+    return sorted((tuple(r) for r in df.select(*columns).collect()), key=str)
 
 
 def test_subscriber_job_from_text_files(spark, sf0001, scratch_dir):
     from quarry.plans import subscribers
     table = transfers.read_table(spark, sf0001, "subscriber_export")
-    files = _write_export_files(spark, table, os.path.join(scratch_dir, "files"))
+    files = _write_export_files(table, os.path.join(scratch_dir, "files"))
     out = os.path.join(scratch_dir, "out")
     jobs.run_subscribers(spark, files, out)
-    got = spark.read.parquet(f"{out}/clean").select("line_no", "value")
-    want = subscribers.subscriber_export_clean(spark, sf0001).select("line_no", "value")
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    want = subscribers.subscriber_export_clean(spark, sf0001)
+    assert _rows(spark.read.parquet(f"{out}/clean"), want.columns) == _rows(want, want.columns)
     text = sorted(r.value for r in spark.read.text(f"{out}/clean_text").collect())
     assert text == sorted(r.value for r in want.collect())
-    assert spark.read.parquet(f"{out}/snapshot").count() == subscribers.subscriber_snapshot(spark, sf0001).count()
+    snapshot = subscribers.subscriber_snapshot(spark, sf0001)
+    assert _rows(spark.read.parquet(f"{out}/snapshot"), snapshot.columns) == _rows(snapshot, snapshot.columns)
 
 
 def test_ticket_job_from_text_files(spark, sf0001, scratch_dir):
     from quarry.plans import tickets
     table = transfers.read_table(spark, sf0001, "ticket_export")
-    files = _write_export_files(spark, table, os.path.join(scratch_dir, "files"))
+    files = _write_export_files(table, os.path.join(scratch_dir, "files"))
     out = os.path.join(scratch_dir, "out")
     jobs.run_tickets(spark, files, out)
     repaired = sorted(r.value for r in spark.read.text(f"{out}/repaired").collect())
     assert repaired == sorted(r.value for r in tickets.ticket_export_repair(spark, sf0001).collect())
     cleaned = sorted(r.value for r in spark.read.text(f"{out}/clean_text").collect())
     assert cleaned == sorted(r.value for r in tickets.ticket_repair_then_clean(spark, sf0001).collect())
-    assert spark.read.parquet(f"{out}/records").count() == tickets.ticket_records(spark, sf0001).count()
+    for name, want in (("records", tickets.ticket_records(spark, sf0001)),
+                       ("clean_lines", tickets.ticket_export_clean(spark, sf0001)),
+                       ("repair_rejects", tickets.ticket_repair_rejects(spark, sf0001))):
+        assert _rows(spark.read.parquet(f"{out}/{name}"), want.columns) == _rows(want, want.columns)
+    short = spark.read.parquet(f"{out}/short_lines").count()
+    assert short + tickets.ticket_export_clean(spark, sf0001).count() == tickets.data_lines(table).count()

@@ -63,7 +63,7 @@ def test_subscriber_stream_matches_batch(spark, scratch_dir):
                                    "file_name string, line_no long, line string").coalesce(1)
         df.write.parquet(os.path.join(landing, name))
     out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
-    exports.run_subscriber_stream(spark, os.path.join(landing, "*"), out, ck)
+    exports.run_subscriber_stream(spark, os.path.join(landing, "*"), out, ck, landed="parquet")
     got = sorted(tuple(r) for r in exports.read_records(spark, out).collect())
     everything = spark.createDataFrame([(n, i, l) for n, ls in files.items() for i, l in enumerate(ls)],
                                        "file_name string, line_no long, line string")
