@@ -10,8 +10,10 @@ explains them.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -62,8 +64,10 @@ def find_secrets(text: str) -> list[Span]:
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = sorted((a, b) for _, a, b in spans)
+    starts, reach = [a for a, _ in known], list(accumulate((b for _, b in known), max))
     for m in CANDIDATE.finditer(text):
-        if ALLOWED.fullmatch(m[0]) or any(a < m.end() and m.start() < b for a, b in known):
+        before = bisect_left(starts, m.end())
+        if ALLOWED.fullmatch(m[0]) or (before and reach[before - 1] > m.start()):
             continue
         bound = next(bits for _, shape, bits in CLASSES if shape.fullmatch(m[0]))
         if found := random_windows(m[0], bound):
