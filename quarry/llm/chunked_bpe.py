@@ -25,10 +25,14 @@ from quarry.llm.words import BLANKS, mix, text_slices
 WORD_TOKENIZER = "word_bpe_49k.json"
 #: One in so many blanks is a cut, about 400 bytes apart in prose.
 CUT_EVERY = 64
-#: Entries that a worker keeps of words, chunks and joins each; a full table starts afresh.
-TABLE_ROWS = 500_000
+#: Entries that a worker keeps of words and of joins; a full table starts afresh.
+TABLE_ROWS = 300_000
+#: A chunk and its ids take about ten times the room of a word, so fewer are kept.
+CHUNKS_PER_ROW = 0.1
 #: One call to the tokenizer takes so many short texts, with this word between them.
 PACKED, BETWEEN = 256, b"~"
+#: Texts that the tokenizer takes at a time: its results need far more room than their ids.
+AT_ONCE = 64
 
 
 def cut_chunks(texts: list[bytes], every: int = CUT_EVERY) -> list[list[bytes]]:
@@ -61,8 +65,11 @@ class ChunkEncoder:
         self.joins: dict[tuple[bytes, bytes], bool] = {}
 
     def _library(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        out: list[bytes] = []
+        for a in range(0, len(texts), AT_ONCE):
+            found = self.tokenizer.encode_batch_fast([t.decode() for t in texts[a:a + AT_ONCE]], add_special_tokens=False)
+            out += [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return out
 
     def _short(self, texts: list[bytes]) -> list[bytes]:
         """Encode words or pairs of words, many to a call where white space separates them."""
@@ -109,8 +116,8 @@ class ChunkEncoder:
                 right[:right.index(after[0]) + len(after[0])] if after else right)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
-        for table in (self.words, self.chunks, self.joins):
-            if len(table) > self.table_rows:
+        for table, share in ((self.words, 1), (self.joins, 1), (self.chunks, CHUNKS_PER_ROW)):
+            if len(table) > self.table_rows * share:
                 table.clear()
         chunks = cut_chunks(texts)
         while True:
