@@ -75,7 +75,7 @@ def test_validation_rules(spark):
     got = sorted((r.site_id, r.user_id) for r in P.clean_visits(raw).collect())
     assert got == [(-2, "U"), (7, ""), (103, "u"), (103, "u")]
     reasons = sorted(r.reason for r in P.quarantined_visits(raw).collect())
-    assert reasons == ["site_id"] * 4 + ["user_id"]
+    assert reasons == ["site"] * 4 + ["user"]
 
 
 def test_salted_pairs_equal_plain(spark):
