@@ -254,10 +254,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """Keep the document with the smallest id of every group, with all its columns. Rows
-    without an id stay; rows that repeat an id stay or go together."""
-    extra = near_duplicate_groups(docs, shingle_words, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti")
+    """Keep one row of every group, with all its columns: the one with the smallest id, or one
+    without an id if no other is left. Rows that repeat an id are copies like any others, so
+    each row gets a key of its own, written once so that every later step sees the same."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")))
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), shingle_words, percent)
+    members = stored(groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key"))
+    kept = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")).select("first.key")
+    extra = members.select("key").join(kept, "key", "left_anti")
+    return rows.join(extra, "key", "left_anti").select("row.*")
 
 
 def document_shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:

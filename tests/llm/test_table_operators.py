@@ -55,6 +55,15 @@ def test_shingle_groups_of_an_empty_table(spark):
     assert shingle_join.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_one_row_stays_of_copies_that_share_an_id_or_have_none(spark):
+    texts = {"a": "one two three four five six", "b": "seven eight nine ten eleven twelve", "c": "alone among all the others"}
+    rows = [(4, "a"), (4, "a"), (9, "a"), (None, "a"), (None, "b"), (None, "b"), (5, "c"), (5, "b"), (6, None), (6, None)]
+    docs = spark.createDataFrame([(i, texts.get(t), t) for i, t in rows], "doc_id long, text string, key string")
+    kept = shingle_join.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.key) for r in kept.collect()) == Counter([(4, "a"), (5, "b"), (5, "c"), (6, None), (6, None)])
+
+
 def test_toxicity_gradients():
     words = toxicity.scan([b"some words are fine", b"others are not so fine at all"])
     model = toxicity.ToxicityModel.new(np.sort(np.unique(words.hash)[:5]), np.ones(5))
