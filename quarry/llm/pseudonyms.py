@@ -67,10 +67,10 @@ def luhn_digit(body: str) -> str:
     return str(-sum(d - 9 * (d > 9) for d in doubled) % 10)
 
 
-def _fill(shape: str, digits: str) -> str:
-    """Write ``digits`` into the digit places of ``shape``."""
-    rest = iter(digits)
-    return "".join(next(rest) if c.isdigit() else c for c in shape)
+def _fill(shape: str, new: str) -> str:
+    """Write the characters of ``new`` into the places of letters and digits in ``shape``."""
+    rest = iter(new)
+    return "".join(next(rest) if c.isalnum() else c for c in shape)
 
 
 def _card(text: str, key: bytes) -> str | None:
@@ -85,11 +85,12 @@ def _iban(text: str, key: bytes) -> str | None:
     def remainder(country: str, check: str, account: str) -> int:
         return int("".join(str(int(c, 36)) for c in account + country + check)) % 97
 
-    country, check, account = text[:2], text[2:4], text[4:]
+    solid = text.replace(" ", "")
+    country, check, account = solid[:2], solid[2:4], solid[4:]
     if remainder(country, check, account) != 1:
         return None
     account = permute_characters(account, key)
-    return f"{country}{98 - remainder(country, '00', account):02d}{account}"
+    return _fill(text, f"{country}{98 - remainder(country, '00', account):02d}{account}")
 
 
 def _address(text: str, key: bytes) -> str | None:
@@ -101,16 +102,19 @@ def _address(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    a, b, c = re.split(r"\D", text)
-    try:
-        day = (date(int(a), int(b), int(c)) if len(a) == 4 else date(int(c), int(b), int(a))).toordinal()
-    except ValueError:
-        return None
-    if not FIRST_DAY <= day <= LAST_DAY:
-        return None
-    new = date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key))
-    order = (new.year, new.month, new.day) if len(a) == 4 else (new.day, new.month, new.year)
-    return f"{order[0]:02d}{text[len(a)]}{order[1]:02d}{text[len(a)]}{order[2]:02d}"
+    """Dates begin with the year, or else with the day, or with the month if only that is valid."""
+    parts = re.split(r"\D", text)
+    for order in ("ymd",) if len(parts[0]) == 4 else ("dmy", "mdy"):
+        given = dict(zip(order, map(int, parts), strict=True))
+        try:
+            day = date(given["y"], given["m"], given["d"]).toordinal()
+        except ValueError:
+            continue
+        if FIRST_DAY <= day <= LAST_DAY:
+            new = date.fromordinal(FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key))
+            values = {"y": new.year, "m": new.month, "d": new.day}
+            return text[len(parts[0])].join(f"{values[part]:02d}" for part in order)
+    return None
 
 
 def _phone(text: str, key: bytes) -> str | None:
@@ -131,7 +135,7 @@ def _email(text: str, key: bytes) -> str | None:
 #: Kind, shape and rule. The rule gives the pseudonym, or None for a value that isn't valid.
 KINDS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
     ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
-    ("iban", r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])", _iban),
+    ("iban", r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _iban),
     ("card", r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])", _card),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
     ("date", r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d[/.]\d\d[/.]\d{4})(?![\w/-])", _date),
@@ -139,21 +143,46 @@ KINDS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
     ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])", _phone),
 ]
 _SHAPES = re.compile("|".join(f"(?P<{kind}>{shape})" for kind, shape, _ in KINDS))
-_RULES = {kind: rule for kind, _, rule in KINDS}
+_RULES = [(kind, re.compile(shape), rule) for kind, shape, rule in KINDS]
 _HINT = re.compile(rb"[0-9@]")
 
 
-def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
-    """``text`` with its personal data replaced, and the kind of every value replaced."""
-    kinds: list[str] = []
+def _ends(kind: str, text: str, start: int, end: int) -> list[int]:
+    """Where a value that was found up to ``end`` may end: there or, as other numbers or words
+    can follow after a space, before any space. Longer values come first, but card numbers of
+    the usual 16 digits before all others."""
+    ends = [end, *(i for i in range(end - 1, start, -1) if text[i] == " ")]
+    return sorted(ends, key=lambda e: sum(map(str.isdigit, text[start:e])) != 16) if kind == "card" else ends
+
 
-    def replace(match: re.Match[str]) -> str:
-        kind = match.lastgroup or ""
-        new = _RULES[kind](match[0], key + kind.encode())
-        kinds.append(kind) if new is not None else None
-        return match[0] if new is None else new
+def _replacement(text: str, start: int, key: bytes) -> tuple[str, str, int] | None:
+    """The kind, pseudonym and end of the first valid value that begins at ``start``."""
+    for kind, shape, rule in _RULES:
+        if found := shape.match(text, start):
+            for end in _ends(kind, text, start, found.end()):
+                if end == found.end() or shape.fullmatch(text, start, end):
+                    new = rule(text[start:end], key + kind.encode())
+                    if new is not None:
+                        return kind, new, end
+    return None
 
-    return _SHAPES.sub(replace, text), kinds
+
+def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
+    """``text`` with its personal data replaced, and the kind of every value replaced.
+
+    What has the shape of a value but isn't valid may hold or overlap others, so the search
+    goes on at its next character.
+    """
+    kinds: list[str] = []
+    out, done, at = [], 0, 0
+    while match := _SHAPES.search(text, at):
+        at = match.start() + 1
+        if value := _replacement(text, match.start(), key):
+            kind, new, at = value
+            kinds.append(kind)
+            out += [text[done:match.start()], new]
+            done = at
+    return "".join([*out, text[done:]]), kinds
 
 
 def pseudonymise_documents(docs: DataFrame, key: str, found_column: str | None = None) -> DataFrame:

@@ -105,6 +105,30 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (rows[1].text, rows[2].text, rows[3].text, rows[1].kinds) == (new, None, "nothing here", "x")
 
 
+@pytest.mark.parametrize(("text", "kinds", "same"), [
+    # All personal data is made up for the test.
+    ("4111 1111 1111 1111 12/27", ["card"], " 12/27"),
+    ("No. 12 4111 1111 1111 1111, paid", ["card"], ", paid"),
+    ("4111 1111 1111 1111 555-123-4567", ["card", "phone"], ""),
+    ("DE89 3704 0044 0532 0130 00 BIC COBADEFF", ["iban"], " BIC COBADEFF"),
+    ("12/25/2020", ["date"], ""),
+    ("2020-02-29 2021-01-03", ["date", "date"], ""),
+    ("13/25/2020 and 4111 1111 1111 1112 12", [], "13/25/2020 and 4111 1111 1111 1112 12"),
+])
+def test_pseudonyms_of_common_written_forms(text, kinds, same):
+    new, found = pseudonyms.pseudonymise(text, b"k")
+    assert found == kinds and new.endswith(same) and len(new) == len(text)
+    assert (new == text) == (not kinds)
+    assert pseudonyms.pseudonymise(new, b"k")[1] == kinds
+
+
+def test_pseudonyms_do_not_depend_on_spaces():
+    # The account and card numbers are made up for the test.
+    for spaced in ("DE89 3704 0044 0532 0130 00", "4111 1111 1111 1111"):
+        new = [pseudonyms.pseudonymise(t, b"k")[0] for t in (spaced, spaced.replace(" ", ""), f"{spaced} 12/27")]
+        assert new[0].replace(" ", "") == new[1] and new[2] == f"{new[0]} 12/27"
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(pseudonyms.permute(v, size, b"k") for v in range(size)) == list(range(size))
