@@ -1,80 +1,59 @@
 """Score documents with a hierarchical Pitman-Yor language model of the whole corpus.
 
-Words are drawn in restaurants, one per context. The context of a word is the last linking
-word before it, one of the few most frequent short words ("the", "of", "der"), which tells
-language and style. All context restaurants share a parent, the restaurant of words without
-context, and its own base spells words letter by letter, so that any text has a probability.
+Words are drawn in restaurants, one for every context, which is the word before. All of them
+share a parent, the restaurant of words without context, and its own base spells words letter
+by letter, so that any text has a probability.
 
 Every word of the training documents is a customer. Customers of a word share tables, and
-each table sends one customer to the parent. Gibbs sweeps lift the customers of a word out
-of a restaurant and seat them again, one by one at first and in growing groups later, given
-all other tables. Predictive probabilities are averaged over several seatings.
+each table sends one customer to the parent. Sweeps seat the customers of a word in a
+restaurant again, one by one at first and in growing groups later, given the totals of the
+sweep before. Predictive probabilities are averaged over several seatings.
 
-Given the number of tables per restaurant, words are independent. So the corpus is reduced to
-counts per word and context, a sweep is one pass over those, and only a few totals per
-restaurant pass through the driver.
+Word pairs, restaurants and words are tables that grow with the corpus
+and are joined. Only sums over them, and frequent entries up to a fixed number, are held in
+memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
 from quarry.llm.toxicity import id_remainder
-from quarry.llm.words import Words, hash_spans, mix, scan, text_slices
+from quarry.llm.words import Words, hash_spans, scan, text_slices
 
-LINKS, LINK_BYTES = 32, 4
 CONCENTRATION, SPELLING_DISCOUNT = 1.0, 0.75
 BURN_IN, SEATINGS = 2, 4
 COUNT_SLICE = 8 << 20
 #: Letters looked at together in spelling, and the most combinations of them that are kept.
 SPELL_ORDER, SPELLINGS = 5, 1 << 18
-#: The most word-context pairs that every task holds in memory; rarer ones are joined.
-COMMON_PAIRS = 1 << 19
+#: The most entries of a table that every task holds in memory; rarer ones are joined.
+COMMON = 1 << 19
 END = hash_spans(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64))[0]
 
 
-@dataclass
-class Tokens:
-    """The tokens of several texts in order, each text closed by an end token: the word (its
-    number in the scan, or -1 for the end), its hash, its text and its context."""
-
-    word: np.ndarray
-    hash: np.ndarray
-    text: np.ndarray
-    context: np.ndarray
-
-    @property
-    def pair(self) -> np.ndarray:
-        return pair_key(self.hash, self.context)
+def tokens_of(words: Words) -> tuple[np.ndarray, ...]:
+    """The words of several texts in order, each text closed by an end token: the word (its
+    number in the scan, or -1 for the end), its text, its hash and that of the token before.
+    Texts begin after an end."""
+    word = np.insert(np.arange(len(words.hash)), words.first[1:], -1)
+    text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first) + 1)
+    hashes = np.where(word < 0, END, np.append(words.hash, END)[word])
+    return word, text, hashes.view(np.int64), np.append(END, hashes[:-1]).view(np.int64)
 
 
 def pair_key(hashes: np.ndarray, context: np.ndarray) -> np.ndarray:
-    return mix(hashes + mix(context.astype(np.uint64) + np.uint64(1))).view(np.int64)
+    turned = context.view(np.uint64)
+    return hashes ^ ((turned << np.uint64(1)) | (turned >> np.uint64(63))).view(np.int64)
 
 
-def tokens_of(words: Words, links: np.ndarray) -> Tokens:
-    """Add the end tokens and find each token's context: 0 before the first linking word, else
-    one more than the place of the last one in ``links`` (sorted hashes)."""
-    texts = len(words.first) - 1
-    ends = words.first[1:]
-    word = np.insert(np.arange(len(words.hash)), ends, -1)
-    text = np.repeat(np.arange(texts), np.diff(words.first) + 1)
-    hashes = np.where(word < 0, END, np.append(words.hash, END)[word])
-    context = np.zeros(len(word), dtype=np.int64)
-    if len(links) and len(word):
-        near = np.minimum(np.searchsorted(links, hashes), len(links) - 1)
-        last = np.maximum.accumulate(np.where(links[near] == hashes, np.arange(len(word)), -1))
-        last = np.concatenate([[-1], last[:-1]])
-        begin = words.first[:-1] + np.arange(texts)
-        context = np.where(last >= begin[text], near[last] + 1, 0)
-    return Tokens(word, hashes, text, context)
+#: The same key in Spark.
+PAIR_KEY = "word ^ (shiftleft(context, 1) | shiftrightunsigned(context, 63))"
 
 
 def _spellings(words: Words, which: np.ndarray) -> pa.Array:
@@ -86,37 +65,59 @@ def _spellings(words: Words, which: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(which), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
 
 
-def linking_words(docs: DataFrame) -> np.ndarray:
-    """Sorted hashes of the ``LINKS`` most frequent words of at most ``LINK_BYTES`` bytes."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """One row per word of the documents: its hash, its spelling and how often the training
+    documents have it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches, size=COUNT_SLICE):
+        for part, texts in text_slices(batches, size=COUNT_SLICE):
             words = scan(texts)
-            hashes, counts = np.unique(words.hash[words.end - words.start <= LINK_BYTES], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(counts)], ["hash", "n"])
+            word, text, hashes, _ = tokens_of(words)
+            learned = part.column(1).to_numpy(zero_copy_only=False)[text]
+            kinds, sample, codes = np.unique(hashes, return_index=True, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(kinds), _spellings(words, word[sample]), pa.array(np.bincount(codes, learned).astype(np.int64))],
+                ["word", "spelling", "count"])
 
-    top = (docs.where("train").select("text").mapInArrow(run, "hash long, n long").groupBy("hash")
-           .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "hash").limit(LINKS).collect())
-    return np.sort(np.array([r["hash"] for r in top], dtype=np.int64).view(np.uint64))
+    return (docs.select("text", "train").mapInArrow(run, "word long, spelling binary, count long")
+            .groupBy("word", "spelling").agg(F.sum("count").alias("count")))
 
 
-def word_counts(docs: DataFrame, links: np.ndarray) -> DataFrame:
-    """One row per word: its contexts in the documents, and how often the training documents
-    have it in each (0 where only others do)."""
+def pair_counts(docs: DataFrame) -> DataFrame:
+    """One row per word and context of the documents: how often the training documents have it
+    (``n``, 0 where only others do) and how often all do (``seen``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, size=COUNT_SLICE):
-            words = scan(texts)
-            tokens = tokens_of(words, links)
-            learned = part.column(1).to_numpy(zero_copy_only=False)[tokens.text]
-            _, sample, codes = np.unique(tokens.pair, return_index=True, return_inverse=True)
+            _, text, hashes, context = tokens_of(scan(texts))
+            learned = part.column(1).to_numpy(zero_copy_only=False)[text]
+            _, sample, codes = np.unique(pair_key(hashes, context), return_index=True, return_inverse=True)
             yield pa.RecordBatch.from_arrays(
-                [_spellings(words, tokens.word[sample]), pa.array(tokens.context[sample].astype(np.int32)),
-                 pa.array(np.bincount(codes, learned).astype(np.int64)), pa.array(np.bincount(codes))],
-                ["word", "context", "n", "seen"])
+                [pa.array(context[sample]), pa.array(hashes[sample]), pa.array(np.bincount(codes, learned).astype(np.int64)),
+                 pa.array(np.bincount(codes))], ["context", "word", "n", "seen"])
+
+    return (docs.select("text", "train").mapInArrow(run, "context long, word long, n long, seen long")
+            .groupBy("context", "word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
+
+
+def frequent(table: DataFrame, key: str, *values: str) -> tuple[int, tuple[np.ndarray, ...]]:
+    """The rows with the highest ``seen``, at most ``COMMON``: the power of two that their
+    ``seen`` reaches, and their sorted keys with the values."""
+    levels = table.groupBy(F.floor(F.log2("seen")).cast("int").alias("level")).count().orderBy(F.desc("level")).collect()
+    floor, held = 62, 0
+    for row in levels:
+        held += row["count"]
+        if held > COMMON:
+            break
+        floor = row["level"]
+    rows = table.where(F.col("seen") >= F.lit(1 << floor)).select(key, *values).toArrow().sort_by(key)
+    return 1 << floor, tuple(rows[name].to_numpy() for name in (key, *values))
+
 
-    pairs = (docs.select("text", "train").mapInArrow(run, "word binary, context int, n long, seen long")
-             .groupBy("word", "context").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
-    return pairs.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("context", "n", "seen"))).alias("c")).select(
-        "word", "c.context", "c.n", "c.seen")
+def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key is in the sorted ``keys``, and whether it is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    near = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return near, keys[near] == wanted
 
 
 def _letters(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +172,7 @@ class Spelling:
         return np.exp(np.maximum(np.add.reduceat(np.log(p)[place], first), -600))
 
 
-def learn_spelling(counts: DataFrame) -> Spelling:
+def learn_spelling(words: DataFrame) -> Spelling:
     """Count the letters of all training words in context. The ``SPELLINGS`` most frequent
     combinations are kept; what is missing is spelled from shorter contexts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,36 +181,23 @@ def learn_spelling(counts: DataFrame) -> Spelling:
                 codes, n = np.unique(_letters(batch.column(0))[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
 
-    known = counts.where("exists(n, x -> x > 0)").select("word")
+    known = words.where("count > 0").select("spelling")
     rows = (known.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
             .orderBy(F.desc("n"), "code").limit(SPELLINGS).toArrow())
     return Spelling(rows["code"].to_numpy(), rows["n"].to_numpy())
 
 
-def add_base(counts: DataFrame) -> DataFrame:
-    """Add each word's probability by its spelling, as ``base``."""
-    spelling = learn_spelling(counts)
+def add_base(words: DataFrame) -> DataFrame:
+    """Each word with its count and its probability by its spelling, as ``base``."""
+    spelling = learn_spelling(words)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield batch.append_column("base", pa.array(spelling.probability(batch.column(0))))
-
-    return counts.mapInArrow(run, "word binary, context array<int>, n array<long>, seen array<long>, base double")
-
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(spelling.probability(batch.column(1)))],
+                                                 ["word", "count", "base"])
 
-@dataclass
-class Restaurants:
-    """Totals per context (0 to ``LINKS``) and, as the last entry, of their shared parent."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    discount: np.ndarray
-
-    @property
-    def openness(self) -> np.ndarray:
-        """The weight of a new table, before the probability of its dish."""
-        return CONCENTRATION + self.discount * self.tables
+    return words.select("word", "spelling", "count").mapInArrow(run, "word long, count long, base double")
 
 
 def seat(customers: np.ndarray, weight: np.ndarray, discount: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -231,96 +219,61 @@ def seat(customers: np.ndarray, weight: np.ndarray, discount: np.ndarray, random
     return tables
 
 
-def seat_words(batch: pa.RecordBatch, rooms: Restaurants, sweep: int) -> tuple[np.ndarray, ...]:
-    """One Gibbs sweep over a batch of words. Returns for every word and context its tables
-    and probability, and for every word its customers and tables in the parent."""
-    context = batch.column(1).flatten().to_numpy()
-    n = batch.column(2).flatten().to_numpy()
-    owner = np.repeat(np.arange(batch.num_rows), np.diff(batch.column(1).offsets.to_numpy()))
-    random = np.random.default_rng([sweep, batch.num_rows, int(n.sum())])
-    base = batch.column(4).to_numpy()
-    open_, d = rooms.openness, rooms.discount
-
-    def parent(guests: np.ndarray, tables: np.ndarray) -> np.ndarray:
-        return (np.maximum(guests - d[-1] * tables, 0) + open_[-1] * base) / (CONCENTRATION + rooms.customers[-1])
-
-    guests = np.bincount(owner, n > 0, batch.num_rows)
-    shared = np.minimum(guests, 1)
-    for _ in range(2):
-        above = parent(guests, shared)
-        tables = seat(n, open_[context] * above[owner], d[context], random)
-        guests = np.bincount(owner, tables, batch.num_rows)
-        shared = seat(guests, open_[-1] * base, np.full(batch.num_rows, d[-1]), random)
-    above = parent(guests, shared)
-    here = np.maximum(n - d[context] * tables, 0) + open_[context] * above[owner]
-    return context, tables, here / (CONCENTRATION + rooms.customers[context]), guests, shared
-
-
-def open_restaurants(counts: DataFrame) -> Restaurants:
-    """Run the burn-in sweeps, which settle the number of tables of every restaurant."""
-    facts = (counts.select(F.explode(F.arrays_zip("context", "n")).alias("p")).where("p.n > 0").groupBy("p.context")
-             .agg(F.sum("p.n").alias("n"), F.count("*").alias("kinds"), F.count_if(F.col("p.n") == 1).alias("one"),
-                  F.count_if(F.col("p.n") == 2).alias("two")).collect())
-    customers, tables, discount = np.zeros(LINKS + 2), np.zeros(LINKS + 2), np.full(LINKS + 2, 0.5)
-    for r in facts:
-        customers[r["context"]], tables[r["context"]] = r["n"], r["kinds"]
-        discount[r["context"]] = min(0.95, max(0.05, r["one"] / (r["one"] + 2 * r["two"] + 1)))
-    customers[-1], tables[-1] = tables.sum(), tables.sum() / 2
-    if tables.sum():
-        discount[-1] = np.average(discount[:-1], weights=tables[:-1] + 1e-9)
-    rooms = Restaurants(customers, tables, discount)
-    for sweep in range(BURN_IN):
-        def run(batches: Iterator[pa.RecordBatch], rooms=rooms, sweep=sweep) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(LINKS + 2)
-            for batch in batches:
-                if batch.num_rows:
-                    context, tables, _, _, shared = seat_words(batch, rooms, sweep)
-                    totals += np.bincount(context, tables, LINKS + 2)
-                    totals[-1] += shared.sum()
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(LINKS + 2)), pa.array(totals)], ["room", "tables"])
-
-        found = {r["room"]: r["t"] for r in counts.mapInArrow(run, "room long, tables double")
-                 .groupBy("room").agg(F.sum("tables").alias("t")).collect()}
-        tables = np.array([found.get(i, 0.0) for i in range(LINKS + 2)])
-        customers = np.append(customers[:-1], tables[:-1].sum())
-        rooms = Restaurants(customers, tables, discount)
-    return rooms
-
-
-def pair_scores(counts: DataFrame, rooms: Restaurants) -> DataFrame:
-    """For every word and context: its key, how often it was seen, the word's training count
-    and the averaged log10 probability."""
+def seat_rows(rows: DataFrame, discount: float, seatings: int, sweep: int) -> DataFrame:
+    """Seat the customers ``n`` of every row given the pull ``weight`` of a new table, and add
+    their number of ``tables``, averaged over the seatings."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            draws = [seat_words(batch, rooms, BURN_IN + i) for i in range(SEATINGS)]
-            context, p = draws[0][0], np.mean([d[2] for d in draws], axis=0)
-            sizes = np.diff(batch.column(1).offsets.to_numpy())
-            owner = np.repeat(np.arange(batch.num_rows), sizes)
-            spelled = batch.column(0)
-            ends = _offsets(spelled)
-            hashes = hash_spans(np.frombuffer(spelled.buffers()[2] or b"", np.uint8), ends[:-1], ends[1:])
-            total = np.bincount(owner, batch.column(2).flatten().to_numpy(), batch.num_rows).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pair_key(hashes[owner], context)), batch.column(3).flatten(), pa.array(total[owner]),
-                 pa.array(np.log10(p))], ["pair", "seen", "count", "score"])
-
-    return counts.mapInArrow(run, "pair long, seen long, count long, score double")
-
-
-def _common_pairs(scores: DataFrame) -> tuple[int, tuple[np.ndarray, ...]]:
-    """The most frequent pairs, at most ``COMMON_PAIRS``: the power of two that their frequency
-    reaches, and their sorted keys, counts and scores."""
-    levels = scores.groupBy(F.floor(F.log2("seen")).cast("int").alias("level")).count().orderBy(F.desc("level")).collect()
-    floor, held = 63, 0
-    for row in levels:
-        held += row["count"]
-        if held > COMMON_PAIRS:
-            break
-        floor = row["level"]
-    rows = scores.where(F.col("seen") >= F.lit(1 << floor)).select("pair", "count", "score").toArrow().sort_by("pair")
-    return 1 << floor, tuple(rows[name].to_numpy() for name in ("pair", "count", "score"))
+            if batch.num_rows:
+                n, weight = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("n", "weight"))
+                random = np.random.default_rng([sweep, batch.num_rows, int(n.sum())])
+                tables = [seat(n, weight, np.full(len(n), discount), random) for _ in range(seatings)]
+                yield batch.append_column("tables", pa.array(np.mean(tables, axis=0)))
+
+    return rows.mapInArrow(run, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + ", tables double")
+
+
+def _discount(table: DataFrame, n: str) -> float:
+    """The discount that fits how many rows have one customer and how many two."""
+    one, two = table.agg(F.count_if(F.col(n) == 1), F.count_if(F.col(n) == 2)).first()
+    return min(0.95, max(0.05, one / (one + 2 * two + 1)))
+
+
+def _openness(discount: float, tables: Column | float) -> Column | float:
+    """The weight of a new table, before the probability of its dish."""
+    return CONCENTRATION + discount * tables
+
+
+def pair_scores(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """For every word and context: the key of the pair, how often it was seen, the word's
+    training count and the averaged log10 probability."""
+    # A lone customer always has a table, so only the others are seated in sweeps.
+    lone = pairs.where("n < 2").withColumn("tables", F.col("n").cast("double"))
+    several = pairs.where("n > 1")
+    seated = several.withColumn("tables", F.lit(1.0))
+    discount, above_discount, above_tables = _discount(pairs, "n"), None, None
+    for sweep in range(BURN_IN + 1):
+        everyone = lone.unionByName(seated)
+        guests = everyone.groupBy("word").agg(F.sum("tables").cast("long").alias("n"))
+        dishes = words.join(guests, "word")
+        if above_discount is None:
+            above_discount, above_tables = _discount(guests, "n"), words.where("count > 0").count()
+        parent = stored(seat_rows(dishes.withColumn("weight", F.col("base") * _openness(above_discount, above_tables)),
+                                  above_discount, 1, sweep))
+        above_guests, above_tables = parent.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
+        above = (F.col("n") - above_discount * F.col("tables") + _openness(above_discount, above_tables) * F.col("base")) / (
+            CONCENTRATION + above_guests)
+        dishes = parent.select("word", "count", above.alias("above"))
+        rooms = stored(everyone.groupBy("context").agg(F.sum("n").alias("customers"), F.sum("tables").alias("taken")))
+        weighed = several.join(rooms, "context").join(dishes, "word").select(
+            "context", "word", "n", "seen", (_openness(discount, F.col("taken")) * F.col("above")).alias("weight"))
+        seated = stored(seat_rows(weighed, discount, SEATINGS if sweep == BURN_IN else 1, sweep).drop("weight"))
+    everyone = lone.unionByName(seated)
+    rooms = everyone.groupBy("context").agg(F.sum("n").alias("customers"), F.sum("tables").alias("taken"))
+    p = (F.col("n") - discount * F.col("tables") + _openness(discount, F.col("taken")) * F.col("above")) / (
+        CONCENTRATION + F.col("customers"))
+    return everyone.join(rooms, "context").join(dishes, "word").select(
+        F.expr(PAIR_KEY).alias("pair"), "seen", "count", F.log10(p).alias("score"))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -331,32 +284,28 @@ def score_documents(docs: DataFrame) -> DataFrame:
     add-one word frequencies) and ``score`` (under the model). Null texts count as empty.
     Rows that share an id are scored as parts of one document.
     """
-    spark = docs.sparkSession
-    links = linking_words(docs)
-    counts = stored(add_base(stored(word_counts(docs, links))))
-    n, v = counts.select(F.expr("aggregate(n, 0L, (s, x) -> s + x)").alias("n")).where("n > 0").agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    scores = stored(pair_scores(counts, open_restaurants(counts)))
-    level, common = _common_pairs(scores)
-    shared = spark.sparkContext.broadcast(common)
+    words = stored(add_base(stored(word_counts(docs))))
+    n, v = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    scores = stored(pair_scores(stored(pair_counts(docs)), words))
+    level, common = frequent(scores, "pair", "count", "score")
+    shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, count, score = shared.value
         names = ["doc_id", "pair", "n_tokens", "n_known", "base_score", "score"]
         for part, texts in text_slices(batches):
-            tokens = tokens_of(scan(texts), links)
-            pairs = tokens.pair
-            near = np.minimum(np.searchsorted(keys, pairs), max(0, len(keys) - 1))
-            held = keys[near] == pairs if len(keys) else np.zeros(len(pairs), bool)
-            at, text, size = near[held], tokens.text[held], len(texts)
+            _, owner, hashes, context = tokens_of(scan(texts))
+            pairs = pair_key(hashes, context)
+            near, held = look_up(keys, pairs)
+            at, text, size = near[held], owner[held], len(texts)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.nulls(size, pa.int64()), pa.array(np.bincount(tokens.text, minlength=size)),
+                [part.column(0), pa.nulls(size, pa.int64()), pa.array(np.bincount(owner, minlength=size)),
                  pa.array(np.bincount(text, count[at] > 0, size).astype(np.int64)),
-                 pa.array(np.bincount(text, np.log10((count[at] + 1) / (n + v + 1)), size)),
-                 pa.array(np.bincount(text, score[at], size))], names)
+                 pa.array(np.bincount(text, np.log10((count[at] + 1) / (n + v + 1)), size), pa.float64()),
+                 pa.array(np.bincount(text, score[at], size), pa.float64())], names)
             rest, none = np.flatnonzero(~held), np.zeros((~held).sum())
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(tokens.text[rest])), pa.array(pairs[rest]), pa.array(none.astype(np.int64)),
+                [part.column(0).take(pa.array(owner[rest])), pa.array(pairs[rest]), pa.array(none.astype(np.int64)),
                  pa.array(none.astype(np.int64)), pa.array(none), pa.array(none)], names)
 
     found = stored(docs.select("doc_id", "text").mapInArrow(

@@ -131,6 +131,23 @@ def test_language_model_counts_and_held_out_probability(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_language_model_learns_which_word_follows_which(spark, monkeypatch):
+    """Every word is equally frequent, so only the word before tells the next one. Few entries
+    are held in memory, which sends the others through the joins and must not change a score."""
+    choose = random.Random(7)
+    words = [f"word{i}" for i in range(60)]
+    starts = [choose.randrange(60) for _ in range(200)]
+    texts = [" ".join(words[(a + k) % 60] for k in range(60)) for a in starts]
+    docs = spark.createDataFrame([(i, t, i % 5 != 0) for i, t in enumerate(texts)], "doc_id long, text string, train boolean")
+    scores = []
+    for common in (language_model.COMMON, 20):
+        monkeypatch.setattr(language_model, "COMMON", common)
+        scores.append({r.doc_id: r for r in language_model.score_documents(docs).collect()})
+    held_out = [scores[0][i] for i in range(0, 200, 5)]
+    assert sum(r.score for r in held_out) > 0.2 * sum(r.base_score for r in held_out)
+    assert all(math.isclose(scores[0][i].score, scores[1][i].score, rel_tol=0.01) for i in scores[0])
+
+
 def test_hilbert_curve_steps_to_neighbouring_cells():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     index = hilbert_search.hilbert_index(grid, 3)
