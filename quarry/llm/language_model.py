@@ -9,7 +9,7 @@ each table sends one customer to the parent. Sweeps seat the customers of a word
 restaurant again, one by one at first and in growing groups later, given the totals of the
 sweep before. Predictive probabilities are averaged over several seatings.
 
-Word pairs, restaurants and words are tables that grow with the corpus
+Word pairs, restaurants, words and letter combinations are tables that grow with the corpus
 and are joined. Only sums over them, and frequent entries up to a fixed number, are held in
 memory.
 """
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
@@ -30,8 +30,8 @@ from quarry.llm.words import Words, hash_spans, scan, text_slices
 CONCENTRATION, SPELLING_DISCOUNT = 1.0, 0.75
 BURN_IN, SEATINGS = 2, 4
 COUNT_SLICE = 8 << 20
-#: Letters looked at together in spelling, and the most combinations of them that are kept.
-SPELL_ORDER, SPELLINGS = 5, 1 << 18
+#: Letters looked at together in spelling.
+SPELL_ORDER = 5
 #: The most entries of a table that every task holds in memory; rarer ones are joined.
 COMMON = 1 << 19
 END = hash_spans(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64))[0]
@@ -140,64 +140,66 @@ def _offsets(column: pa.Array) -> np.ndarray:
     return np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
 
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    near = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[near] == wanted, values[near], default)
-
-
-class Spelling:
-    """The base of the hierarchy: each letter given those before it. Its restaurants seat one
-    table per letter and context, whose customers come from the next longer context."""
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray):
-        order = np.argsort(codes)
-        keys, counts, self.levels = codes[order], counts[order], []
-        for length in range(SPELL_ORDER, 0, -1):
-            contexts, owner = np.unique(keys // 257, return_inverse=True)
-            total = np.bincount(owner, counts, len(contexts))
-            held = np.maximum(counts - SPELLING_DISCOUNT, 0) / total[owner]
-            self.levels.insert(0, (length, keys, held, contexts, SPELLING_DISCOUNT * np.bincount(owner, minlength=len(contexts)) / total))
-            keys, counts = np.unique(keys % 257 ** (length - 1), return_counts=True)
-
-    def probability(self, spellings: pa.Array) -> np.ndarray:
-        """The probability of each word, its end included."""
-        codes, first = _letters(spellings)
-        codes, place = np.unique(codes, return_inverse=True)
-        p = np.full(len(codes), 1 / 257)
-        for length, keys, held, contexts, rest in self.levels:
-            own = codes % 257**length
-            p = _find(keys, held, own, 0) + _find(contexts, rest, own // 257, 1) * p
-        return np.exp(np.maximum(np.add.reduceat(np.log(p)[place], first), -600))
-
-
-def learn_spelling(words: DataFrame) -> Spelling:
-    """Count the letters of all training words in context. The ``SPELLINGS`` most frequent
-    combinations are kept; what is missing is spelled from shorter contexts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                codes, n = np.unique(_letters(batch.column(0))[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
+def letter_scores(codes: DataFrame) -> DataFrame:
+    """Add to each letter combination (``code``, and ``n`` training words that have it) the
+    logarithm of its last letter's probability given those before it, as ``score``.
 
-    known = words.where("count > 0").select("spelling")
-    rows = (known.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "code").limit(SPELLINGS).toArrow())
-    return Spelling(rows["code"].to_numpy(), rows["n"].to_numpy())
+    Its restaurants seat one table per letter and context, whose customers come from the next
+    longer context.
+    """
+    levels = [codes]
+    for length in range(SPELL_ORDER - 1, 0, -1):
+        levels.insert(0, stored(levels[0].groupBy((F.col("code") % 257**length).alias("code")).agg(
+            F.count_if(F.col("n") > 0).alias("n"))))
+    below = None
+    for length, level in enumerate(levels, 1):
+        same = Window.partitionBy(F.expr("code div 257"))
+        level = level.withColumns({"total": F.sum("n").over(same), "kinds": F.count_if(F.col("n") > 0).over(same),
+                                   "shorter": F.col("code") % 257 ** (length - 1)})
+        level = level.withColumn("p0", F.lit(1 / 257)) if below is None else level.join(below, "shorter")
+        own = (F.greatest(F.col("n") - SPELLING_DISCOUNT, F.lit(0.0)) + SPELLING_DISCOUNT * F.col("kinds") * F.col("p0")) / F.col("total")
+        level = level.withColumn("p", F.when(F.col("total") > 0, own).otherwise(F.col("p0")))
+        below = level.select(F.col("code").alias("shorter"), F.col("p").alias("p0"))
+    return level.select("code", *[c for c in codes.columns if c != "code"], F.log("p").alias("score"))
 
 
 def add_base(words: DataFrame) -> DataFrame:
     """Each word with its count and its probability by its spelling, as ``base``."""
-    spelling = learn_spelling(words)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(spelling.probability(batch.column(1)))],
-                                                 ["word", "count", "base"])
-
-    return words.select("word", "spelling", "count").mapInArrow(run, "word long, count long, base double")
+                codes, first = _letters(batch.column(0))
+                known = np.repeat(batch.column(1).to_numpy() > 0, np.diff(np.append(first, len(codes))))
+                kinds, place = np.unique(codes, return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(kinds), pa.array(np.bincount(place, known).astype(np.int64)),
+                                                  pa.array(np.bincount(place))], ["code", "n", "seen"])
+
+    codes = stored(words.select("spelling", "count").mapInArrow(count, "code long, n long, seen long")
+                   .groupBy("code").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
+    scores = stored(letter_scores(codes))
+    level, common = frequent(scores, "code", "score")
+    shared = words.sparkSession.sparkContext.broadcast(common)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, score = shared.value
+        for batch in batches:
+            if batch.num_rows:
+                codes, first = _letters(batch.column(1))
+                owner = np.repeat(np.arange(batch.num_rows), np.diff(np.append(first, len(codes))))
+                at, held = look_up(keys, codes)
+                total = np.bincount(owner[held], score[at[held]], batch.num_rows)
+                rest = np.flatnonzero(~held)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(2), pa.nulls(batch.num_rows, pa.int64()), pa.array(total, pa.float64())],
+                    ["word", "count", "code", "part"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(owner[rest])), pa.array(np.zeros(len(rest), np.int64)), pa.array(codes[rest]),
+                     pa.array(np.zeros(len(rest)))], ["word", "count", "code", "part"])
+
+    parts = stored(words.select("word", "spelling", "count").mapInArrow(spell, "word long, count long, code long, part double"))
+    rare = parts.where("code IS NOT NULL").join(scores.where(F.col("seen") < F.lit(level)), "code").select("word", "count", "score")
+    return parts.where("code IS NULL").select("word", "count", "part").union(rare).groupBy("word").agg(
+        F.sum("count").alias("count"), F.exp(F.greatest(F.sum("part"), F.lit(-600.0))).alias("base"))
 
 
 def seat(customers: np.ndarray, weight: np.ndarray, discount: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -251,10 +253,16 @@ def pair_scores(pairs: DataFrame, words: DataFrame) -> DataFrame:
     lone = pairs.where("n < 2").withColumn("tables", F.col("n").cast("double"))
     several = pairs.where("n > 1")
     seated = several.withColumn("tables", F.lit(1.0))
+    settled = {key: stored(lone.groupBy(key).agg(F.sum("n").alias("n"), F.sum("tables").alias("tables")))
+               for key in ("word", "context")}
+
+    def totals(key: str) -> DataFrame:
+        return settled[key].unionByName(seated.select(key, "n", "tables")).groupBy(key).agg(
+            F.sum("n").alias("customers"), F.sum("tables").alias("taken"))
+
     discount, above_discount, above_tables = _discount(pairs, "n"), None, None
     for sweep in range(BURN_IN + 1):
-        everyone = lone.unionByName(seated)
-        guests = everyone.groupBy("word").agg(F.sum("tables").cast("long").alias("n"))
+        guests = totals("word").select("word", F.col("taken").cast("long").alias("n"))
         dishes = words.join(guests, "word")
         if above_discount is None:
             above_discount, above_tables = _discount(guests, "n"), words.where("count > 0").count()
@@ -264,15 +272,12 @@ def pair_scores(pairs: DataFrame, words: DataFrame) -> DataFrame:
         above = (F.col("n") - above_discount * F.col("tables") + _openness(above_discount, above_tables) * F.col("base")) / (
             CONCENTRATION + above_guests)
         dishes = parent.select("word", "count", above.alias("above"))
-        rooms = stored(everyone.groupBy("context").agg(F.sum("n").alias("customers"), F.sum("tables").alias("taken")))
-        weighed = several.join(rooms, "context").join(dishes, "word").select(
+        weighed = several.join(totals("context"), "context").join(dishes, "word").select(
             "context", "word", "n", "seen", (_openness(discount, F.col("taken")) * F.col("above")).alias("weight"))
         seated = stored(seat_rows(weighed, discount, SEATINGS if sweep == BURN_IN else 1, sweep).drop("weight"))
-    everyone = lone.unionByName(seated)
-    rooms = everyone.groupBy("context").agg(F.sum("n").alias("customers"), F.sum("tables").alias("taken"))
     p = (F.col("n") - discount * F.col("tables") + _openness(discount, F.col("taken")) * F.col("above")) / (
         CONCENTRATION + F.col("customers"))
-    return everyone.join(rooms, "context").join(dishes, "word").select(
+    return lone.unionByName(seated).join(totals("context"), "context").join(dishes, "word").select(
         F.expr(PAIR_KEY).alias("pair"), "seen", "count", F.log10(p).alias("score"))
 
 

@@ -148,6 +148,17 @@ def test_language_model_learns_which_word_follows_which(spark, monkeypatch):
     assert all(math.isclose(scores[0][i].score, scores[1][i].score, rel_tol=0.01) for i in scores[0])
 
 
+def test_rare_letters_count_in_spelling_whatever_is_held_in_memory(spark, monkeypatch):
+    rows = [(i, f"{chr(97 + i % 26)}{i * i}x{i}".encode(), i % 3) for i in range(300)]
+    words = spark.createDataFrame(rows, "word long, spelling binary, count long")
+    base = []
+    for common in (language_model.COMMON, 20):
+        monkeypatch.setattr(language_model, "COMMON", common)
+        base.append({r.word: r.base for r in language_model.add_base(words).collect()})
+    assert len(base[0]) == 300 and 0 < sum(base[0].values()) < 1
+    assert all(math.isclose(base[0][i], base[1][i], rel_tol=1e-9) for i in base[0])
+
+
 def test_hilbert_curve_steps_to_neighbouring_cells():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     index = hilbert_search.hilbert_index(grid, 3)
