@@ -31,6 +31,8 @@ from quarry.session import checkpoint_dir
 DIGEST = 16
 #: Turns that a block holds, apart from a single longer conversation.
 BLOCK_TURNS = 1 << 18
+#: Nodes below a node that reaches beyond a block are dealt over so many shares to find it.
+SHARES = 32
 #: The first turns of every hundredth conversation are shared by the ninety-nine after it.
 SHARED_EVERY, SHARED_TURNS = 100, 6
 
@@ -301,11 +303,14 @@ def conversation_nodes(conversations: DataFrame, block_turns: int = BLOCK_TURNS)
             .join(_join_ends(parts), "node", "left")
             .withColumn("ends_sha256", F.coalesce("digest", F.sha2(F.lit(""), 256))))
     names = ["conv_id", "depth", "parent_conv_id", *figures, "ends_sha256"]
-    above = wide.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
+    # Most of these nodes may have the same parent, so its row is laid out once for each share of them.
+    above = wide.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"),
+                        F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
     columns = ["parent", "conv_id", "depth", *figures, "ends_sha256"]
     below = nodes.where("node IS NULL AND parent IS NOT NULL").select(columns).unionByName(wide.select(columns))
     near = nodes.where("node IS NULL AND parent IS NULL")
-    return near.select(names).unionByName(below.join(above, "parent", "left").select(names))
+    return near.select(names).unionByName(
+        below.withColumn("share", F.pmod(F.hash("conv_id", "depth"), F.lit(SHARES))).join(above, ["parent", "share"], "left").select(names))
 
 
 def shared_conversation_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
