@@ -15,7 +15,7 @@ def _long(x: str) -> str:
 
 
 def _epoch_ok(x: str) -> str:
-    return f"({x} = '' OR coalesce(CAST({_long(x)} AS HUGEINT) + 2 BETWEEN {_MIN_MS} AND {_MAX_MS}, false))"
+    return f"({x} = '' OR coalesce({_long(x)} BETWEEN {_MIN_MS} AND {_MAX_MS}, false))"
 
 
 def _iso(x: str) -> str:

@@ -11,7 +11,7 @@ of ids and phones, lower-cases the e-mail and fills blanks with ``--``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import MISSING, fill_blank, fold_accents, java_trim, keep_digits
@@ -165,16 +165,43 @@ def _day(text: Column) -> Column:
     return F.try_to_timestamp(plain, F.lit("dd/MM/yyyy")).cast("date")
 
 
-def resolution_by_team(records: DataFrame) -> DataFrame:
-    """Per team and opening month: tickets, closed tickets, and the mean and median days from
-    opening to closing.
+def opening_time(text: Column) -> Column:
+    """The time of a text ``dd/MM/yyyy HH:mm``, read as UTC, or NULL."""
+    plain = F.when(text.rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z"), text)
+    return F.try_to_timestamp(F.concat(plain, F.lit(" +00")), F.lit("dd/MM/yyyy HH:mm x"))
 
-    Records that share a ``protocolo`` are one ticket, described by the latest file and line;
-    records without one are tickets of their own.
-    """
+
+def distinct_tickets(records: DataFrame, *columns: str) -> DataFrame:
+    """One row per ticket. Records that share a ``protocolo`` are one ticket, described by the
+    latest file and line; records without one are tickets of their own."""
     own = F.when(F.col("protocolo").isNull(), F.monotonically_increasing_id())
-    latest = F.max(F.struct("file_name", "line_no", "equipe", "abertura", "encerramento")).alias("_t")
-    tickets = records.withColumn("_own", own).groupBy("protocolo", "_own").agg(latest).select("_t.*")
+    latest = F.max(F.struct("file_name", "line_no", *columns)).alias("_t")
+    return records.withColumn("_own", own).groupBy("protocolo", "_own").agg(latest).select("_t.*")
+
+
+def repeat_contacts(records: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per subject: tickets, how many are followed within ``within_days`` by another of the same
+    customer on the same subject, their share, and the median days until the next one.
+
+    Tickets of one customer, subject and minute are counted together before they are compared
+    with later ones, so many tickets at once cost no more than one.
+    """
+    opened = distinct_tickets(records, "email", "assunto", "abertura").select(
+        "email", F.col("assunto").alias("subject"), F.unix_seconds(opening_time(F.col("abertura"))).alias("_at"))
+    times = (opened.where("email IS NOT NULL AND _at IS NOT NULL")
+             .groupBy("email", "subject", "_at").agg(F.count(F.lit(1)).alias("_n")))
+    later = Window.partitionBy("email", "subject").orderBy("_at").rangeBetween(1, within_days * 86_400)
+    waits = times.withColumn("_days", (F.min("_at").over(later) - F.col("_at")) / 86_400)
+    repeated = F.sum(F.when(F.col("_days").isNotNull(), F.col("_n")).otherwise(0))
+    return waits.groupBy("subject").agg(
+        F.sum("_n").alias("n_tickets"), repeated.alias("n_repeated"), (repeated / F.sum("_n")).alias("share"),
+        F.percentile("_days", F.lit(0.5), F.when(F.col("_days").isNull(), 0).otherwise(F.col("_n"))).alias("median_days"))
+
+
+def resolution_by_team(records: DataFrame) -> DataFrame:
+    """Per team and opening month: tickets, closed tickets, and the mean and median days from
+    opening to closing."""
+    tickets = distinct_tickets(records, "equipe", "abertura", "encerramento")
     time = F.col("abertura").rlike(r" ([01][0-9]|2[0-3]):[0-5][0-9]\z")
     opened = F.when(time, _day(F.expr("left(abertura, length(abertura) - 6)")))
     dated = tickets.select(F.col("equipe").alias("team"), opened.alias("_opened"), _day(F.col("encerramento")).alias("_closed"))
@@ -240,6 +267,11 @@ def ticket_resolution_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolution_by_team(ticket_records(spark, data_dir))
 
 
+def ticket_repeat_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often customers come back with the same subject within 30 days."""
+    return repeat_contacts(ticket_records(spark, data_dir))
+
+
 def ticket_fused_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records cut from each file's field stream at every 27th separator."""
     return fused_split(_lines(spark, data_dir))
