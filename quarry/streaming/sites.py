@@ -12,12 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import similarity as S
 from quarry.plans.sites import ITEM, MEMBER, clean_visits
+from quarry.plans.traffic import merge_sessions, visit_pieces
 from quarry.sources import changelog
 from quarry.streaming.common import file_stream, run_batches
 
 VISITS_SCHEMA = "site_id string, user_id string, visited_at timestamp, logged_at timestamp"
 MEMBERS_SCHEMA = "site_id bigint, user_id string"
 SHARED_SCHEMA = "left_id bigint, right_id bigint, n_shared bigint"
+SESSIONS_SCHEMA = "user_id string, session_start timestamp, session_end timestamp, n_visits bigint, sites array<bigint>"
 COUNTS_SCHEMA = "site_id bigint, window_start timestamp, user_id string, n bigint"
 
 
@@ -83,3 +85,22 @@ def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
              .groupBy(ITEM, "window_start", MEMBER).agg(F.sum("n").alias("n")))
     return users.groupBy(ITEM, "window_start").agg(
         F.sum("n").alias("n_visits"), F.count(F.lit(1)).alias("n_users"))
+
+
+def run_sessions_stream(spark: SparkSession, landing_dir: str, output_dir: str,
+                        checkpoint: str, until_done: bool = True) -> StreamingQuery:
+    """Write the sessions that each batch's visits form among themselves.
+
+    A late visit may lengthen a session of an earlier batch or join two of them. That is settled
+    on reading, so no visit is ever too late and a batch costs only its own rows. A replayed
+    batch overwrites its own sessions.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        changelog.write_batch(merge_sessions(visit_pieces(clean_visits(batch))), output_dir, batch_id)
+    return run_batches(file_stream(spark, landing_dir, "parquet", VISITS_SCHEMA), handle, checkpoint, until_done)
+
+
+def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every user's sessions over all batches so far."""
+    pieces = changelog.read_batches(spark, output_dir, SESSIONS_SCHEMA).drop("_batch")
+    return merge_sessions(pieces).select(MEMBER, "session_start", "session_end", "n_visits", F.size("sites").cast("long").alias("n_sites"))
