@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import portions, stored
 from quarry.llm.words import PUNCTUATION, grams, scan, text_slices
 
 #: Edits allowed per hundred words of an item, rounded down.
 ERROR_PERCENT = 20
-#: Words of a piece that are looked up; pieces are at least this long.
+#: Words of a piece that are looked up, or all words of shorter pieces.
 ANCHOR_WORDS = 4
-#: Items searched in one pass over the documents, which bounds what each task holds.
-ITEMS_PER_PASS = 20_000
+#: Items and their bytes searched in one pass over the documents, which bounds what each task holds.
+ITEMS_PER_PASS, BYTES_PER_PASS = 20_000, 64 << 20
 
 
 def best_match(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -58,8 +59,8 @@ class Benchmark:
             own = words.hash[words.first[t]:words.first[t + 1]]
             if not len(own):
                 continue
-            size = min(ANCHOR_WORDS, len(own))
-            edits = min(len(own) * error_percent // 100, len(own) // size - 1)
+            edits = min(len(own) * error_percent // 100, len(own) - 1)
+            size = min(ANCHOR_WORDS, len(own) // (edits + 1))
             self.items.append((key, own, edits))
             runs = grams(own, size)
             for piece in range(edits + 1):
@@ -102,22 +103,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR
     """One row per document and benchmark item that it contains: ``item_id``, ``edits``, and
     the words it covers, ``first_word`` to ``end_word`` (exclusive).
 
-    Case (A-Z), punctuation and white space don't count. Items of fewer than eight words must
-    match exactly. Empty and null texts match nothing, on either side. Items that share an id
-    are all searched. The benchmark is taken in passes of at most ``ITEMS_PER_PASS`` items, so
-    what a task holds stays bounded however large the benchmark is.
+    Case (A-Z), punctuation and white space don't count. An item may differ in ``error_percent``
+    of its words, rounded down, but never in all of them. Empty and null texts match nothing, on
+    either side. Items that share an id are all searched. The benchmark is taken in passes of
+    bounded size, so the driver and the tasks hold only a part of it however large it is.
     """
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(id_column, "text")
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary")).where(
-        "item_id IS NOT NULL AND text IS NOT NULL").distinct()
-    passes: list[list[tuple[int, bytes]]] = [[]]
-    for row in items.toLocalIterator():
-        if len(passes[-1]) == ITEMS_PER_PASS:
-            passes.append([])
-        passes[-1].append((row[0], bytes(row[1])))
-
-    def search(items: list[tuple[int, bytes]]):
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text <> ''").distinct()
+
+    def search(items: list[tuple[int, bytes]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known = Benchmark(items, error_percent)
             for part, texts in text_slices(batches):
@@ -127,12 +122,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0).take(pa.array(rows)), *(pa.array(c, pa.int64()) for c in columns)],
                         ["id", "item_id", "edits", "first_word", "end_word"])
-        return run
 
-    schema = f"id {kind}, item_id long, edits long, first_word long, end_word long"
-    found = texts.mapInArrow(search(passes[0]), schema)
-    for items in passes[1:]:
-        found = found.union(texts.mapInArrow(search(items), schema))
+        return texts.mapInArrow(run, f"id {kind}, item_id long, edits long, first_word long, end_word long")
+
+    passes = portions(items, ITEMS_PER_PASS, BYTES_PER_PASS)
+    found = search(next(passes, []))
+    for more in passes:
+        found = found.union(stored(search(more)))
     return found.withColumnRenamed("id", id_column)
 
 

@@ -10,6 +10,7 @@ every document and stay linked, whatever separators they are written with.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import shake_256
@@ -134,7 +135,6 @@ def _email(text: str, key: bytes) -> str | None:
 
 #: Kind, shape and rule. The rule gives the pseudonym, or None for a value that isn't valid.
 KINDS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
-    ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
     ("iban", r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", _iban),
     ("card", r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])", _card),
     ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", _address),
@@ -145,6 +145,22 @@ KINDS: list[tuple[str, str, Callable[[str, bytes], str | None]]] = [
 _SHAPES = re.compile("|".join(f"(?P<{kind}>{shape})" for kind, shape, _ in KINDS))
 _RULES = [(kind, re.compile(shape), rule) for kind, shape, rule in KINDS]
 _HINT = re.compile(rb"[0-9@]")
+#: An e-mail is found from its ``@`` and extended to the left, so long words cost no more than short ones.
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+_MARKS = "._%+-"
+_LOCAL = string.ascii_letters + string.digits + _MARKS
+
+
+def _emails(text: str) -> Iterator[tuple[int, int, int]]:
+    """The start, ``@`` and end of every e-mail."""
+    done = 0
+    for found in _DOMAIN.finditer(text):
+        at = found.start()
+        head = text[max(done, text.rfind("@", done, at) + 1):at]
+        name = head[len(head.rstrip(_LOCAL)):].lstrip(_MARKS)
+        if name:
+            yield at - len(name), at, found.end()
+            done = found.end()
 
 
 def _ends(kind: str, text: str, start: int, end: int) -> list[int]:
@@ -175,13 +191,25 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
     """
     kinds: list[str] = []
     out, done, at = [], 0, 0
-    while match := _SHAPES.search(text, at):
-        at = match.start() + 1
-        if value := _replacement(text, match.start(), key):
-            kind, new, at = value
+    emails = _emails(text)
+    email, match = next(emails, None), _SHAPES.search(text)
+    while email or match:
+        if email and (not match or email[0] <= match.start()):
+            (start, _, at), kind = email, "email"
+            new = _email(text[start:at], key + b"email")
+        else:
+            start, at = match.start(), match.start() + 1
+            kind, new, at = _replacement(text, start, key) or (None, None, at)
+        if kind:
             kinds.append(kind)
-            out += [text[done:match.start()], new]
+            out += [text[done:start], new]
             done = at
+        while email and email[0] < at:
+            # Another value may have taken the first part of an e-mail's name.
+            name = text[at:email[1]].lstrip(_MARKS)
+            email = (email[1] - len(name), *email[1:]) if name else next(emails, None)
+        if match and match.start() < at:
+            match = _SHAPES.search(text, at)
     return "".join([*out, text[done:]]), kinds
 
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import portions
 from quarry.llm.words import PUNCTUATION, scan, text_slices
 from quarry.session import checkpoint_dir
 
@@ -184,19 +185,6 @@ def _rank(docs: DataFrame, items: list[tuple[int, bytes]], top: int) -> DataFram
             .select("item_id", "rank", "doc_id", "score"))
 
 
-def _portions(items: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
-    """Hand out search texts in lists of bounded size, so that any number passes through."""
-    held, size = [], 0
-    for row in items.toLocalIterator():
-        held.append((row["item_id"], row["text"].encode()))
-        size += len(held[-1][1])
-        if len(held) >= ITEMS_AT_ONCE or size >= BYTES_AT_ONCE:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 def rank_documents(docs: DataFrame, items: DataFrame, top: int = TOP) -> DataFrame:
     """The ``top`` highest-scoring documents (doc_id, text) for each item (item_id, text).
 
@@ -211,7 +199,7 @@ def rank_documents(docs: DataFrame, items: DataFrame, top: int = TOP) -> DataFra
     items = items.where("text <> ''").select(F.col("item_id").cast("long"), "text").distinct()
     folder, schema = f"{checkpoint_dir(spark)}/ranked-{uuid4()}", "item_id long, rank int, doc_id long, score long"
     spark.createDataFrame([], schema).write.parquet(folder)
-    for portion in _portions(items):
+    for portion in portions(items, ITEMS_AT_ONCE, BYTES_AT_ONCE):
         _rank(docs, portion, top).write.mode("append").parquet(folder)
     return spark.read.schema(schema).parquet(folder)
 

@@ -1,7 +1,9 @@
-"""Keep an intermediate table in the cluster's shared checkpoint folder."""
+"""Keep intermediate tables in the cluster's shared checkpoint folder, and pass long lists of
+search texts through the driver in parts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -18,3 +20,17 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid4()}"
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def portions(items: DataFrame, count: int, size: int) -> Iterator[list[tuple[int, bytes]]]:
+    """Hand out ``items`` (item_id, text) in lists of at most ``count`` items that end once they
+    hold ``size`` bytes, so that any number of them can pass through the driver."""
+    part, held = [], 0
+    for row in items.toLocalIterator():
+        part.append((row["item_id"], row["text"].encode()))
+        held += len(part[-1][1])
+        if len(part) >= count or held >= size:
+            yield part
+            part, held = [], 0
+    if part:
+        yield part

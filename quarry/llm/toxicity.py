@@ -13,6 +13,7 @@ for it, and windows of clean documents that fool one fit are added for the next.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -280,7 +281,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels and labels without a
     document are ignored; of labels that contradict each other, toxic holds. The sample is
-    chosen by a hash of the id, from the ids alone, before any text is read.
+    chosen by a hash of the id, from the ids alone, before any text is read. One task fits the
+    network, so that the driver receives only its weights.
     """
     marked = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id"))
@@ -288,9 +290,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     if not chosen:
         return None
     sample = docs.sparkSession.createDataFrame([(r["doc_id"], r["toxic"]) for r in chosen], "doc_id long, toxic int")
-    rows = (docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(sample), "doc_id")
-            .orderBy("doc_id").collect())
-    return fit_texts([bytes(r["text"] or b"") for r in rows], np.array([r["toxic"] == 1 for r in rows], dtype=bool))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
+        texts = [t or b"" for t in table["text"].cast(pa.binary()).to_pylist()]
+        model = fit_texts(texts, table["toxic"].to_numpy() == 1)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").repartition(1).sortWithinPartitions("doc_id", "text")
+    return pickle.loads(rows.select("text", "toxic").mapInArrow(fit, "model binary").first()["model"])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, column: str = "toxicity") -> DataFrame:
@@ -309,7 +317,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, column: str = "
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Remove the documents that score at least ``threshold``; the rest keep all columns."""
-    return score_toxicity(docs, fit_toxicity(docs, labels), "_toxicity").where(F.col("_toxicity") < threshold).drop("_toxicity")
+    column = "toxicity_score"
+    while column in map(str.lower, docs.columns):
+        column += "_"
+    return score_toxicity(docs, fit_toxicity(docs, labels), column).where(F.col(column) < threshold).drop(column)
 
 
 def id_remainder(column: str, parts: int) -> Column:

@@ -157,3 +157,47 @@ def test_leaks_with_edits(spark):
     assert got == {(1, 7, 0, 1, 13), (2, 7, 1, 0, 12)}
     assert {r.doc_id for r in decontamination.drop_leaks(docs, bench).collect()} == {3, 4, 5, 6}
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("size", "edits"), [(5, 1), (10, 2), (11, 2), (15, 3), (16, 3)])
+def test_the_whole_edit_budget_counts(spark, size, edits):
+    """Passages with edits anywhere, against the edit distance to every part of the text."""
+    choose = random.Random(size)
+    item = [f"w{i}" for i in range(size)]
+    texts = []
+    for k in range(60):
+        passage = list(item)
+        for _ in range(choose.choice([edits, edits, edits + 1])):
+            at = choose.randrange(len(passage))
+            passage[at:at + 1] = choose.choice([[], ["x"], [passage[at], "y"]])
+        texts.append((k, " ".join(["before"] * choose.randrange(4) + passage + ["after"] * choose.randrange(4))))
+    words = {k: scan([t.encode()]).hash for k, t in texts}
+    own = scan([" ".join(item).encode()]).hash
+    want = {k: found for k, w in words.items() if (found := decontamination.best_match(own, w)[0]) <= edits}
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert 20 < len(want) < 60
+    assert {r.doc_id: r.edits for r in decontamination.find_leaks(docs, bench).collect()} == want
+
+
+def test_many_items_are_searched_in_passes(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 2)
+    items = [(i, f"a{i} b{i} c{i}") for i in range(5)]
+    docs = spark.createDataFrame([(i + 10, t) for i, t in items], "doc_id long, text string")
+    got = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i + 10, i) for i in range(5)]
+
+
+def test_emails_equal_one_pattern_and_take_linear_time():
+    # All addresses are made up for the test.
+    whole = re.compile(r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+    choose = random.Random(8)
+    for _ in range(3000):
+        text = "".join(choose.choice(["a", "b", "@", "@", ".", ".co", "-", "+", " ", "x@y.de"]) for _ in range(choose.randrange(14)))
+        new, kinds = pseudonyms.pseudonymise(text, b"k")
+        found = [m.span() for m in whole.finditer(text)]
+        assert kinds == ["email"] * len(found) and len(new) == len(text)
+        assert all(new[i] == c for i, c in enumerate(text) if not any(a <= i < b for a, b in found))
+    for part in ("a", "a.", "@", "1", "a@b ", "12-"):
+        text = part * (1_000_000 // len(part)) + " ann@mail.example"
+        assert pseudonyms.pseudonymise(text, b"k")[1] == ["email"]
