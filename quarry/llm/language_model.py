@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -287,7 +288,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Returns per document: ``n_tokens`` (words and the end), ``n_known`` (those that the
     training documents have), ``train_tokens``, ``base_score`` (log10 probability under
     add-one word frequencies) and ``score`` (under the model). Null texts count as empty.
-    Rows that share an id are scored as parts of one document.
+    Every row is a document of its own, also if it shares its id with others or has none.
     """
     words = stored(add_base(stored(word_counts(docs))))
     n, v = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -297,31 +298,34 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, count, score = shared.value
-        names = ["doc_id", "pair", "n_tokens", "n_known", "base_score", "score"]
+        row = TaskContext.get().partitionId() << 33
+        names = ["row", "doc_id", "pair", "n_tokens", "n_known", "base_score", "score"]
         for part, texts in text_slices(batches):
             _, owner, hashes, context = tokens_of(scan(texts))
             pairs = pair_key(hashes, context)
             near, held = look_up(keys, pairs)
             at, text, size = near[held], owner[held], len(texts)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.nulls(size, pa.int64()), pa.array(np.bincount(owner, minlength=size)),
+                [pa.array(row + np.arange(size)), part.column(0), pa.nulls(size, pa.int64()), pa.array(np.bincount(owner, minlength=size)),
                  pa.array(np.bincount(text, count[at] > 0, size).astype(np.int64)),
                  pa.array(np.bincount(text, np.log10((count[at] + 1) / (n + v + 1)), size), pa.float64()),
                  pa.array(np.bincount(text, score[at], size), pa.float64())], names)
             rest, none = np.flatnonzero(~held), np.zeros((~held).sum())
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(owner[rest])), pa.array(pairs[rest]), pa.array(none.astype(np.int64)),
-                 pa.array(none.astype(np.int64)), pa.array(none), pa.array(none)], names)
+                [pa.array(row + owner[rest]), part.column(0).take(pa.array(owner[rest])), pa.array(pairs[rest]),
+                 pa.array(none.astype(np.int64)), pa.array(none.astype(np.int64)), pa.array(none), pa.array(none)], names)
+            row += size
 
     found = stored(docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, pair long, n_tokens long, n_known long, base_score double, score double"))
+        run, "row long, doc_id long, pair long, n_tokens long, n_known long, base_score double, score double"))
     rare = scores.where(F.col("seen") < F.lit(level)).select("pair", "count", F.col("score").alias("own"))
     joined = found.where("pair IS NOT NULL").join(rare, "pair").select(
-        "doc_id", "n_tokens", (F.col("count") > 0).cast("long").alias("n_known"),
+        "row", "doc_id", "n_tokens", (F.col("count") > 0).cast("long").alias("n_known"),
         F.log10((F.col("count") + 1) / F.lit(n + v + 1)).alias("base_score"), F.col("own").alias("score"))
-    return found.where("pair IS NULL").drop("pair").union(joined).groupBy("doc_id").agg(
+    return found.where("pair IS NULL").drop("pair").union(joined).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"))
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row")
 
 
 def perplexity(scored: DataFrame) -> float:

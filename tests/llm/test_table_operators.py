@@ -131,6 +131,12 @@ def test_language_model_counts_and_held_out_probability(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_language_model_scores_every_row(spark):
+    rows = [(1, "a b c", True), (1, "a b", True), (None, "a", True), (None, None, False), (2, "", False), (2, "", False)]
+    got = language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 1), (0, 2), (1, 3), (1, 4), (2, 1), (2, 1)]
+
+
 def test_language_model_learns_which_word_follows_which(spark, monkeypatch):
     """Every word is equally frequent, so only the word before tells the next one. Few entries
     are held in memory, which sends the others through the joins and must not change a score."""
