@@ -56,9 +56,15 @@ def shift_millis(ms: Column, offset_ms: int) -> Column:
     return F.try_add(ms, F.lit(offset_ms).cast("long")) if offset_ms else ms
 
 
-def render_millis(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss.SSS`` in the session zone (UTC for the jobs)."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS")
+def render_millis(ts: Column, fraction: bool = True) -> Column:
+    """``yyyy-MM-dd HH:mm:ss.SSS`` in the session zone (UTC for the jobs), or without the
+    fraction, which is then cut off."""
+    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS" if fraction else "yyyy-MM-dd HH:mm:ss")
+
+
+def render_period(c: Column, lenient: bool = False) -> Column:
+    """``yyyyMM`` as the first day of the month in the form ``dd-MM-yyyy``; NULL if unreadable."""
+    return F.date_format(parse_year_month(c, lenient), "dd-MM-yyyy")
 
 
 def parse_iso_millis(c: Column) -> Column:

@@ -141,7 +141,8 @@ def count_matrix(visits: DataFrame, block_users: int = MATRIX_BLOCK_USERS) -> Da
     ``counts[k]`` belongs to ``user_index[k]``; every other cell is zero. The size follows the
     visits, not sites times users, and a busy site's row is split over many blocks.
     """
-    cells = site_user_counts(visits).join(user_index(site_user_counts(visits)), MEMBER)
+    counts = site_user_counts(visits)
+    cells = counts.join(user_index(counts), MEMBER)
     rows = cells.groupBy(ITEM, F.floor(F.col("user_index") / block_users).cast("int").alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("user_index", "n"))).alias("_c"))
     return rows.select(ITEM, "block", F.col("_c.user_index").alias("user_index"), F.col("_c.n").alias("counts"))

@@ -26,7 +26,9 @@ def transfer_file_stream(spark: SparkSession, landing_dir: str, multiline: bool
     per batch, with the file name as ``source_file``."""
     raw = file_stream(spark, landing_dir, "csv", _file_schema(), header="true",
                       sep=FILE_SEPARATOR, encoding=FILE_ENCODING, multiLine=str(multiline).lower(), escape='"',
-                      ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+                      ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+                      # As in batch reads, a quoted empty value is no missing one.
+                      nullValue="\0")
     return raw.select(F.col("_metadata.file_name").alias("source_file"),
                       *[F.col(f"`{h}`").alias(c) for h, c in HEADER_NAMES.items()])
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import epoch_millis_to_timestamp, parse_iso_millis, parse_year_month, render_millis
+from quarry.functions.dates import epoch_millis_to_timestamp, parse_iso_millis, parse_year_month, render_millis, render_period
 from quarry.functions.text import fill_blank, java_trim, keep_digits, normalize_email, normalize_text
 from quarry.plans import sites
 
@@ -19,6 +19,8 @@ def test_year_month(spark):
     assert got == [dt.date(2018, 1, 1), None, None, None, None, None]
     lenient = _one(spark, ["201813", "201801"], lambda c: parse_year_month(c, lenient=True))
     assert lenient == [dt.date(2019, 1, 1), dt.date(2018, 1, 1)]
+    assert _one(spark, ["201803", "201813", None], render_period) == ["01-03-2018", None, None]
+    assert _one(spark, ["201813"], lambda c: render_period(c, lenient=True)) == ["01-01-2019"]
 
 
 def test_blanks_and_trim(spark):
@@ -41,6 +43,8 @@ def test_epochs_and_iso(spark):
     got = _one(spark, ["1514764800000", "N/A", "9223372036854775807"],
                lambda c: render_millis(epoch_millis_to_timestamp(c, offset_ms=2)))
     assert got == ["2018-01-01 00:00:00.002", None, None]
+    cut = _one(spark, ["1514764800999", ""], lambda c: render_millis(epoch_millis_to_timestamp(c), fraction=False))
+    assert cut == ["2018-01-01 00:00:00", None]
     iso = _one(spark, ["2018-03-01T10:20:30.123Z", "2018-02-30T10:20:30.123Z", "2018-03-01T10:20:30Z"],
                parse_iso_millis)
     assert iso == [dt.datetime(2018, 3, 1, 10, 20, 30, 123000), None, None]
