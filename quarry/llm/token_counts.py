@@ -3,7 +3,8 @@
 A byte-level tokenizer first splits a text into pre-tokens (a word with its leading space, a
 number, a run of punctuation or blanks) and then splits each of those on its own. A worker
 therefore asks the tokenizer once per distinct pre-token how many pieces it has, looks the
-count up for every pre-token of every document, and adds up.
+count up for every pre-token of every document, and adds up. Texts with characters outside
+Latin are divided by the tokenizer's own splitter, all others by an equal pattern.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ TABLE_ROWS = 500_000
 
 #: The pre-tokens of the byte-level vocabulary: contractions, words, numbers, other characters, blanks.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Characters that every Unicode version classes alike; other texts are split by the tokenizer itself.
+#: Not among the characters that every Unicode version classes alike.
 UNUSUAL = re.compile(r"[^\t-\r -~\xa1-ɏ]")
 
 
@@ -41,16 +42,22 @@ class PieceCounter:
     def _encoded(self, texts: list[str]) -> list[int]:
         return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        if not UNUSUAL.search(text):
+            return PRE_TOKEN.findall(text)
+        return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
     def count(self, texts: list[str]) -> list[int]:
+        """The tokens of each text. Only texts that hold a special string are encoded whole, as
+        the tokenizer looks for these before it splits."""
         if len(self.pieces) > self.table_rows:
             self.pieces.clear()
-        plain = [not UNUSUAL.search(t) and not self.special.search(t) for t in texts]
-        split = [PRE_TOKEN.findall(t) if p else [] for t, p in zip(texts, plain, strict=True)]
+        whole = {i: t for i, t in enumerate(texts) if self.special.search(t)}
+        split = [[] if i in whole else self._pre_tokens(t) for i, t in enumerate(texts)]
         new = list(set().union(*split).difference(self.pieces))
         self.pieces.update(zip(new, self._encoded(new), strict=True))
         counts = [sum(map(self.pieces.__getitem__, words)) for words in split]
-        rest = [i for i, p in enumerate(plain) if not p]
-        for i, n in zip(rest, self._encoded([texts[i] for i in rest]), strict=True):
+        for i, n in zip(whole, self._encoded([*whole.values()]), strict=True):
             counts[i] = n
         return counts
 

@@ -76,14 +76,16 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDICT) -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``, replacing
-    columns of those names. Rows without a matching rule get a null rule and ``default``."""
+    """Add ``host``, ``path``, ``rule`` and ``verdict`` to every row of ``pages``, in place of
+    columns of those names; all others stay, whatever they are called. Rows without a matching
+    rule get a null rule and ``default``."""
     decided = match_rules(pages, rules).select(
         F.col("url").alias("_url"), F.col("rule").alias("_rule"), F.col("action").alias("_action"))
-    joined = pages.join(decided, pages["url"] == decided["_url"], "left")
-    return joined.withColumns({
-        "host": url_host(F.col("url")), "path": url_path(F.col("url")), "rule": F.col("_rule"),
-        "verdict": F.coalesce("_action", F.lit(default))}).drop("_url", "_rule", "_action")
+    url = pages["url"]
+    added = {"host": url_host(url), "path": url_path(url), "rule": decided["_rule"],
+             "verdict": F.coalesce(decided["_action"], F.lit(default))}
+    kept = [pages[f"`{c}`"] for c in pages.columns if c.lower() not in added]
+    return pages.join(decided, url == decided["_url"], "left").select(*kept, *[c.alias(name) for name, c in added.items()])
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

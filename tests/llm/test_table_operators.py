@@ -110,6 +110,16 @@ def test_url_rules(spark):
     got = [(r.page_id, (r.host, r.path, r.rule, r.verdict)) for r in url_filter.filter_urls(pages, rules).collect()]
     assert Counter(got) == Counter(list(enumerate(urls.values())) * 2)
     assert {r.verdict for r in url_filter.filter_urls(pages, rules.limit(0)).collect()} == {"allow"}
+    assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_url_rules_keep_columns_of_any_name(spark):
+    names = ["_url", "_rule", "_action", "_host", "_digest", "a.b", "Rule"]
+    pages = spark.createDataFrame([("http://a.net/", *names)], ", ".join(f"`{c}` string" for c in ["url", *names]))
+    rules = spark.createDataFrame(url_filter.HOST_RULES, "host string, path string, action string")
+    got = url_filter.filter_urls(pages, rules)
+    assert got.columns == ["url", *names[:-1], "host", "path", "rule", "verdict"]
+    assert tuple(got.first()) == ("http://a.net/", *names[:-1], "a.net", "/", "net/", "block")
 
 
 def test_language_model_counts_and_held_out_probability(spark):

@@ -62,6 +62,19 @@ def test_token_counts_equal_the_library(odd_docs):
     assert got == {(i, len((t or "").encode()), n, n > 100) for i, (t, n) in enumerate(zip(ODD_TEXTS, sizes))}
 
 
+def test_only_pre_tokens_are_encoded(monkeypatch):
+    """Texts in any script, with curly quotes, odd blanks, marks and surrogate pairs."""
+    path = tokenizer_path(token_counts.BYTE_TOKENIZER)
+    choose = random.Random(4)
+    letters = ["a", "B", " ", "  ", "\n", "'s", "\u2019", "\u2014", "\u03b1", "\u0416", "\u65e5", "\u00a0", "\u3000", "e\u0301", "\U0001f600", "\u0967", "7", "\x00"]
+    texts = ["".join(choose.choices(letters, k=choose.randrange(400))) for _ in range(200)]
+    counter, asked = token_counts.PieceCounter(path), []
+    encoded = counter._encoded
+    monkeypatch.setattr(counter, "_encoded", lambda part: asked.extend(part) or encoded(part))
+    assert counter.count(texts) == [len(load_tokenizer(path).encode(t, add_special_tokens=False).ids) for t in texts]
+    assert len(asked) == len(set(asked)) and not set(asked) & {t for t in texts if len(t) > 40}
+
+
 def test_secrets_by_pattern_and_entropy(spark):
     # All credentials are made up for the test.
     text = ('é API_KEY = "abcdefghijkl" token: short AKIAABCDEFGHIJKLMN deadbeefdeadbeef '
