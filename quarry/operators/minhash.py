@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 NUM_BANDS = 51
 ROWS_PER_BAND = 5
+#: Hash functions in one row of the grouped minima. Spark compiles so few of them into one short loop;
+#: a single row with all of them runs three times as long.
+HASHES_AT_ONCE = 17
 
 
 def minhash_signatures(members: DataFrame, item: str, member: str,
@@ -14,12 +17,16 @@ def minhash_signatures(members: DataFrame, item: str, member: str,
     """One signature per item: for each of ``num_hashes`` seeded hash functions, the
     minimum hash over the item's members.
 
-    Hash function ``i`` is ``xxhash64(seed, i, member)``. All minima come from one grouped
-    aggregate over the rows as they are, so each task pre-aggregates before the shuffle and a
-    popular item never needs its members in one place.
+    Hash function ``i`` is ``xxhash64(seed, i, member)``. Each task pre-aggregates the minima of
+    its own rows before the shuffle, so a popular item never needs its members in one place.
     """
-    minima = [F.min(F.xxhash64(F.lit(seed), F.lit(i), F.col(member))).alias(f"_{i}") for i in range(num_hashes)]
-    return members.groupBy(item).agg(*minima).select(item, F.array(*[f"_{i}" for i in range(num_hashes)]).alias("signature"))
+    starts = F.array(*[F.lit(i) for i in range(0, num_hashes, HASHES_AT_ONCE)])
+    rows = members.select(item, member, F.explode(starts).alias("_from"))
+    hashes = [F.min(F.xxhash64(F.lit(seed), F.col("_from") + i, F.col(member))).alias(f"_{i}") for i in range(HASHES_AT_ONCE)]
+    parts = rows.groupBy(item, "_from").agg(*hashes).select(
+        item, F.struct("_from", F.array(*[f"_{i}" for i in range(HASHES_AT_ONCE)]).alias("minima")).alias("_part"))
+    whole = F.flatten(F.array_sort(F.collect_list("_part"))["minima"])
+    return parts.groupBy(item).agg(whole.alias("signature")).select(item, F.slice("signature", 1, num_hashes).alias("signature"))
 
 
 def lsh_candidates(signatures: DataFrame, item: str, bands: int = NUM_BANDS,

@@ -298,10 +298,12 @@ def similarity_minhash(visits: DataFrame, threshold: float = STRONG_OVERLAP, see
     """Approximate similarity join: pairs whose MinHash estimate reaches ``threshold``.
 
     Only pairs that collide in some LSH band are estimated, so the cost follows the
-    number of similar pairs rather than the number of overlapping ones.
+    number of similar pairs rather than the number of overlapping ones. The signatures are
+    read four times, so they are checkpointed.
     """
+    checkpoint_dir(visits.sparkSession)
     members = S.memberships(S.member_counts(visits, ITEM, MEMBER), ITEM, MEMBER)
-    signatures = minhash_signatures(members, ITEM, MEMBER, seed=seed)
+    signatures = minhash_signatures(members, ITEM, MEMBER, seed=seed).checkpoint()
     estimated = estimate_similarity(lsh_candidates(signatures, ITEM), signatures, ITEM)
     return estimated.where(F.col("jaccard_est") >= threshold)
 
