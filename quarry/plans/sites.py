@@ -236,25 +236,26 @@ def recommendations(visits: DataFrame, k: int = TOP_K,
     """Up to ``k`` unvisited sites per user, scored by the summed similarity to the sites
     the user visited.
 
-    The user-site pairs are hash-partitioned by user once; the summing aggregate, the
-    removal of visited sites (one list per user) and the ranking window all reuse that
-    partitioning, so after the join with broadcast scores the many (user, candidate site)
-    rows are never shuffled. The overlap scores are broadcast
+    The user-site pairs are hash-partitioned by user once; the summing aggregate and the
+    ranking window reuse that partitioning, so after the join with broadcast scores the many
+    (user, candidate site) rows are never shuffled. Each site is also paired with itself, without
+    a score, which marks the sites that a user has visited. The overlap scores are broadcast
     when their counted size is at most ``broadcast_rows``; otherwise they are joined by a
     shuffle on the visited site, whose skew adaptive execution splits. The scores are
     checkpointed first, so counting them does not compute them twice.
     """
     counts = site_user_counts(visits)
-    scores = overlap_scores(visits, counts).select("left_id", "right_id", "jaccard").checkpoint(eager=True)
+    visited_marks = counts.select(F.col(ITEM).alias("left_id"), F.col(ITEM).alias("right_id")).distinct().withColumn(
+        "jaccard", F.lit(None).cast("double"))
+    scores = overlap_scores(visits, counts).select("left_id", "right_id", "jaccard").union(visited_marks).checkpoint(eager=True)
     n_scores = scores.count()
     parts = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     visited = counts.select(MEMBER, ITEM).repartition(parts, MEMBER)
     side = F.broadcast(scores) if n_scores <= broadcast_rows else scores
-    reached = (visited.join(side, visited[ITEM] == side["left_id"])
-               .groupBy(MEMBER, F.col("right_id").alias(ITEM)).agg(F.sum("jaccard").alias("score")))
-    seen = visited.groupBy(MEMBER).agg(F.collect_set(ITEM).alias("_seen"))
-    fresh = (reached.join(seen, MEMBER)
-             .where((F.col("score") > 0) & ~F.array_contains("_seen", F.col(ITEM))).drop("_seen"))
+    fresh = (visited.join(side, visited[ITEM] == side["left_id"])
+             .groupBy(MEMBER, F.col("right_id").alias(ITEM))
+             .agg(F.sum("jaccard").alias("score"), F.count_if(F.col("jaccard").isNull()).alias("_visited"))
+             .where("_visited = 0 AND score > 0").drop("_visited"))
     order = Window.partitionBy(MEMBER).orderBy(F.col("score").desc(), F.col(ITEM).asc())
     return (fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(MEMBER, F.col("rank").cast("int").alias("rank"), ITEM, "score"))
