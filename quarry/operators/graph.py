@@ -1,8 +1,8 @@
-"""Connected components of an undirected graph held as DataFrames."""
+"""Connected components and cores of an undirected graph held as DataFrames."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
@@ -40,3 +40,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
         labels = updated
         if changed == 0:
             return labels.select(F.col("_id").alias(node), F.col("_label").alias("component"))
+
+
+def core_numbers(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "src", dst: str = "dst") -> DataFrame:
+    """How deep every node sits in the graph: the greatest ``core`` for which it belongs to a part
+    where every node has at least so many neighbours. Nodes without neighbours have 0.
+
+    Every node starts from its number of neighbours, and takes the greatest number ``k`` for
+    which ``k`` neighbours stand at ``k`` or more, until nothing changes. Neighbours are counted
+    by where they stand, so a node with very many of them is never gathered in one place. The
+    rounds follow the longest chain of nodes that give way one after the other.
+    """
+    checkpoint_dir(nodes.sparkSession)
+    ends = F.explode(F.array(F.struct(F.col(src).alias("_a"), F.col(dst).alias("_b")),
+                             F.struct(F.col(dst).alias("_a"), F.col(src).alias("_b"))))
+    links = edges.where(F.col(src) != F.col(dst)).select(ends.alias("_e")).select("_e._a", "_e._b").distinct().checkpoint()
+    cores = links.groupBy("_a").agg(F.count(F.lit(1)).alias("_core")).checkpoint()
+    deepest_first = Window.partitionBy("_a").orderBy(F.col("_at").desc())
+    while True:
+        around = links.join(cores.select(F.col("_a").alias("_b"), F.col("_core").alias("_at")), "_b").groupBy("_a", "_at").agg(
+            F.count(F.lit(1)).alias("_n"))
+        reached = around.select("_a", F.least("_at", F.sum("_n").over(deepest_first)).alias("_k")).groupBy("_a").agg(F.max("_k").alias("_k"))
+        moved = cores.join(reached, "_a").select("_a", F.least("_core", "_k").alias("_core"), (F.col("_k") < F.col("_core")).alias("_moved")).checkpoint()
+        cores = moved.select("_a", "_core")
+        if moved.where("_moved").isEmpty():
+            return (nodes.select(node).distinct().join(cores, F.col(node) == F.col("_a"), "left")
+                    .select(node, F.coalesce("_core", F.lit(0)).alias("core")))

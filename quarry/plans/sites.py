@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_long
 from quarry.operators import similarity as S
-from quarry.operators.graph import connected_components
+from quarry.operators.graph import connected_components, core_numbers
 from quarry.operators.minhash import estimate_similarity, lsh_candidates, minhash_signatures
 from quarry.operators.ranking import dense_index
 from quarry.session import checkpoint_dir
@@ -25,6 +25,8 @@ TABLE = "site_visits"
 ITEM, MEMBER = "site_id", "user_id"
 TOP_K = 10
 STRONG_OVERLAP = 0.5
+# Sites are neighbours from this similarity on when cores are sought.
+CORE_OVERLAP = 0.1
 
 
 # --------------------------------------------------------------------------- validation
@@ -226,6 +228,19 @@ def similarity_clusters(visits: DataFrame, threshold: float = STRONG_OVERLAP) ->
         F.col("id").alias("site_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
+def similarity_cores(visits: DataFrame, threshold: float = CORE_OVERLAP) -> DataFrame:
+    """How deeply each site sits among similar ones: ``site_id, n_similar, core``.
+
+    A site in core ``k`` belongs to a group where every site has at least ``k`` similar ones. That
+    tells the heart of an audience from sites that are similar to many others by chance.
+    """
+    checkpoint_dir(visits.sparkSession)
+    edges = pairs_above(overlap_scores(visits), threshold).select("left_id", "right_id").checkpoint()
+    cores = core_numbers(visits.select(ITEM), edges, ITEM, "left_id", "right_id")
+    similar = edges.select(F.explode(F.array("left_id", "right_id")).alias(ITEM)).groupBy(ITEM).agg(F.count(F.lit(1)).alias("n_similar"))
+    return cores.join(similar, ITEM, "left").select(ITEM, F.coalesce("n_similar", F.lit(0)).alias("n_similar"), "core")
+
+
 # Largest score table broadcast to every task in the recommendation join (rows of two
 # longs and a double); a larger one is joined by a shuffle instead.
 BROADCAST_SCORE_ROWS = 2_000_000
@@ -408,3 +423,8 @@ def site_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_similarity_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site pairs with high visitor-set Jaccard, found by MinHash LSH."""
     return similarity_minhash(_visits(spark, data_dir))
+
+
+def site_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deeply each site sits among the sites with a similar audience."""
+    return similarity_cores(_visits(spark, data_dir))
