@@ -17,6 +17,7 @@ from quarry.operators import similarity as S
 from quarry.operators.graph import connected_components, core_numbers
 from quarry.operators.minhash import estimate_similarity, lsh_candidates, minhash_signatures
 from quarry.operators.ranking import dense_index
+from quarry.operators.summed_scores import best_new_items
 from quarry.session import checkpoint_dir
 from quarry.sources.delimited import csv_scan
 from quarry.sources.tables import read_table
@@ -241,39 +242,15 @@ def similarity_cores(visits: DataFrame, threshold: float = CORE_OVERLAP) -> Data
     return cores.join(similar, ITEM, "left").select(ITEM, F.coalesce("n_similar", F.lit(0)).alias("n_similar"), "core")
 
 
-# Largest score table broadcast to every task in the recommendation join (rows of two
-# longs and a double); a larger one is joined by a shuffle instead.
-BROADCAST_SCORE_ROWS = 2_000_000
-
-
-def recommendations(visits: DataFrame, k: int = TOP_K,
-                    broadcast_rows: int = BROADCAST_SCORE_ROWS) -> DataFrame:
+def recommendations(visits: DataFrame, k: int = TOP_K) -> DataFrame:
     """Up to ``k`` unvisited sites per user, scored by the summed similarity to the sites
     the user visited.
 
-    The user-site pairs are hash-partitioned by user once; the summing aggregate and the
-    ranking window reuse that partitioning, so after the join with broadcast scores the many
-    (user, candidate site) rows are never shuffled. Each site is also paired with itself, without
-    a score, which marks the sites that a user has visited. The overlap scores are broadcast
-    when their counted size is at most ``broadcast_rows``; otherwise they are joined by a
-    shuffle on the visited site, whose skew adaptive execution splits. The scores are
-    checkpointed first, so counting them does not compute them twice.
+    The sums are ranked where they are made (see :mod:`quarry.operators.summed_scores`): as rows,
+    one per user and candidate site, they would be thousands of times the visit log.
     """
     counts = site_user_counts(visits)
-    visited_marks = counts.select(F.col(ITEM).alias("left_id"), F.col(ITEM).alias("right_id")).distinct().withColumn(
-        "jaccard", F.lit(None).cast("double"))
-    scores = overlap_scores(visits, counts).select("left_id", "right_id", "jaccard").union(visited_marks).checkpoint(eager=True)
-    n_scores = scores.count()
-    parts = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visited = counts.select(MEMBER, ITEM).repartition(parts, MEMBER)
-    side = F.broadcast(scores) if n_scores <= broadcast_rows else scores
-    fresh = (visited.join(side, visited[ITEM] == side["left_id"])
-             .groupBy(MEMBER, F.col("right_id").alias(ITEM))
-             .agg(F.sum("jaccard").alias("score"), F.count_if(F.col("jaccard").isNull()).alias("_visited"))
-             .where("_visited = 0 AND score > 0").drop("_visited"))
-    order = Window.partitionBy(MEMBER).orderBy(F.col("score").desc(), F.col(ITEM).asc())
-    return (fresh.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select(MEMBER, F.col("rank").cast("int").alias("rank"), ITEM, "score"))
+    return best_new_items(counts.select(ITEM, MEMBER), overlap_scores(visits, counts), ITEM, MEMBER, k)
 
 
 def recommendation_holdout(visits: DataFrame, k: int = TOP_K) -> DataFrame:
