@@ -51,3 +51,13 @@ def test_recommendations_make_no_row_per_user_and_candidate(spark):
 
 def test_no_visits(spark):
     assert sites.recommendations(spark.createDataFrame([], "site_id long, user_id string")).count() == 0
+
+
+def test_hidden_site_is_found_again_without_a_row_per_candidate(spark):
+    """Ten users share sites 1 and 2; the newest site of each is hidden, and site 2 is found again through the lone user."""
+    visits = [(site, f"u{n}", f"2020-01-0{site} 00:00:00") for n in range(10) for site in (1, 2)]
+    visits += [(1, "lone", "2020-01-05 00:00:00"), (2, "lone", "2020-01-04 00:00:00"), (3, "lone", "2020-01-09 00:00:00")]
+    frame = spark.createDataFrame(visits, "site_id long, user_id string, visited_at string").selectExpr("site_id", "user_id", "timestamp(visited_at) AS visited_at")
+    found = sites.recommendation_holdout(frame)
+    assert {r.site_id: (r.n_users, r.n_hits) for r in found.collect()} == {2: (10, 10), 3: (1, 0)}
+    assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
