@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def file_stream(spark: SparkSession, path: str, fmt: str, schema, max_files: int = 1,
+# Whole files taken into one batch when no number of files is given.
+BATCH_BYTES = 512 << 20
+
+
+def file_stream(spark: SparkSession, path: str, fmt: str, schema, max_files: int | None = 1,
                 **options: str) -> DataFrame:
-    """A stream over the files landing in ``path``, oldest first, ``max_files`` per batch."""
-    reader = spark.readStream.format(fmt).schema(schema).option("maxFilesPerTrigger", str(max_files))
+    """A stream over the files landing in ``path``, oldest first, ``max_files`` per batch.
+
+    With ``None`` a batch takes the whole files that fit into ``BATCH_BYTES``, at least one. A
+    batch has a fixed cost, so many small files that wait are then not paid for one by one.
+    """
+    limit = ("maxBytesPerTrigger", str(BATCH_BYTES)) if max_files is None else ("maxFilesPerTrigger", str(max_files))
+    reader = spark.readStream.format(fmt).schema(schema).option(*limit)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(path)

@@ -2,7 +2,7 @@
 
 The landing folder receives the export files as plain text, or, with ``landed="parquet"``,
 as Parquet files of numbered lines (``file_name, line_no, line``). Each batch reads whole
-files, ``files_per_batch`` at most, so a ticket record, which never spans files, is complete
+files, ``files_per_batch`` at most or as many as fit by size, so a ticket record, which never spans files, is complete
 within its batch and can be repaired there.
 """
 
@@ -25,7 +25,7 @@ VALUES_SCHEMA = "file_name string, line_no bigint, value string"
 
 
 def _run_exports(spark: SparkSession, landing_dir: str, handle: Callable[[DataFrame, int], None], checkpoint: str,
-                 until_done: bool, landed: str, files_per_batch: int) -> StreamingQuery:
+                 until_done: bool, landed: str, files_per_batch: int | None) -> StreamingQuery:
     """Give ``handle`` the numbered lines of each batch of export files."""
     if landed == "parquet":
         stream = file_stream(spark, landing_dir, "parquet", LINES_SCHEMA, files_per_batch)
@@ -44,7 +44,7 @@ def _write_outputs(accepted: DataFrame, rejects: DataFrame, output_dir: str, bat
 
 def run_subscriber_stream(spark: SparkSession, landing_dir: str, output_dir: str,
                           checkpoint: str, until_done: bool = True, landed: str = "text",
-                          files_per_batch: int = 1) -> StreamingQuery:
+                          files_per_batch: int | None = None) -> StreamingQuery:
     """Clean subscriber export files as they land: accepted lines go to ``records`` (keyed)
     and ``text`` (the 30-field lines), rejected lines with their reason to ``rejects``."""
     use_utc(spark)
@@ -57,7 +57,7 @@ def run_subscriber_stream(spark: SparkSession, landing_dir: str, output_dir: str
 
 def run_ticket_stream(spark: SparkSession, landing_dir: str, output_dir: str,
                       checkpoint: str, until_done: bool = True, landed: str = "text",
-                      files_per_batch: int = 1) -> StreamingQuery:
+                      files_per_batch: int | None = None) -> StreamingQuery:
     """Repair and clean ticket export files as they land; unfinished groups and records
     with fewer than 28 fields go to ``rejects``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -79,7 +79,7 @@ def read_records(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def run_ticket_lines_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
-                            until_done: bool = True, landed: str = "text", files_per_batch: int = 1) -> StreamingQuery:
+                            until_done: bool = True, landed: str = "text", files_per_batch: int | None = None) -> StreamingQuery:
     """Clean ticket export files line by line, without repair: cleaned lines go to ``records``
     and ``text``, lines with fewer than 28 fields to ``rejects``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -104,7 +104,7 @@ SNAPSHOT_SCHEMA = ("record_id string, file_name string, line_no bigint, updated_
 
 def run_snapshot_stream(spark: SparkSession, landing_dir: str, output_dir: str,
                         checkpoint: str, until_done: bool = True, landed: str = "text",
-                      files_per_batch: int = 1) -> StreamingQuery:
+                      files_per_batch: int | None = None) -> StreamingQuery:
     """Upsert each daily export file into the current subscriber snapshot.
 
     A batch writes, per record id, the latest version found in its own files. The current
@@ -131,7 +131,7 @@ VERSIONS_SCHEMA = ("record_id string, updated_at timestamp, file_name string, li
 
 
 def run_history_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint: str,
-                       until_done: bool = True, landed: str = "text", files_per_batch: int = 1) -> StreamingQuery:
+                       until_done: bool = True, landed: str = "text", files_per_batch: int | None = None) -> StreamingQuery:
     """Add each export file's subscriber versions to the history. A batch writes only its own
     versions; when each was valid follows from all of them on reading."""
     use_utc(spark)

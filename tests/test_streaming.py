@@ -86,3 +86,17 @@ def test_hourly_counts_keep_rows_after_a_visit_far_in_the_future(spark, scratch_
         streams.run_hourly_counts_stream(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck")
     got = {(r.window_start.year, r.n_visits, r.n_users) for r in streams.read_hourly_counts(spark, f"{scratch_dir}/out").collect()}
     assert got == {(2099, 1, 1), (2019, 3, 2)}
+
+
+def test_waiting_ticket_files_share_a_batch_but_no_record(spark, scratch_dir):
+    """Each made-up file ends inside a record; the next file's first line must not complete it."""
+    landing, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
+    os.makedirs(landing)
+    for n in range(6):
+        whole = '"'.join(f"{n}{k}" for k in range(28))
+        with open(os.path.join(landing, f"chamados_{n}.csv"), "w") as f:
+            f.write(f'{whole}\n{"x" + chr(34) * 13}\n')
+    exports.run_ticket_stream(spark, landing, out, ck)
+    assert [x for x in os.listdir(os.path.join(ck, "commits")) if x.isdigit()] == ["0"]
+    assert sorted((r.file_name, r.line_no) for r in exports.read_records(spark, out).collect()) == [(f"chamados_{n}.csv", 0) for n in range(6)]
+    assert spark.read.parquet(os.path.join(out, "rejects")).where("reason = 'unfinished'").count() == 6
