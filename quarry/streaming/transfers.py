@@ -10,10 +10,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quarry.plans.transfers import (
     FILE_ENCODING, FILE_SEPARATOR, HEADER_NAMES, clean_transfers, monthly_totals_exact,
 )
-from quarry.sources import versioned
+from quarry.sources import changelog, versioned
 from quarry.streaming.common import file_stream, run_batches
 
 TOTALS_SCHEMA = "state string, year int, month int, total_exact decimal(38,2), n_rows bigint"
+FILES_SCHEMA = f"source_file string, {TOTALS_SCHEMA}"
 KEYS = ["state", "year", "month"]
 
 
@@ -22,9 +23,9 @@ def _file_schema() -> StructType:
 
 
 def transfer_file_stream(spark: SparkSession, landing_dir: str, multiline: bool = False) -> DataFrame:
-    """Transfer files (``;``-separated ISO-8859-1 with a header) as they land, one file
-    per batch, with the file name as ``source_file``."""
-    raw = file_stream(spark, landing_dir, "csv", _file_schema(), header="true",
+    """Transfer files (``;``-separated ISO-8859-1 with a header) as they land, whole files in
+    each batch, with the file name as ``source_file``."""
+    raw = file_stream(spark, landing_dir, "csv", _file_schema(), max_files=None, header="true",
                       sep=FILE_SEPARATOR, encoding=FILE_ENCODING, multiLine=str(multiline).lower(), escape='"',
                       ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
                       # As in batch reads, a quoted empty value is no missing one.
@@ -43,14 +44,26 @@ def merge_monthly(previous: DataFrame, batch_totals: DataFrame) -> DataFrame:
 
 def run_monthly_totals_stream(spark: SparkSession, landing_dir: str, output_dir: str,
                               checkpoint: str, until_done: bool = True) -> StreamingQuery:
-    """Keep ``output_dir`` (a versioned table of monthly totals) current as files land."""
+    """Keep ``output_dir`` (a versioned table of monthly totals) current as files land.
+
+    What each file adds is kept too, so the totals after any one file can be read even when
+    several files waited and were taken together.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        totals = monthly_totals_exact(clean_transfers(batch)).select(*KEYS, "total_exact", "n_rows")
+        added = monthly_totals_exact(clean_transfers(batch), ["source_file"]).select(
+            "source_file", *KEYS, F.col("total_exact").cast("decimal(38,2)").alias("total_exact"), "n_rows")
+        changelog.write_batch(added, f"{output_dir}/files", batch_id)
+        totals = spark.read.schema(FILES_SCHEMA).parquet(changelog.batch_folder(f"{output_dir}/files", batch_id)).drop("source_file")
         previous = versioned.read_before(spark, output_dir, batch_id, TOTALS_SCHEMA)
         versioned.write_version(merge_monthly(previous, totals).coalesce(1), output_dir, batch_id)
     return run_batches(transfer_file_stream(spark, landing_dir), handle, checkpoint, until_done)
 
 
-def read_monthly_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    current = versioned.read_latest(spark, output_dir, TOTALS_SCHEMA)
+def read_monthly_totals(spark: SparkSession, output_dir: str, after_file: str | None = None) -> DataFrame:
+    """The current totals, or those after ``after_file``, as files arrive in the order of their names."""
+    if after_file is None:
+        current = versioned.read_latest(spark, output_dir, TOTALS_SCHEMA)
+    else:
+        files = changelog.read_batches(spark, f"{output_dir}/files", FILES_SCHEMA).where(F.col("source_file") <= after_file)
+        current = merge_monthly(spark.createDataFrame([], TOTALS_SCHEMA), files.select(*KEYS, "total_exact", "n_rows"))
     return current.select(*KEYS, F.col("total_exact").cast("double").alias("total"), "n_rows")

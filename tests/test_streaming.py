@@ -88,6 +88,20 @@ def test_hourly_counts_keep_rows_after_a_visit_far_in_the_future(spark, scratch_
     assert got == {(2099, 1, 1), (2019, 3, 2)}
 
 
+def test_waiting_transfer_files_share_a_batch_and_keep_their_own_changes(spark, scratch_dir):
+    landing, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
+    names = [f"2018{month:02d}_Transferencias_000.csv" for month in range(1, 7)]
+    for month, name in enumerate(names, 1):
+        _land_csv(spark, [_row(f"2018{month:02d}", "RJ", "10,00"), _row("201801", "RJ", "0,50")], landing, name)
+    transfer_streams.run_monthly_totals_stream(spark, landing, out, ck)
+    assert [x for x in os.listdir(os.path.join(ck, "commits")) if x.isdigit()] == ["0"]
+    for month, name in enumerate(names, 1):
+        got = {r.month: (r.total, r.n_rows) for r in transfer_streams.read_monthly_totals(spark, out, after_file=name).collect()}
+        assert got == {1: (10 + 0.5 * month, 1 + month)} | {m: (10.0, 1) for m in range(2, month + 1)}
+    current = transfer_streams.read_monthly_totals(spark, out)
+    assert current.exceptAll(transfer_streams.read_monthly_totals(spark, out, after_file=names[-1])).count() == 0 and current.count() == 6
+
+
 def test_waiting_ticket_files_share_a_batch_but_no_record(spark, scratch_dir):
     """Each made-up file ends inside a record; the next file's first line must not complete it."""
     landing, out, ck = (os.path.join(scratch_dir, x) for x in ("landing", "out", "ck"))
