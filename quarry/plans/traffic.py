@@ -30,6 +30,11 @@ def _merge(pieces: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
         F.array_distinct(F.flatten(F.collect_set("sites"))).alias("sites")).drop("_session")
 
 
+def merge_within_days(pieces: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Pieces of sessions, joined where they start on the same day; input for :func:`merge_sessions`."""
+    return _merge(pieces.withColumn("_day", F.to_date("session_start")), [MEMBER, "_day"], gap_minutes).drop("_day")
+
+
 def merge_sessions(pieces: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
     """Whole sessions from pieces of them: ``user_id, session_start, session_end, n_visits,
     sites``. Pieces may overlap, and may themselves come from this function.
@@ -37,15 +42,14 @@ def merge_sessions(pieces: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     Pieces are first joined within the day they start on, then over the days, so that a very
     busy user is never sorted in one task.
     """
-    days = _merge(pieces.withColumn("_day", F.to_date("session_start")), [MEMBER, "_day"], gap_minutes)
-    return _merge(days.drop("_day"), [MEMBER], gap_minutes)
+    return _merge(merge_within_days(pieces, gap_minutes), [MEMBER], gap_minutes)
 
 
 def visit_pieces(visits: DataFrame) -> DataFrame:
-    """Each moment of a user's visits as a session of its own, for :func:`merge_sessions`."""
-    moments = visits.where("visited_at IS NOT NULL").groupBy(MEMBER, "visited_at")
-    return moments.agg(F.count(F.lit(1)).alias("n_visits"), F.collect_set(ITEM).alias("sites")).select(
-        MEMBER, F.col("visited_at").alias("session_start"), F.col("visited_at").alias("session_end"), "n_visits", "sites")
+    """Each visit as a session of its own, for :func:`merge_sessions`."""
+    return visits.where("visited_at IS NOT NULL").select(
+        MEMBER, F.col("visited_at").alias("session_start"), F.col("visited_at").alias("session_end"),
+        F.lit(1).cast("long").alias("n_visits"), F.array(ITEM).alias("sites"))
 
 
 # --------------------------------------------------------------------------- importance

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import similarity as S
 from quarry.plans.sites import ITEM, MEMBER, clean_visits
-from quarry.plans.traffic import merge_sessions, visit_pieces
+from quarry.plans.traffic import merge_sessions, merge_within_days, visit_pieces
 from quarry.sources import changelog
 from quarry.streaming.common import file_stream, run_batches
 
@@ -89,15 +89,15 @@ def read_hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def run_sessions_stream(spark: SparkSession, landing_dir: str, output_dir: str,
                         checkpoint: str, until_done: bool = True) -> StreamingQuery:
-    """Write the sessions that each batch's visits form among themselves.
+    """Write the sessions that each batch's visits form among themselves within a day.
 
-    A late visit may lengthen a session of an earlier batch or join two of them. That is settled
-    on reading, so no visit is ever too late and a batch costs only its own rows. A replayed
+    A session may go on past midnight, and a late visit may lengthen a session of an earlier batch
+    or join two of them. That is settled on reading, so no visit is ever too late and a batch costs only its own rows. A replayed
     batch overwrites its own sessions.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(merge_sessions(visit_pieces(clean_visits(batch))), output_dir, batch_id)
-    return run_batches(file_stream(spark, landing_dir, "parquet", VISITS_SCHEMA), handle, checkpoint, until_done)
+        changelog.write_batch(merge_within_days(visit_pieces(clean_visits(batch))), output_dir, batch_id)
+    return run_batches(file_stream(spark, landing_dir, "parquet", VISITS_SCHEMA, max_files=None), handle, checkpoint, until_done)
 
 
 def read_sessions(spark: SparkSession, output_dir: str) -> DataFrame:

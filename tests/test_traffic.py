@@ -104,3 +104,16 @@ def test_no_visits_give_no_rows(spark):
     table = spark.createDataFrame([], VISITS)
     for report in (traffic.site_importance, traffic.site_bundles, traffic.retention):
         assert report(table).collect() == []
+
+
+def test_waiting_visit_files_share_a_batch(spark, scratch_dir):
+    """A session over midnight, whose visits wait in several files, is one session after one batch."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    first = START.replace(hour=23, minute=10)
+    moments = [first + timedelta(minutes=20 * k) for k in range(5)]
+    for k, at in enumerate(moments):
+        rows = spark.createDataFrame([(str(k % 2), "u", at, at)], "site_id string, user_id string, visited_at timestamp, logged_at timestamp")
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+    streams.run_sessions_stream(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/state")
+    assert session_rows(streams.read_sessions(spark, f"{scratch_dir}/out")) == expected_sessions([(k % 2, "u", at) for k, at in enumerate(moments)])
+    assert len([x for x in (spark.read.text(f"{scratch_dir}/state/commits").inputFiles()) if x.rsplit("/", 1)[1].isdigit()]) == 1
