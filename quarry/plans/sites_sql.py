@@ -94,3 +94,21 @@ SITE_RECOMMENDATIONS_SQL = f"""{_OVERLAP}, vis AS (
          site_id, score FROM fr
 )
 SELECT user_id, CAST(rank AS INTEGER) AS rank, site_id, score FROM r WHERE rank <= 10"""
+
+# A site's core is the limit of a repeated step: the largest k such that k of its similar sites
+# had at least k before. It is reached within as many steps as there are sites.
+SITE_CORES_SQL = f"""{_OVERLAP.replace("WITH", "WITH RECURSIVE", 1)}, e AS MATERIALIZED (
+  SELECT left_id, right_id FROM o WHERE 10 * n_shared >= left_size + right_size - n_shared
+), d AS MATERIALIZED (
+  SELECT s.site_id, count(e.right_id) AS n_similar FROM s LEFT JOIN e ON e.left_id = s.site_id GROUP BY 1
+), h AS (
+  SELECT 0 AS step, site_id, n_similar AS core FROM d
+  UNION ALL
+  SELECT step, site_id, max(least(core, place)) FROM (
+    SELECT h.step + 1 AS step, e.left_id AS site_id, h.core,
+           row_number() OVER (PARTITION BY e.left_id ORDER BY h.core DESC) AS place
+    FROM h JOIN e ON e.right_id = h.site_id WHERE h.step < (SELECT count(*) FROM d)
+  ) GROUP BY 1, 2
+)
+SELECT d.site_id, d.n_similar, coalesce(h.core, 0) AS core
+FROM d LEFT JOIN h ON h.site_id = d.site_id AND h.step = (SELECT count(*) FROM d)"""
