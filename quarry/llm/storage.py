@@ -1,25 +1,15 @@
-"""Keep intermediate tables in the cluster's shared checkpoint folder, and pass long lists of
-search texts through the driver in parts."""
+"""Pass long lists of search texts through the driver in parts, and keep intermediate tables
+(:func:`quarry.session.stored`)."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from quarry.session import checkpoint_dir
+from quarry.session import stored
 
-
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` as compressed Parquet under the checkpoint folder and read it back.
-
-    Like a checkpoint it is computed once and survives lost executors, but it takes less room
-    and later steps read only the columns they need.
-    """
-    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid4()}"
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["portions", "stored"]
 
 
 def portions(items: DataFrame, count: int, size: int) -> Iterator[list[tuple[int, bytes]]]:

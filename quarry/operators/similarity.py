@@ -1,9 +1,8 @@
 """Set similarity between items (sites) over their members (visitors).
 
-Everything stays in long form, ``(item, member)``: no pivot and no cross product.
-Candidate pairs come from a self-join on the member, whose cost is the sum of squared
-member degrees; members with very many items are salted so that their pairs spread over
-many tasks instead of one.
+There is no pivot and no cross product. Candidate pairs come from the list of items of each
+member, so their cost is the sum of squared list lengths; very long lists are cut so that
+their pairs spread over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -11,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A member linked to more items than this is split over SALT_BUCKETS tasks in the
-# self-join; its d*d pairs then cost about d*d/SALT_BUCKETS per task.
+# The pairs of a member with more items than this are made in several tasks, each for so many items.
 HOT_MEMBER_DEGREE = 1000
 SALT_BUCKETS = 32
 
@@ -38,29 +36,42 @@ def set_sizes(counts: DataFrame, item: str, membership: str = "any") -> DataFram
     return counts.groupBy(item).agg(F.count(F.when(cond, F.lit(1))).alias("size"))
 
 
+def shared_members(lists: DataFrame, items: str, hot_degree: int = HOT_MEMBER_DEGREE,
+                   salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Pairs of items that stand in one list together, ``left_id < right_id``, with the number
+    ``n_shared`` of such lists.
+
+    ``items`` holds ascending lists of distinct values. The pairs are made where the list is, so
+    only their counts are shuffled. Lists of more than ``hot_degree`` items are dealt over
+    ``salt_buckets`` tasks, in parts of that many left items.
+    """
+    lists = lists.select(F.col(items).alias("_items"))
+    length = F.size("_items")
+    short = lists.where(length.between(2, hot_degree)).select("_items", F.lit(0).alias("_from"))
+    long = lists.where(length > hot_degree).select(
+        "_items", F.explode(F.sequence(F.lit(0), length - 1, F.lit(hot_degree))).alias("_from")).repartition(salt_buckets)
+    lefts = short.union(long).select("_items", "_from", F.posexplode(F.slice("_items", F.col("_from") + 1, hot_degree)).alias("_at", "left_id"))
+    pairs = lefts.select("left_id", F.explode(F.slice("_items", F.col("_from") + F.col("_at") + 2, F.size("_items"))).alias("right_id"))
+    return pairs.groupBy("left_id", "right_id").agg(F.count(F.lit(1)).alias("n_shared"))
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair of :func:`shared_members` in both orders."""
+    ends = F.array(F.struct(F.col("left_id").alias("_a"), F.col("right_id").alias("_b")),
+                   F.struct(F.col("right_id").alias("_a"), F.col("left_id").alias("_b")))
+    return pairs.select(F.explode(ends).alias("_e"), "n_shared").select(
+        F.col("_e._a").alias("left_id"), F.col("_e._b").alias("right_id"), "n_shared")
+
+
 def candidate_pairs(members: DataFrame, item: str, member: str,
                     hot_degree: int = HOT_MEMBER_DEGREE, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Ordered pairs of distinct items sharing a member, with the number shared.
 
-    ``members`` holds distinct ``(item, member)`` pairs. A member with more than
-    ``hot_degree`` items is salted: each left row goes to one of ``salt_buckets`` buckets
-    by a hash of its item, and the right rows are copied into every bucket, so each pair
-    is still produced exactly once while the member's pairs spread over many tasks.
-    Degrees are joined back in the same query; adaptive execution broadcasts the degree
-    table when its measured size is small and shuffles it otherwise.
+    ``members`` holds distinct ``(item, member)`` pairs; see :func:`shared_members` for members
+    with very many items.
     """
-    degree = members.groupBy(member).agg(F.count(F.lit(1)).alias("_deg"))
-    tagged = members.join(degree, member)
-    hot = F.col("_deg") > hot_degree
-    left = tagged.select(
-        F.col(item).alias("left_id"), member,
-        F.when(hot, F.pmod(F.xxhash64(F.col(item)), F.lit(salt_buckets))).otherwise(F.lit(0)).alias("_salt"))
-    right = tagged.select(
-        F.col(item).alias("right_id"), member,
-        F.explode(F.when(hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1)).cast("array<bigint>"))
-                  .otherwise(F.array(F.lit(0).cast("bigint")))).alias("_salt"))
-    joined = left.join(right, [member, "_salt"]).where(F.col("left_id") != F.col("right_id"))
-    return joined.groupBy("left_id", "right_id").agg(F.count(F.lit(1)).alias("n_shared"))
+    lists = members.where(F.col(member).isNotNull()).groupBy(member).agg(F.sort_array(F.collect_list(item)).alias("_items"))
+    return both_ways(shared_members(lists, "_items", hot_degree, salt_buckets))
 
 
 def jaccard_scores(pairs: DataFrame, sizes: DataFrame, item: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 The sums of all members and items are far more rows than either input, so they are never
 made as rows. Members are dealt over a few groups; each group sees every score once, a
-block of ``BLOCK_ITEMS`` items after the other, and keeps only its best ones so far.
+block of ``BLOCK_ITEMS`` items after the other, and keeps only its best ones so far. As
+every group gets a copy of the scores, they are packed first; Jaccard scores travel as the
+counts that they come from, about a byte each.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,20 +50,58 @@ def _lists(table: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
     return column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64), column.flatten().to_numpy(zero_copy_only=False)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the lists of each row: the steps between its items, then the bytes of all values by their place."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        lengths, rights = _lists(table, "items")
+        values = _lists(table, "values")[1]
+        order = np.lexsort((rights, np.repeat(np.arange(len(lengths)), lengths)))
+        steps, planes = (rights[order] % BLOCK_ITEMS).astype(np.uint8), values[order].view(np.uint8).reshape(-1, 8)
+        ends = np.cumsum(lengths).tolist()
+        packed = [zlib.compress(np.diff(steps[a:b], prepend=np.uint8(0)).tobytes() + planes[a:b].T.tobytes())
+                  for a, b in zip([0, *ends], ends)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(2), pa.array(packed, pa.binary())],
+                                         ["block", "item", "size", "packed"])
+
+
+def _unpack(table: pa.Table, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """The items of one block of packed rows, and their scores for the items from ``first`` on."""
+    lefts, sizes = table.column("item").to_numpy(), table.column("size").combine_chunks()
+    counted = sizes.null_count == 0
+    block = np.zeros((len(lefts), BLOCK_ITEMS), np.int64 if counted else np.float64)
+    for row, packed in enumerate(table.column("packed").to_pylist()):
+        data = np.frombuffer(zlib.decompress(packed), np.uint8)
+        n = len(data) // 9
+        block[row, np.cumsum(data[:n], dtype=np.uint8)] = np.ascontiguousarray(data[n:].reshape(8, n).T).view(block.dtype)[:, 0]
+    if not counted:
+        return lefts, block
+    size, right_size = sizes.to_numpy(), np.ones(BLOCK_ITEMS, np.int64)
+    inside = (lefts >= first) & (lefts < first + BLOCK_ITEMS)
+    right_size[lefts[inside] - first] = size[inside]
+    return lefts, block / (size[:, None] + right_size - block)
+
+
 def _keep_best(scores: np.ndarray, first: int, best: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best of ``best`` and of the new ``scores``, whose columns are the items from ``first`` on.
 
-    ``argmax`` takes the first of equal scores, which is the smaller item.
+    Only members with a score above their worst of ``best`` are looked at again. ``argmax`` takes the
+    first of equal scores, which is the smaller item.
     """
-    k, rows = best.shape[1], np.arange(len(best))
-    every = np.hstack([best, scores])
-    new_best, new_items = np.empty_like(best), np.empty_like(items)
-    for rank in range(k):
-        at = every.argmax(axis=1)
-        new_best[:, rank] = every[rows, at]
-        new_items[:, rank] = np.where(at < k, items[rows, np.minimum(at, k - 1)], first + at - k)
-        every[rows, at] = 0.0
-    return new_best, new_items
+    best, items, left = best.copy(), items.copy(), np.arange(len(best))
+    while len(left):
+        at = scores.argmax(axis=1)
+        score = scores[np.arange(len(left)), at]
+        better = score > best[left, -1]
+        left, scores, at = left[better], scores[better], at[better]
+        every = np.hstack([best[left], score[better, None]])
+        order = np.argsort(-every, axis=1, kind="stable")[:, :-1]
+        best[left] = np.take_along_axis(every, order, axis=1)
+        items[left] = np.take_along_axis(np.hstack([items[left], (first + at)[:, None]]), order, axis=1)
+        scores[np.arange(len(left)), at] = 0.0
+    return best, items
 
 
 def _rank_group(k: int):
@@ -76,10 +117,7 @@ def _rank_group(k: int):
         best, items = np.zeros((len(n_items), k)), np.zeros((len(n_items), k), np.int32)
         for number, table in blocks:
             first = number * BLOCK_ITEMS
-            lefts = table.column("item").to_numpy()
-            lengths, rights = _lists(table, "items")
-            block = np.zeros((len(lefts), BLOCK_ITEMS))
-            block[np.repeat(np.arange(len(lefts)), lengths), rights - first] = _lists(table, "scores")[1]
+            lefts, block = _unpack(table, first)
             row_of = np.full(max(lefts.max(), owned.max()) + 1, -1)
             row_of[lefts] = np.arange(len(lefts))
             row = row_of[owned]
@@ -109,27 +147,46 @@ def _rank_group(k: int):
     return rank
 
 
+def rank_lists(lists: DataFrame, scores: DataFrame, k: int, sizes: DataFrame | None = None) -> DataFrame:
+    """For each row of ``lists`` (``member``, any text, and ``items``, an ascending list) up to ``k`` items outside
+    the list, ``member, rank, item, score``: those with the largest sum of ``scores`` (``left_id, right_id, value``)
+    over the list, if above 0. Equal scores rank by item.
+
+    Items are numbered from 0 on. With ``sizes`` (``item, size``), a value is the number of members that two items
+    share, and their score is the Jaccard similarity. Every group reads all scores, so there are only as many groups
+    as tasks run at once, or as the lists need.
+    """
+    total = lists.agg(F.coalesce(F.sum(F.size("items")), F.lit(0))).first()[0]
+    groups = max(lists.sparkSession.sparkContext.defaultParallelism, total // GROUP_PAIRS + 1)
+    members = lists.select(F.pmod(F.xxhash64("member", "items"), F.lit(groups)).cast("int").alias("group"), F.lit(-1).alias("block"),
+                           "member", "items", F.lit(None).cast("int").alias("item"), F.lit(None).cast("long").alias("size"),
+                           F.lit(None).cast("binary").alias("packed"))
+    if sizes is not None:  # an item's own row tells its block how large it is
+        scores = scores.union(sizes.select("item", "item", "size"))
+    rows = (scores.groupBy(F.floor(F.col("right_id") / BLOCK_ITEMS).cast("int").alias("block"), F.col("left_id").alias("item"))
+            .agg(F.collect_list(F.struct("right_id", "value")).alias("_s")))
+    rows = rows.withColumn("size", F.lit(None).cast("long")) if sizes is None else rows.join(F.broadcast(sizes), "item")
+    packed = (rows.select("block", "item", "size", F.col("_s.right_id").alias("items"), F.col("_s.value").alias("values"))
+              .mapInArrow(_pack, "block int, item int, size long, packed binary")
+              .select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "block", F.lit(None).cast("string").alias("member"),
+                      F.lit(None).cast("array<int>").alias("items"), "item", "size", "packed"))
+    # Many more partitions than groups, so that hardly any two groups share a task.
+    dealt = members.unionByName(packed).repartition(16 * groups, "group").sortWithinPartitions("group", "block")
+    return dealt.groupBy("group").applyInArrow(_rank_group(k), "member string, rank int, item int, score double")
+
+
 def best_new_items(pairs: DataFrame, scores: DataFrame, item: str, member: str, k: int) -> DataFrame:
     """Per member up to ``k`` items that it does not have, ``member, rank, item, score``: those with the
     largest sum of ``scores`` (``left_id, right_id, jaccard``) over the items it has, if above 0.
 
-    ``pairs`` holds distinct (item, member) pairs. Equal scores rank by item. Every group reads all
-    scores, so there are only as many groups as tasks run at once, or as the pairs need.
+    ``pairs`` holds distinct (item, member) pairs. Equal scores rank by item.
     """
-    spark = pairs.sparkSession
-    groups = max(spark.sparkContext.defaultParallelism, pairs.count() // GROUP_PAIRS + 1)
     index = dense_index(pairs, item, "_index")
-    members = (pairs.join(index, item).groupBy(F.col(member).alias("member")).agg(F.sort_array(F.collect_list("_index")).alias("items"))
-               .select(F.pmod(F.xxhash64("member"), F.lit(groups)).cast("int").alias("group"), F.lit(-1).alias("block"), "member",
-                       F.lit(None).cast("int").alias("item"), "items", F.lit(None).cast("array<double>").alias("scores")))
-    left = index.select(F.col(item).alias("left_id"), F.col("_index").alias("item"))
-    right = index.select(F.col(item).alias("right_id"), F.col("_index").alias("_right"))
-    rows = (scores.join(left, "left_id").join(right, "right_id")
-            .groupBy(F.floor(F.col("_right") / BLOCK_ITEMS).cast("int").alias("block"), "item")
-            .agg(F.collect_list(F.struct("_right", "jaccard")).alias("_s"))
-            .select(F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"), "block", F.lit(None).cast("string").alias("member"),
-                    "item", F.col("_s._right").alias("items"), F.col("_s.jaccard").alias("scores")))
-    # Many more partitions than groups, so that hardly any two groups share a task.
-    dealt = members.unionByName(rows).repartition(16 * groups, "group").sortWithinPartitions("group", "block")
-    ranked = dealt.groupBy("group").applyInArrow(_rank_group(k), "member string, rank int, item int, score double")
+    lists = (pairs.join(F.broadcast(index), item).groupBy(F.col(member).alias("member"))
+             .agg(F.sort_array(F.collect_list("_index")).alias("items")))
+    left = index.select(F.col(item).alias("left"), F.col("_index").alias("_left"))
+    right = index.select(F.col(item).alias("right"), F.col("_index").alias("_right"))
+    numbered = (scores.join(F.broadcast(left), F.col("left_id") == F.col("left")).join(F.broadcast(right), F.col("right_id") == F.col("right"))
+                .select(F.col("_left").alias("left_id"), F.col("_right").alias("right_id"), F.col("jaccard").alias("value")))
+    ranked = rank_lists(lists, numbered, k)
     return ranked.join(F.broadcast(index), F.col("item") == F.col("_index")).select(F.col("member").alias(member), "rank", item, "score")

@@ -17,8 +17,8 @@ from quarry.operators import similarity as S
 from quarry.operators.graph import connected_components, core_numbers
 from quarry.operators.minhash import estimate_similarity, lsh_candidates, minhash_signatures
 from quarry.operators.ranking import dense_index
-from quarry.operators.summed_scores import best_new_items
-from quarry.session import checkpoint_dir
+from quarry.operators.summed_scores import rank_lists
+from quarry.session import checkpoint_dir, stored
 from quarry.sources.delimited import csv_scan
 from quarry.sources.tables import read_table
 
@@ -242,28 +242,50 @@ def similarity_cores(visits: DataFrame, threshold: float = CORE_OVERLAP) -> Data
     return cores.join(similar, ITEM, "left").select(ITEM, F.coalesce("n_similar", F.lit(0)).alias("n_similar"), "core")
 
 
+def _ranked(lists: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """Rank new sites for the site lists ``ranked``, by the visitors that sites share in all ``lists``."""
+    sizes = stored(lists.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("size")))
+    shared = S.both_ways(S.shared_members(lists, "items")).select("left_id", "right_id", F.col("n_shared").alias("value"))
+    return rank_lists(ranked, shared, k, sizes)
+
+
 def recommendations(visits: DataFrame, k: int = TOP_K) -> DataFrame:
     """Up to ``k`` unvisited sites per user, scored by the summed similarity to the sites
     the user visited.
 
     The sums are ranked where they are made (see :mod:`quarry.operators.summed_scores`): as rows,
-    one per user and candidate site, they would be thousands of times the visit log.
+    one per user and candidate site, they would be thousands of times the visit log. The log is
+    shuffled once, into one list of numbered sites per user.
     """
-    counts = site_user_counts(visits)
-    return best_new_items(counts.select(ITEM, MEMBER), overlap_scores(visits, counts), ITEM, MEMBER, k)
+    index = dense_index(visits, ITEM, "_index")
+    lists = stored(visits.join(F.broadcast(index), ITEM).groupBy(F.col(MEMBER).alias("member")).agg(
+        F.sort_array(F.collect_set("_index")).alias("items")))
+    return _ranked(lists, lists, k).join(F.broadcast(index), F.col("item") == F.col("_index")).select(
+        F.col("member").alias(MEMBER), "rank", ITEM, "score")
 
 
 def recommendation_holdout(visits: DataFrame, k: int = TOP_K) -> DataFrame:
     """Hide the site that each user found last, recommend from the remaining visits, and count
-    per hidden site how many users got it back among their ``k`` recommendations."""
+    per hidden site how many users got it back among their ``k`` recommendations.
+
+    The log is shuffled once, by user. From then on a list of sites is known by the site hidden
+    from it, so nothing has to be matched with users again.
+    """
     dated = visits.where(F.col("visited_at").isNotNull())
-    first = dated.groupBy(MEMBER, ITEM).agg(F.min("visited_at").alias("_first"))
-    held = (first.groupBy(MEMBER).agg(F.max(F.struct("_first", ITEM)).alias("_last"), F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= 2).select(MEMBER, F.col(f"_last.{ITEM}").alias(ITEM)))
-    found = recommendations(dated.join(held, [MEMBER, ITEM], "left_anti"), k).select(MEMBER, ITEM, "rank")
-    return held.join(found, [MEMBER, ITEM], "left").groupBy(ITEM).agg(
-        F.count(F.lit(1)).alias("n_users"), F.count("rank").alias("n_hits"),
-        (F.count("rank") / F.count(F.lit(1))).alias("hit_rate"))
+    index = dense_index(dated, ITEM, "_index")
+    first = (dated.join(F.broadcast(index), ITEM).select(MEMBER, "_index", "visited_at").repartition(MEMBER)
+             .groupBy(MEMBER, "_index").agg(F.min("visited_at").alias("_first")))
+    users = first.groupBy(MEMBER).agg(F.sort_array(F.collect_list("_index")).alias("_all"), F.max(F.struct("_first", "_index")).alias("_last"))
+    hidden = F.when(F.size("_all") >= 2, F.col("_last._index"))
+    lists = stored(users.select(hidden.alias("hidden"), "_all").select(
+        F.col("hidden").cast("string").alias("member"),
+        F.when(F.col("hidden").isNull(), F.col("_all")).otherwise(F.array_remove("_all", F.col("hidden"))).alias("items")))
+    tested = lists.where("member IS NOT NULL")
+    hits = _ranked(lists, tested, k).where(F.col("item") == F.col("member").cast("int")).select("item", F.lit(0).alias("_user"), F.lit(1).alias("_hit"))
+    counts = (tested.select(F.col("member").cast("int").alias("item"), F.lit(1).alias("_user"), F.lit(0).alias("_hit")).union(hits)
+              .groupBy("item").agg(F.sum("_user").alias("n_users"), F.sum("_hit").alias("n_hits")))
+    return counts.join(F.broadcast(index), F.col("item") == F.col("_index")).select(
+        ITEM, "n_users", "n_hits", (F.col("n_hits") / F.col("n_users")).alias("hit_rate"))
 
 
 def transitions(visits: DataFrame) -> DataFrame:
@@ -303,8 +325,8 @@ def similarity_minhash(visits: DataFrame, threshold: float = STRONG_OVERLAP, see
 
 # --------------------------------------------------------------------------- table jobs
 
-def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_visits(read_table(spark, data_dir, TABLE))
+def _visits(spark: SparkSession, data_dir: str, balance: bool = True) -> DataFrame:
+    return clean_visits(read_table(spark, data_dir, TABLE, balance))
 
 
 def site_visits_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,7 +346,7 @@ def site_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_recommendations_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the recommender brings back each visitor's newest site."""
-    return recommendation_holdout(_visits(spark, data_dir))
+    return recommendation_holdout(_visits(spark, data_dir, balance=False))
 
 
 def site_similarity_once_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,7 +416,7 @@ def site_similarity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten unvisited sites per user, scored by similarity to visited sites."""
-    return recommendations(_visits(spark, data_dir))
+    return recommendations(_visits(spark, data_dir, balance=False))
 
 
 def site_similarity_minhash(spark: SparkSession, data_dir: str) -> DataFrame:

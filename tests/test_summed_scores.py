@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from quarry.operators import summed_scores
 from quarry.plans import sites
 
@@ -61,3 +63,27 @@ def test_hidden_site_is_found_again_without_a_row_per_candidate(spark):
     found = sites.recommendation_holdout(frame)
     assert {r.site_id: (r.n_users, r.n_hits) for r in found.collect()} == {2: (10, 10), 3: (1, 0)}
     assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shared_counts_rank_like_their_scores(spark):
+    """300 users of 300 sites, in two blocks of items."""
+    choose = random.Random(5)
+    visits = sorted({(choose.randrange(300) * 3, f"u{n}") for n in range(300) for _ in range(choose.randrange(1, 9))})
+    frame = spark.createDataFrame(visits, "site_id long, user_id string")
+    scores = [(r.left_id, r.right_id, r.jaccard) for r in sites.overlap_scores(frame).collect()]
+    got = {(r.user_id, r["rank"]): r.score for r in sites.recommendations(frame).collect()}
+    want = {key: score for key, (_, score) in expected(visits, scores, 10).items()}
+    assert got.keys() == want.keys() and all(abs(got[key] - want[key]) < 1e-9 for key in want)
+
+
+def test_copied_scores_are_packed():
+    """A block of 256 shared counts takes less than two bytes each, and comes back whole."""
+    choose = random.Random(7)
+    counts = [choose.randrange(1, 40) for _ in range(256)]
+    row = pa.RecordBatch.from_pydict({"block": pa.array([1], pa.int32()), "item": pa.array([256], pa.int32()), "size": pa.array([90]),
+                                      "items": pa.array([list(range(256, 512))], pa.list_(pa.int32())), "values": pa.array([counts])})
+    packed = pa.Table.from_batches(summed_scores._pack(iter([row])))
+    assert len(packed["packed"][0].as_py()) < 512
+    lefts, scores = summed_scores._unpack(packed, 256)
+    assert lefts.tolist() == [256]
+    assert scores[0, 1:].tolist() == [n / (90 + 1 - n) for n in counts[1:]]
