@@ -98,6 +98,11 @@ class Benchmark:
             yield t, self.items[item][0], score, start, end
 
 
+def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text <> ''").distinct()
+    return portions(items, ITEMS_PER_PASS, BYTES_PER_PASS)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR_PERCENT,
                id_column: str = "doc_id") -> DataFrame:
     """One row per document and benchmark item that it contains: ``item_id``, ``edits``, and
@@ -110,7 +115,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR
     """
     kind = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(id_column, "text")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text <> ''").distinct()
 
     def search(items: list[tuple[int, bytes]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,7 +129,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR
 
         return texts.mapInArrow(run, f"id {kind}, item_id long, edits long, first_word long, end_word long")
 
-    passes = portions(items, ITEMS_PER_PASS, BYTES_PER_PASS)
+    passes = _passes(benchmark)
     found = search(next(passes, []))
     for more in passes:
         found = found.union(stored(search(more)))
@@ -139,5 +143,23 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR_PERCENT) -> DataFrame:
-    """Remove the documents that contain a benchmark item; the rest keep all columns."""
-    return docs.join(find_leaks(docs, benchmark, error_percent).select("doc_id").distinct(), "doc_id", "left_anti")
+    """Remove the documents that contain a benchmark item; the rest keep all columns.
+
+    Every row is judged by its own text where it is read, so no document is shuffled, and ids
+    may be missing or repeated.
+    """
+    def clean(docs: DataFrame, items: list[tuple[int, bytes]]) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = Benchmark(items, error_percent)
+            for part, texts in text_slices(batches):
+                kept = np.ones(len(texts), bool)
+                kept[[found[0] for found in known.search(texts)]] = False
+                yield part.filter(pa.array(kept))
+
+        return docs.mapInArrow(run, docs.schema)
+
+    passes = _passes(benchmark)
+    docs = clean(docs, next(passes, []))
+    for more in passes:
+        docs = clean(stored(docs), more)
+    return docs

@@ -62,32 +62,57 @@ def _set_ids(sets: list[np.ndarray]) -> list[int]:
 
 def _probe_limit(percent: int) -> int:
     """The end of the hash range whose shingles are compared first."""
-    return min(int(min(1.0, 2.2 * (100 - percent) / 100) * 2**64) - 2**63, 2**63 - 1)
+    return min(int(min(1.0, 1.5 * (100 - percent) / 100) * 2**64) - 2**63, 2**63 - 1)
 
 
-def _fingerprints(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document: ``n`` (set size), ``set_id``, and as ``probes`` the shingles in a fixed
-    part of the hash range, about twice as large as the share that close sets may differ in."""
-    limit = _probe_limit(percent)
-
+def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: ``n`` (set size) and ``set_id``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             sets = shingle_sets(texts, size)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_ids(sets), pa.int64()),
-                 _lists([s[:np.searchsorted(s, limit)] for s in sets])], ["doc_id", "n", "set_id", "probes"])
+                [part.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(_set_ids(sets), pa.int64())], ["doc_id", "n", "set_id"])
+
+    return docs.mapInArrow(run, "doc_id long, n long, set_id long")
 
-    return docs.mapInArrow(run, "doc_id long, n long, set_id long, probes array<long>")
+
+def _probes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The shingles of each set in a fixed part of the hash range, half as large again as the
+    share that close sets may differ in. Reading the texts anew takes less room than keeping them."""
+    limit = _probe_limit(percent)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(batches):
+            sets = shingle_sets(texts, size)
+            yield pa.RecordBatch.from_arrays([pa.array(_set_ids(sets), pa.int64()), _lists([s[:np.searchsorted(s, limit)] for s in sets])],
+                                             ["set_id", "probes"])
+
+    return docs.select("text").mapInArrow(run, "set_id long, probes array<long>").select("set_id", F.explode("probes").alias("shingle"))
 
 
 def _slot(column: str):
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
 
-def _candidates(prints: DataFrame, percent: int) -> DataFrame:
+def _bit_filter(table: DataFrame, column: str) -> np.ndarray:
+    """A filter of fixed size with a bit for every value of ``column``; see :func:`_held`."""
+    bits = (table.select(_slot(column).alias("slot"))
+            .groupBy(F.floor(F.col("slot") / 63).alias("word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 63 as int))")).alias("bits")).collect())
+    words = np.zeros(FILTER_BITS // 63 + 1, dtype=np.int64)
+    for row in bits:
+        words[row["word"]] = row["bits"]
+    return words
+
+
+def _held(words: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (words[slots // 63] >> (slots % 63)) & 1 == 1
+
+
+def _candidates(prints: DataFrame, probes: DataFrame, percent: int) -> DataFrame:
     """The distinct sets that may have a close partner: ``set_id``, ``n``, one document with
     the set, and ``lonely``, the number of probes that no other set has."""
-    shared = prints.select("set_id", F.explode("probes").alias("shingle")).groupBy("shingle").agg(
+    shared = probes.groupBy("shingle").agg(
         F.min("set_id").alias("low"), F.max("set_id").alias("high"))
     lonely = shared.where("low = high").groupBy(F.col("low").alias("set_id")).agg(F.count("*").alias("lonely"))
     sets = (prints.where(F.col("n") * (100 - percent) >= percent)
@@ -99,18 +124,12 @@ def _candidates(prints: DataFrame, percent: int) -> DataFrame:
 def _member_sets(docs: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
     """The full shingle sets of the candidates. A bit filter of fixed size skips the texts of
     most other documents; the join removes what it lets through."""
-    bits = (candidates.select(_slot("doc_id").alias("slot"))
-            .groupBy(F.floor(F.col("slot") / 63).alias("word"))
-            .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot % 63 as int))")).alias("bits")).collect())
-    table = np.zeros(FILTER_BITS // 63 + 1, dtype=np.int64)
-    for row in bits:
-        table[row["word"]] = row["bits"]
+    words = _bit_filter(candidates, "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots = batch.column(1).to_numpy(zero_copy_only=False)
-            held = (table[slots // 63] >> (slots % 63)) & 1 == 1
-            for _, texts in text_slices(iter([batch.filter(pa.array(held))])):
+            for _, texts in text_slices(iter([batch.filter(pa.array(_held(words, slots)))])):
                 sets = shingle_sets(texts, size)
                 yield pa.RecordBatch.from_arrays([pa.array(_set_ids(sets), pa.int64()), _lists(sets)],
                                                  ["set_id", "shingles"])
@@ -235,8 +254,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     apart by 64-bit fingerprints.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    prints = stored(_fingerprints(docs, shingle_words, percent))
-    candidates = stored(_candidates(prints, percent))
+    prints = stored(_fingerprints(docs, shingle_words))
+    candidates = stored(_candidates(prints, _probes(docs, shingle_words, percent), percent))
     sets = stored(_member_sets(docs, candidates, shingle_words))
     distances = stored(_distances(_regions(sets, percent).where("set_id != pivot"), sets))
     direct = distances.where(_linked(F.col("common"), F.col("n"), F.col("pivot_n"), percent)).select(
@@ -244,7 +263,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     links = stored(direct.union(_outer_links(distances, sets, percent)))
     nodes = links.select(F.col("src").alias("set_id")).union(links.select("dst")).distinct()
     labels = connected_components(nodes, links, node="set_id")
-    labelled = prints.drop("probes").join(labels, "set_id", "left").withColumn(
+    labelled = prints.join(labels, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     first = labelled.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(first, "component", "left").select(
@@ -252,6 +271,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
         F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is not among ``keys``. A bit filter of fixed size lets most of them
+    stay where they are; only those that it holds are shuffled for the join."""
+    words = _bit_filter(keys, "key")
+    held = F.pandas_udf(lambda slots: pd.Series(_held(words, slots.to_numpy())), "boolean")(_slot("key"))
+    return rows.where(~held).union(rows.where(held).join(keys, "key", "left_anti").select(rows.columns))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Keep one row of every group, with all its columns: the one with the smallest id, or one
@@ -262,8 +289,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     members = stored(groups.select(F.col("doc_id").alias("key"), "component_id").join(rows.select("key", "row.doc_id"), "key"))
     kept = members.groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key")).alias("first")).select("first.key")
-    extra = members.select("key").join(kept, "key", "left_anti")
-    return rows.join(extra, "key", "left_anti").select("row.*")
+    extra = stored(members.select("key").join(kept, "key", "left_anti"))
+    return without(rows, extra).select("row.*")
 
 
 def document_shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:

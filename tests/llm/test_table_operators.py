@@ -64,6 +64,17 @@ def test_one_row_stays_of_copies_that_share_an_id_or_have_none(spark):
     assert Counter((r.doc_id, r.key) for r in kept.collect()) == Counter([(4, "a"), (5, "b"), (5, "c"), (6, None), (6, None)])
 
 
+def test_documents_that_stay_are_not_shuffled(spark):
+    """Of 2,000 rows only the few whose keys the filter holds reach the join."""
+    rows = spark.range(2000).selectExpr("id AS key", "repeat('text ', 9) AS text")
+    kept = shingle_join.without(rows, spark.createDataFrame([(3,), (1500,)], "key long"))
+    assert sorted(r.key for r in kept.collect()) == [k for k in range(2000) if k not in (3, 1500)]
+    words = shingle_join._bit_filter(spark.range(3, 4).withColumnRenamed("id", "key"), "key")
+    slots = np.array([r[0] for r in rows.select(shingle_join._slot("key")).collect()])
+    assert shingle_join._held(words, slots)[3] and shingle_join._held(words, slots).sum() < 5
+    assert "probes" not in shingle_join._fingerprints(rows.withColumnRenamed("key", "doc_id"), 5).columns
+
+
 def test_toxicity_gradients():
     words = toxicity.scan([b"some words are fine", b"others are not so fine at all"])
     model = toxicity.ToxicityModel.new(np.sort(np.unique(words.hash)[:5]), np.ones(5))

@@ -172,6 +172,19 @@ def test_leaks_with_edits(spark):
     assert decontamination.find_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_leaks_are_dropped_where_they_are_read(spark, monkeypatch):
+    """Each row by its own text, with a missing or shared id too, and over several passes of items."""
+    items = ["one two three four five six seven", "red green blue black white grey brown"]
+    rows = [(None, items[0]), (1, items[1]), (1, "a text of its own"), (None, "another one"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    kept = decontamination.drop_leaks(docs, bench)
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", 1)
+    for found in (kept, decontamination.drop_leaks(docs, bench)):
+        assert sorted(map(str, found.collect())) == sorted(map(str, docs.where("text IS NULL OR text LIKE 'a%'").collect()))
+
+
 @pytest.mark.parametrize(("size", "edits"), [(5, 1), (10, 2), (11, 2), (15, 3), (16, 3)])
 def test_the_whole_edit_budget_counts(spark, size, edits):
     """Passages with edits anywhere, against the edit distance to every part of the text."""
