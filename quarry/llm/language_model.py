@@ -16,17 +16,19 @@ memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.storage import stored
 from quarry.llm.toxicity import id_remainder
-from quarry.llm.words import Words, hash_spans, scan, text_slices
+from quarry.llm.words import Words, hash_spans, mix, scan, text_slices
 
 CONCENTRATION, SPELLING_DISCOUNT = 1.0, 0.75
 BURN_IN, SEATINGS = 2, 4
@@ -48,13 +50,47 @@ def tokens_of(words: Words) -> tuple[np.ndarray, ...]:
     return word, text, hashes.view(np.int64), np.append(END, hashes[:-1]).view(np.int64)
 
 
-def pair_key(hashes: np.ndarray, context: np.ndarray) -> np.ndarray:
+def pair_key(word: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """One number for a word and its context. The same call with the key instead of the word
+    gives the word back."""
     turned = context.view(np.uint64)
-    return hashes ^ ((turned << np.uint64(1)) | (turned >> np.uint64(63))).view(np.int64)
+    return word ^ ((turned << np.uint64(21)) | (turned >> np.uint64(43))).view(np.int64)
 
 
 #: The same key in Spark.
-PAIR_KEY = "word ^ (shiftleft(context, 1) | shiftrightunsigned(context, 63))"
+PAIR_KEY = "word ^ (shiftleft(context, 21) | shiftrightunsigned(context, 43))"
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress whole numbers, the bytes of equal weight together."""
+    return pa.compress(np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def unpack(packed: pa.ChunkedArray, sizes: list[int]) -> list[np.ndarray]:
+    return [np.ascontiguousarray(np.frombuffer(pa.decompress(p, 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, -1).T).view("<i8")[:, 0]
+            for p, n in zip(packed.to_pylist(), sizes, strict=True)]
+
+
+def pack_pairs(pairs: np.ndarray, context: np.ndarray, extra: np.ndarray, shares: int) -> Iterator[tuple[int, int, bytes, bytes, bytes]]:
+    """Deal sorted pairs over the shares by their key: the share, its number of pairs, and the
+    steps between keys, those between contexts and the ``extra`` values, compressed."""
+    share = pairs % shares
+    order = np.argsort(share, kind="stable")
+    ends = np.cumsum(np.bincount(share, minlength=shares))
+    for k, own in enumerate(np.split(order, ends[:-1])):
+        if len(own):
+            yield k, len(own), pack(np.diff(pairs[own], prepend=0)), pack(np.diff(context[own], prepend=0)), pack(extra[own])
+
+
+def unpack_pairs(table: pa.Table) -> tuple[list[np.ndarray], ...]:
+    sizes = table["size"].to_pylist()
+    pairs, context = ([np.cumsum(v) for v in unpack(table[name], sizes)] for name in ("pairs", "contexts"))
+    return pairs, context, unpack(table["extra"], sizes)
+
+
+PACKED = "share int, size int, pairs binary, contexts binary, extra binary"
+_PACKED_NAMES = ["share", "size", "pairs", "contexts", "extra"]
+_PACKED_TYPES = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
 
 
 def _spellings(words: Words, which: np.ndarray) -> pa.Array:
@@ -83,20 +119,28 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word", "spelling").agg(F.sum("count").alias("count")))
 
 
-def pair_counts(docs: DataFrame) -> DataFrame:
-    """One row per word and context of the documents: how often the training documents have it
-    (``n``, 0 where only others do) and how often all do (``seen``)."""
+def repeated_pairs(docs: DataFrame, keys: Broadcast, shares: int) -> DataFrame:
+    """The words and contexts that the training documents have together more than once, and
+    how often (``n``). Words are numbered as in :func:`numbers`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in text_slices(batches, size=COUNT_SLICE):
+        for part, texts in text_slices(batches):
             _, text, hashes, context = tokens_of(scan(texts))
-            learned = part.column(1).to_numpy(zero_copy_only=False)[text]
-            _, sample, codes = np.unique(pair_key(hashes, context), return_index=True, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(context[sample]), pa.array(hashes[sample]), pa.array(np.bincount(codes, learned).astype(np.int64)),
-                 pa.array(np.bincount(codes))], ["context", "word", "n", "seen"])
+            learned = part.column(1).to_numpy(zero_copy_only=False)[text].astype(bool)
+            word, context = numbers(keys.value, hashes[learned]), numbers(keys.value, context[learned])
+            pairs, sample, n = np.unique(pair_key(word, context), return_index=True, return_counts=True)
+            packed = list(pack_pairs(pairs, context[sample], n, shares))
+            if packed:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed, strict=True), _PACKED_TYPES, strict=True)],
+                                                 _PACKED_NAMES)
 
-    return (docs.select("text", "train").mapInArrow(run, "context long, word long, n long, seen long")
-            .groupBy("context", "word").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")))
+    def add(table: pa.Table) -> pa.Table:
+        pairs, context, n = map(np.concatenate, unpack_pairs(table))
+        kinds, sample, codes = np.unique(pairs, return_index=True, return_inverse=True)
+        n = np.bincount(codes, n).astype(np.int64)
+        several, context = n > 1, context[sample]
+        return pa.table({"context": context[several], "word": pair_key(kinds, context)[several], "n": n[several]})
+
+    return docs.select("text", "train").mapInArrow(run, PACKED).groupBy("share").applyInArrow(add, "context long, word long, n long")
 
 
 def frequent(table: DataFrame, key: str, *values: str) -> tuple[int, tuple[np.ndarray, ...]]:
@@ -121,6 +165,12 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return near, keys[near] == wanted
 
 
+def numbers(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each word among the frequent ones; other words keep their hash."""
+    at, held = look_up(keys, hashes)
+    return np.where(held, at, hashes)
+
+
 def _letters(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each letter (byte) of the words and their ends with the ``SPELL_ORDER - 1`` before it,
     packed into one number with the latest letter lowest, and where each word begins. Beyond
@@ -203,83 +253,202 @@ def add_base(words: DataFrame) -> DataFrame:
         F.sum("count").alias("count"), F.exp(F.greatest(F.sum("part"), F.lit(-600.0))).alias("base"))
 
 
-def seat(customers: np.ndarray, weight: np.ndarray, discount: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def uniform(seed: np.ndarray, step: int) -> np.ndarray:
+    """Numbers from 0 to 1 that depend on the seeds and the step alone, however rows are dealt."""
+    return (mix(mix(seed) + np.uint64(step)) >> np.uint64(11)) * 2.0**-53
+
+
+def binomial(size: np.ndarray, p: np.ndarray, seed: np.ndarray, step: int) -> np.ndarray:
+    """Draw how many of ``size`` trials succeed: by inversion, or where more than 30 successes
+    and failures are expected, from the normal distribution that comes close."""
+    u, less = uniform(seed, step), np.minimum(p, 1 - p)
+    spread = np.sqrt(-2 * np.log1p(-u)) * np.cos(2 * np.pi * uniform(~seed, step))
+    out = np.clip(np.round(size * less + spread * np.sqrt(size * less * (1 - less))), 0, size)
+    left, k = np.flatnonzero(size * less <= 30), 0
+    out[left] = 0
+    chance = (1 - less[left]) ** size[left]
+    reached = chance.copy()
+    while len(left):
+        more = (u[left] > reached) & (size[left] > k)
+        left, chance, reached, k = left[more], chance[more], reached[more], k + 1
+        chance *= (size[left] - k + 1) / k * less[left] / (1 - less[left])
+        reached += chance
+        out[left] = k
+    return np.where(p > 0.5, size - out, out)
+
+
+def seat(customers: np.ndarray, weight: np.ndarray, discount: float, seed: np.ndarray) -> np.ndarray:
     """Seat the customers of each dish, and return the number of tables they take.
 
     ``weight`` is the pull of a new table for the dish. The first customers choose one by
     one, later ones in groups that double in size and share the state at their start.
     """
     tables = np.zeros(len(customers))
-    left, seated, group = np.flatnonzero(customers > 0), 0, 1
+    left, seated, group, step = np.flatnonzero(customers > 0), 0, 1, 0
     while len(left):
         taken = tables[left]
-        fresh = weight[left] / np.maximum(seated - discount[left] * taken + weight[left], 1e-300)
+        fresh = weight[left] / np.maximum(seated - discount * taken + weight[left], 1e-300)
         size = np.minimum(group, customers[left] - seated).astype(np.int64)
-        tables[left] = taken + (random.random(len(left)) < fresh if group == 1 else random.binomial(size, np.minimum(fresh, 1)))
-        seated += group
+        tables[left] = taken + (uniform(seed[left], step) < fresh if group == 1 else binomial(size, np.minimum(fresh, 1), seed[left], step))
+        seated, step = seated + group, step + 1
         group = 1 if seated < 32 else seated // 2
         left = left[customers[left] > seated]
     return tables
 
 
-def seat_rows(rows: DataFrame, discount: float, seatings: int, sweep: int) -> DataFrame:
+def seat_batch(batch: pa.RecordBatch, keys: np.ndarray, discount: float, seatings: int, sweep: int) -> pa.RecordBatch:
     """Seat the customers ``n`` of every row given the pull ``weight`` of a new table, and add
     their number of ``tables``, averaged over the seatings."""
+    n, weight = (batch.column(name).to_numpy() for name in ("n", "weight"))
+    seed = np.zeros(len(n), np.uint64)
+    for name in {"context", "word"}.intersection(batch.schema.names):
+        number = batch.column(name).to_numpy()
+        held = np.flatnonzero((number >= 0) & (number < len(keys)))
+        hashes = number.copy()
+        hashes[held] = keys[number[held]]
+        seed += mix(hashes.view(np.uint64) + np.uint64(len(name)))
+    tables = [seat(n, weight, discount, seed + np.uint64((sweep << 40) + (k << 32))) for k in range(seatings)]
+    return batch.append_column("tables", pa.array(np.mean(tables, axis=0)))
+
+
+def seat_rows(rows: DataFrame, keys: Broadcast, discount: float, seatings: int, sweep: int) -> DataFrame:
+    """The rows with their ``tables`` (:func:`seat_batch`)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                n, weight = (batch.column(batch.schema.get_field_index(c)).to_numpy() for c in ("n", "weight"))
-                random = np.random.default_rng([sweep, batch.num_rows, int(n.sum())])
-                tables = [seat(n, weight, np.full(len(n), discount), random) for _ in range(seatings)]
-                yield batch.append_column("tables", pa.array(np.mean(tables, axis=0)))
+                yield seat_batch(batch, keys.value, discount, seatings, sweep)
+
+    return rows.mapInArrow(run, f"{_fields(rows)}, tables double")
 
-    return rows.mapInArrow(run, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema) + ", tables double")
 
+def _fields(rows: DataFrame) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
 
-def _discount(table: DataFrame, n: str) -> float:
-    """The discount that fits how many rows have one customer and how many two."""
-    one, two = table.agg(F.count_if(F.col(n) == 1), F.count_if(F.col(n) == 2)).first()
+
+def _discount(one: int, two: int) -> float:
+    """The discount that fits how many dishes have one customer and how many two."""
     return min(0.95, max(0.05, one / (one + 2 * two + 1)))
 
 
-def _openness(discount: float, tables: Column | float) -> Column | float:
+def _openness(discount: float, tables):
     """The weight of a new table, before the probability of its dish."""
     return CONCENTRATION + discount * tables
 
 
-def pair_scores(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """For every word and context: the key of the pair, how often it was seen, the word's
-    training count and the averaged log10 probability."""
-    # A lone customer always has a table, so only the others are seated in sweeps.
-    lone = pairs.where("n < 2").withColumn("tables", F.col("n").cast("double"))
-    several = pairs.where("n > 1")
-    seated = several.withColumn("tables", F.lit(1.0))
-    settled = {key: stored(lone.groupBy(key).agg(F.sum("n").alias("n"), F.sum("tables").alias("tables")))
-               for key in ("word", "context")}
+class Restaurants:
+    """What is known of every word: its training ``count``, which is also the number of customers
+    in its restaurant, the weight ``opened`` of a new table there, and the word's probability
+    ``above``, without context.
 
-    def totals(key: str) -> DataFrame:
-        return settled[key].unionByName(seated.select(key, "n", "tables")).groupBy(key).agg(
-            F.sum("n").alias("customers"), F.sum("tables").alias("taken"))
+    Frequent words are arrays (``held``), the others a table (``rest``). A customer without company
+    has a table, so both follow from the counts and the pairs that occur more than once.
+    """
 
-    discount, above_discount, above_tables = _discount(pairs, "n"), None, None
+    def __init__(self, words: DataFrame, tokens: int, kinds: int):
+        self.spark, self.tokens, self.kinds = words.sparkSession, tokens, kinds
+        level, (keys, self.count, self.base) = frequent(words.withColumn("seen", F.col("count") + 1), "word", "count", "base")
+        self.keys, self.size = self.spark.sparkContext.broadcast(keys), len(keys)
+        self.others = words.where(F.col("count") + 1 < F.lit(level))
+        self.single = self.others.where("count = 1").count()
+        self.discount = self.above_discount = None
+
+    def is_held(self, key: str) -> Column:
+        return F.col(key).between(0, self.size - 1)
+
+    def update(self, seated: DataFrame, sweep: int) -> None:
+        """Seat the words without context, given the ``tables`` of the pairs."""
+        if self.discount is None:
+            several, two = seated.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 2)).first()
+            self.discount = _discount(self.tokens - several, two)
+        spare = F.col("n") - F.col("tables")
+        saved = stored(seated.select("word", spare.alias("own"), F.lit(0.0).alias("after")).union(
+            seated.select("context", F.lit(0.0), spare)).groupBy("word").agg(F.sum("own").alias("own"), F.sum("after").alias("after")))
+        own, after = np.zeros(self.size), np.zeros(self.size)
+        found = saved.where(self.is_held("word")).toArrow()
+        own[found["word"].to_numpy()], after[found["word"].to_numpy()] = found["own"].to_numpy(), found["after"].to_numpy()
+        guests = np.round(self.count - own).astype(np.int64)
+        rare = self.others.where("count > 1").join(saved.where(~self.is_held("word")), "word", "left").select(
+            "word", "count", "base", F.round(F.col("count") - F.coalesce("own", F.lit(0.0))).cast("long").alias("n"),
+            (F.col("count") - F.coalesce("after", F.lit(0.0))).alias("taken"))
+        if self.above_discount is None:
+            one, two = rare.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+            self.above_discount = _discount(one + self.single + int((guests == 1).sum()), two + int((guests == 2).sum()))
+            self.above_tables = self.kinds
+        pull = _openness(self.above_discount, self.above_tables)
+        tables = seat(guests, self.base * pull, self.above_discount,
+                      mix(self.keys.value.view(np.uint64) + np.uint64(4)) + np.uint64(sweep << 40))
+        rare = stored(seat_rows(rare.withColumn("weight", F.col("base") * pull), self.keys, self.above_discount, 1, sweep).drop("weight"))
+        more = rare.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
+        total = CONCENTRATION + int(guests.sum()) + self.single + more[0]
+        self.above_tables = float(tables.sum()) + self.single + more[1]
+        pull = _openness(self.above_discount, self.above_tables)
+
+        def above(n, tables, base):
+            return (n - self.above_discount * tables + pull * base) / total
+
+        self.held = self.spark.sparkContext.broadcast(
+            (self.count, _openness(self.discount, self.count - after), above(guests, tables, self.base)))
+        count = F.col("count").cast("double")
+        self.rest = rare.unionByName(self.others.where("count < 2").select(
+            "word", "count", "base", F.col("count").alias("n"), count.alias("taken"), count.alias("tables"))).select(
+            "word", "count", _openness(self.discount, F.col("taken")).alias("opened"),
+            above(F.col("n"), F.col("tables"), F.col("base")).alias("above"))
+
+    def fill(self, rows: DataFrame, then: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch, more: str = "") -> DataFrame:
+        """Add to rows with a ``context`` and a ``word`` the ``customers`` and ``opened`` of the
+        context, and the ``count`` and ``above`` of the word, as far as they are frequent."""
+        held, size = self.held, self.size
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            count, opened, above = held.value
+            for batch in batches:
+                for key, first, second, values in (("context", "customers", "opened", opened), ("word", "count", "above", above)):
+                    at = batch.column(batch.schema.get_field_index(key)).to_numpy()
+                    rare = (at < 0) | (at >= size)
+                    at = np.where(rare, 0, at)
+                    for name, column in ((first, count), (second, values)):
+                        batch = batch.append_column(name, pa.array(column[at] if size else np.zeros(len(at), column.dtype), mask=rare))
+                yield then(batch)
+
+        return rows.mapInArrow(run, f"{_fields(rows)}, customers long, opened double, count long, above double{more}")
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """The same columns for rows in which the word or its context is rare."""
+        rows = self.fill(rows.where(~(self.is_held("context") & self.is_held("word"))))
+        for key, first, second in (("context", "customers", "opened"), ("word", "count", "above")):
+            other = self.rest.select(F.col("word").alias(key), F.col("count").alias(first), second)
+            rows = rows.where(self.is_held(key)).unionByName(rows.where(~self.is_held(key)).drop(first, second).join(other, key))
+        return rows
+
+
+def seat_pairs(several: DataFrame, words: Restaurants) -> DataFrame:
+    """Seat the customers of pairs that occur more than once, and add their ``tables``."""
+    seated = several.withColumn("tables", F.lit(1.0))
+    frequent_pairs = several.where(words.is_held("context") & words.is_held("word"))
+    keys = words.keys
     for sweep in range(BURN_IN + 1):
-        guests = totals("word").select("word", F.col("taken").cast("long").alias("n"))
-        dishes = words.join(guests, "word")
-        if above_discount is None:
-            above_discount, above_tables = _discount(guests, "n"), words.where("count > 0").count()
-        parent = stored(seat_rows(dishes.withColumn("weight", F.col("base") * _openness(above_discount, above_tables)),
-                                  above_discount, 1, sweep))
-        above_guests, above_tables = parent.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("tables"), F.lit(0.0))).first()
-        above = (F.col("n") - above_discount * F.col("tables") + _openness(above_discount, above_tables) * F.col("base")) / (
-            CONCENTRATION + above_guests)
-        dishes = parent.select("word", "count", above.alias("above"))
-        weighed = several.join(totals("context"), "context").join(dishes, "word").select(
-            "context", "word", "n", "seen", (_openness(discount, F.col("taken")) * F.col("above")).alias("weight"))
-        seated = stored(seat_rows(weighed, discount, SEATINGS if sweep == BURN_IN else 1, sweep).drop("weight"))
-    p = (F.col("n") - discount * F.col("tables") + _openness(discount, F.col("taken")) * F.col("above")) / (
-        CONCENTRATION + F.col("customers"))
-    return lone.unionByName(seated).join(totals("context"), "context").join(dishes, "word").select(
-        F.expr(PAIR_KEY).alias("pair"), "seen", "count", F.log10(p).alias("score"))
+        words.update(seated, sweep)
+        discount, seatings = words.discount, SEATINGS if sweep == BURN_IN else 1
+
+        def take(batch: pa.RecordBatch, discount: float = discount, seatings: int = seatings, sweep: int = sweep) -> pa.RecordBatch:
+            weight = pc.multiply(batch.column("opened"), batch.column("above"))
+            return seat_batch(batch.append_column("weight", weight), keys.value, discount, seatings, sweep)
+
+        rare = words.join(several).withColumn("weight", F.col("opened") * F.col("above"))
+        columns = ["context", "word", "n", "tables"]
+        seated = stored(words.fill(frequent_pairs, take, ", weight double, tables double").select(columns).union(
+            seat_rows(rare, keys, discount, seatings, sweep).select(columns)))
+    words.update(seated, BURN_IN + 1)
+    return seated
+
+
+_SUMS = {"row": pa.int64(), "doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+_FOUND = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, context long, word long, mass double"
+
+
+def _table(size: int, types: dict[str, pa.DataType], /, **values: np.ndarray) -> pa.Table:
+    """Columns of the given types, null where there are no values."""
+    return pa.table({name: pa.array(values[name], kind) if name in values else pa.nulls(size, kind) for name, kind in types.items()})
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -290,39 +459,79 @@ def score_documents(docs: DataFrame) -> DataFrame:
     add-one word frequencies) and ``score`` (under the model). Null texts count as empty.
     Every row is a document of its own, also if it shares its id with others or has none.
     """
-    words = stored(add_base(stored(word_counts(docs))))
-    n, v = words.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    scores = stored(pair_scores(stored(pair_counts(docs)), words))
-    level, common = frequent(scores, "pair", "count", "score")
+    table = stored(add_base(stored(word_counts(docs))))
+    n, v = table.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    shares = max(min(64, n >> 18), n >> 22) | 1
+    words = Restaurants(table, n, v)
+    seated = seat_pairs(stored(repeated_pairs(docs, words.keys, shares)), words)
+    keys, held, size, discount = words.keys, words.held, words.size, words.discount
+    both = words.is_held("context") & words.is_held("word")
+    pairs = seated.select(F.expr(PAIR_KEY).alias("pair"), F.col("n").alias("seen"), "tables", both.alias("held"))
+    level, common = frequent(pairs.where("held").withColumn("mass", F.col("seen") - discount * F.col("tables")), "pair", "mass")
     shared = docs.sparkSession.sparkContext.broadcast(common)
+    sent = _SUMS | dict(zip(_PACKED_NAMES, _PACKED_TYPES, strict=True))
+    found_types = _SUMS | {"context": pa.int64(), "word": pa.int64(), "mass": pa.float64()}
+
+    def probability(mass: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        count, opened, above = held.value
+        return np.log10((mass + opened[context] * above[word]) / (CONCENTRATION + count[context]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, count, score = shared.value
         row = TaskContext.get().partitionId() << 33
-        names = ["row", "doc_id", "pair", "n_tokens", "n_known", "base_score", "score"]
         for part, texts in text_slices(batches):
             _, owner, hashes, context = tokens_of(scan(texts))
-            pairs = pair_key(hashes, context)
-            near, held = look_up(keys, pairs)
-            at, text, size = near[held], owner[held], len(texts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row + np.arange(size)), part.column(0), pa.nulls(size, pa.int64()), pa.array(np.bincount(owner, minlength=size)),
-                 pa.array(np.bincount(text, count[at] > 0, size).astype(np.int64)),
-                 pa.array(np.bincount(text, np.log10((count[at] + 1) / (n + v + 1)), size), pa.float64()),
-                 pa.array(np.bincount(text, score[at], size), pa.float64())], names)
-            rest, none = np.flatnonzero(~held), np.zeros((~held).sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row + owner[rest]), part.column(0).take(pa.array(owner[rest])), pa.array(pairs[rest]),
-                 pa.array(none.astype(np.int64)), pa.array(none.astype(np.int64)), pa.array(none), pa.array(none)], names)
-            row += size
-
-    found = stored(docs.select("doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, pair long, n_tokens long, n_known long, base_score double, score double"))
-    rare = scores.where(F.col("seen") < F.lit(level)).select("pair", "count", F.col("score").alias("own"))
-    joined = found.where("pair IS NOT NULL").join(rare, "pair").select(
-        "row", "doc_id", "n_tokens", (F.col("count") > 0).cast("long").alias("n_known"),
-        F.log10((F.col("count") + 1) / F.lit(n + v + 1)).alias("base_score"), F.col("own").alias("score"))
-    return found.where("pair IS NULL").drop("pair").union(joined).groupBy("row").agg(
+            word, context, many = numbers(keys.value, hashes), numbers(keys.value, context), len(texts)
+            known = np.flatnonzero((word >= 0) & (word < size))
+            count = held.value[0][word[known]]
+            pair = pair_key(word, context)
+            near, ready = look_up(shared.value[0], pair)
+            own = probability(shared.value[1][near[ready]], context[ready], word[ready])
+            rows = row + np.arange(many)
+            yield from _table(many, sent, row=rows, doc_id=part.column(0), share=rows % shares, n_tokens=np.bincount(owner, minlength=many),
+                              n_known=np.bincount(owner[known], count > 0, many).astype(np.int64),
+                              base_score=np.bincount(owner[known], np.log10((count + 1) / (n + v + 1)), many),
+                              score=np.bincount(owner[ready], own, many)).to_batches()
+            left = np.flatnonzero(~ready)
+            left = left[np.argsort(pair[left], kind="stable")]
+            learned = part.column(2).to_numpy(zero_copy_only=False).astype(np.int64)[owner[left]]
+            packed = list(pack_pairs(pair[left], context[left], 2 * owner[left] + learned, shares))
+            if packed:
+                yield from _table(len(packed), sent, row=np.full(len(packed), row),
+                                  **dict(zip(_PACKED_NAMES, zip(*packed, strict=True), strict=True))).to_batches()
+            row += many
+
+    def finish(sent: pa.Table, seated: pa.Table) -> pa.Table:
+        """Score the pairs of one share; those with a rare word are left to a join."""
+        whole = pc.is_null(sent["size"])
+        out, sent = [sent.filter(whole).select(list(_SUMS))], sent.filter(pc.invert(whole))
+        if sent.num_rows:
+            pair, context, extra = unpack_pairs(sent)
+            row = np.concatenate([first + (e >> 1) for first, e in zip(sent["row"].to_pylist(), extra, strict=True)])
+            pair, context, extra = map(np.concatenate, (pair, context, extra))
+            kinds, codes = np.unique(pair, return_inverse=True)
+            customers = np.bincount(codes, extra & 1)
+            tables = np.minimum(customers, 1)
+            at, here = look_up(kinds, seated["pair"].to_numpy())
+            tables[at[here]] = seated["tables"].to_numpy()[here]
+            mass, word = (customers - discount * tables)[codes], pair_key(pair, context)
+            ready = (context >= 0) & (context < size) & (word >= 0) & (word < size)
+            rows, owner = np.unique(row[ready], return_inverse=True)
+            out.append(_table(len(rows), _SUMS, row=rows, score=np.bincount(owner, probability(mass[ready], context[ready], word[ready]), len(rows))))
+            rare = ~ready
+            out.append(_table(rare.sum(), found_types, row=row[rare], context=context[rare], word=word[rare], mass=mass[rare]))
+        return pa.concat_tables([*out, _table(0, found_types)], promote_options="default").select(list(found_types))
+
+    fields = ", ".join(f"{name} {'double' if kind == pa.float64() else 'long'}" for name, kind in _SUMS.items())
+    seated = pairs.where(~F.col("held") | (F.col("seen") < F.lit(level))).select((F.expr(f"pmod(pair, {shares})")).cast("int").alias("share"), "pair", "tables")
+    found = stored(docs.select("doc_id", "text", "train").mapInArrow(run, f"{fields}, {PACKED}").groupBy("share").cogroup(
+        seated.groupBy("share")).applyInArrow(finish, _FOUND))
+    p = (F.col("mass") + F.col("opened") * F.col("above")) / (CONCENTRATION + F.col("customers"))
+    unknown = ~words.is_held("word")
+    rare = words.join(found.where("word IS NOT NULL").select("row", "context", "word", "mass")).select(
+        "row", F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n_tokens"),
+        (unknown & (F.col("count") > 0)).cast("long").alias("n_known"),
+        F.when(unknown, F.log10((F.col("count") + 1) / F.lit(n + v + 1))).otherwise(0.0).alias("base_score"), F.log10(p).alias("score"))
+    return found.where("word IS NULL").select(*_SUMS).union(rare).groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row")

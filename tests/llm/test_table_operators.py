@@ -175,6 +175,21 @@ def test_language_model_learns_which_word_follows_which(spark, monkeypatch):
     assert all(math.isclose(scores[0][i].score, scores[1][i].score, rel_tol=0.01) for i in scores[0])
 
 
+def test_language_model_keeps_no_pairs_met_once(spark, monkeypatch):
+    choose, kept, keep = random.Random(8), [], language_model.stored
+
+    def counted(table):
+        table = keep(table)
+        if "context" in table.columns:
+            kept.append(table.count())
+        return table
+
+    monkeypatch.setattr(language_model, "stored", counted)
+    rows = [(i, " ".join(f"w{choose.randrange(2000)}" for _ in range(200)), True) for i in range(20)]
+    assert language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).count() == 20
+    assert kept and max(kept) < 400
+
+
 def test_rare_letters_count_in_spelling_whatever_is_held_in_memory(spark, monkeypatch):
     rows = [(i, f"{chr(97 + i % 26)}{i * i}x{i}".encode(), i % 3) for i in range(300)]
     words = spark.createDataFrame(rows, "word long, spelling binary, count long")
