@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from quarry.llm.tokenizer_files import load_tokenizer, tokenizer_path
 from quarry.llm.words import BLANKS, mix, text_slices
@@ -160,6 +161,21 @@ def encode_documents(docs: DataFrame, path: str, by_word: bool = True) -> DataFr
     return kept.mapInArrow(run, schema)
 
 
+@cache
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    return {i: tokenizer.id_to_token(i) for i in tokenizer.get_vocab(with_added_tokens=True).values()}
+
+
+def decode_ids(tokenizer: Tokenizer, packed: list[bytes]) -> list[str]:
+    """What the tokenizer's decoding gives for packed ids, special tokens kept. Without a decoder
+    of its own it writes the tokens with spaces between them, which needs only their spellings."""
+    ids = (np.frombuffer(p, dtype="<u4").tolist() for p in packed)
+    if tokenizer.decoder is not None:
+        return tokenizer.decode_batch(list(ids), skip_special_tokens=False)
+    known = _spellings(tokenizer)
+    return [" ".join([known[i] for i in own if i in known]) for own in ids]
+
+
 def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
     """Replace ``ids`` by ``text``, the tokenizer's decoding with special tokens kept."""
 
@@ -167,9 +183,7 @@ def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
         tokenizer = load_tokenizer(path)
         for part, packed in text_slices(batches, "ids"):
             at = part.schema.get_field_index("ids")
-            texts = tokenizer.decode_batch([np.frombuffer(p, dtype="<u4").tolist() for p in packed],
-                                           skip_special_tokens=False)
-            yield part.set_column(at, "text", pa.array(texts, pa.string()))
+            yield part.set_column(at, "text", pa.array(decode_ids(tokenizer, packed), pa.string()))
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" if f.name != "ids" else "text string" for f in encoded.schema]
     return encoded.mapInArrow(run, ", ".join(fields))

@@ -44,6 +44,15 @@ def test_encoding_equals_the_library_and_decodes(odd_docs):
     assert got == want
 
 
+def test_decoding_without_a_decoder_only_joins_spellings():
+    """With and without a decoder of its own, also for ids that the tokenizer doesn't have."""
+    for name in (chunked_bpe.WORD_TOKENIZER, token_counts.BYTE_TOKENIZER):
+        tokenizer = load_tokenizer(tokenizer_path(name))
+        ids = [[], list(range(300)), [5, 10**6, 7], tokenizer.encode("Caf\u00e9 <s> 42!", add_special_tokens=False).ids]
+        packed = [np.array(own, "<u4").tobytes() for own in ids]
+        assert chunked_bpe.decode_ids(tokenizer, packed) == [tokenizer.decode(own, skip_special_tokens=False) for own in ids]
+
+
 def test_joins_that_disagree_are_encoded_again():
     """A byte-level vocabulary joins runs of blanks, which cuts in front of blanks separate."""
     path = tokenizer_path(token_counts.BYTE_TOKENIZER)
