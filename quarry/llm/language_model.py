@@ -16,7 +16,8 @@ memory.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,17 +38,18 @@ COUNT_SLICE = 8 << 20
 SPELL_ORDER = 5
 #: The most entries of a table that every task holds in memory; rarer ones are joined.
 COMMON = 1 << 19
+#: Rows of a table that are compressed together.
+DEALT_ROWS = 1 << 20
 END = hash_spans(np.zeros(0, np.uint8), np.zeros(1, np.int64), np.zeros(1, np.int64))[0]
 
 
 def tokens_of(words: Words) -> tuple[np.ndarray, ...]:
     """The words of several texts in order, each text closed by an end token: the word (its
-    number in the scan, or -1 for the end), its text, its hash and that of the token before.
-    Texts begin after an end."""
+    number in the scan, or -1 for the end), its text and its hash."""
     word = np.insert(np.arange(len(words.hash)), words.first[1:], -1)
     text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first) + 1)
     hashes = np.where(word < 0, END, np.append(words.hash, END)[word])
-    return word, text, hashes.view(np.int64), np.append(END, hashes[:-1]).view(np.int64)
+    return word, text, hashes.view(np.int64)
 
 
 def pair_key(word: np.ndarray, context: np.ndarray) -> np.ndarray:
@@ -71,26 +73,40 @@ def unpack(packed: pa.ChunkedArray, sizes: list[int]) -> list[np.ndarray]:
             for p, n in zip(packed.to_pylist(), sizes, strict=True)]
 
 
-def pack_pairs(pairs: np.ndarray, context: np.ndarray, extra: np.ndarray, shares: int) -> Iterator[tuple[int, int, bytes, bytes, bytes]]:
-    """Deal sorted pairs over the shares by their key: the share, its number of pairs, and the
-    steps between keys, those between contexts and the ``extra`` values, compressed."""
-    share = pairs % shares
+def deal(shares: int, keys: np.ndarray, *values: np.ndarray) -> Iterator[tuple]:
+    """Deal sorted keys with their values over the shares: the share, its number of keys, and
+    keys and values compressed. Of the keys and the first values the steps are kept."""
+    share = (keys % shares).astype(np.min_scalar_type(shares))
     order = np.argsort(share, kind="stable")
     ends = np.cumsum(np.bincount(share, minlength=shares))
-    for k, own in enumerate(np.split(order, ends[:-1])):
-        if len(own):
-            yield k, len(own), pack(np.diff(pairs[own], prepend=0)), pack(np.diff(context[own], prepend=0)), pack(extra[own])
+    columns = [v[order] for v in (keys, *values)]
+    for k, (a, b) in enumerate(zip(np.append(0, ends), ends)):
+        if a < b:
+            yield k, b - a, *pack_columns([c[a:b] for c in columns])
 
 
-def unpack_pairs(table: pa.Table) -> tuple[list[np.ndarray], ...]:
+def pack_columns(columns: list[np.ndarray]) -> list[bytes | None]:
+    """Compress up to four columns of whole numbers or doubles."""
+    columns = [c.view(np.int64) if c.dtype == np.float64 else c for c in columns]
+    return [pack(np.diff(c, prepend=0) if i < 2 else c) for i, c in enumerate(columns)] + [None] * (4 - len(columns))
+
+
+def unpack_columns(table: pa.Table, count: int) -> tuple[np.ndarray, ...]:
+    """The first ``count`` columns of all rows, one after the other."""
     sizes = table["size"].to_pylist()
-    pairs, context = ([np.cumsum(v) for v in unpack(table[name], sizes)] for name in ("pairs", "contexts"))
-    return pairs, context, unpack(table["extra"], sizes)
+    columns = [unpack(table[name], sizes) for name in _COLUMNS[:count]]
+    return tuple(np.concatenate([np.zeros(0, np.int64), *(map(np.cumsum, c) if i < 2 else c)]) for i, c in enumerate(columns))
+
 
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the values, and where in it each distinct value begins."""
+    order = np.argsort(values)
+    ranked = values[order]
+    return order, np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1])[:len(ranked)])
 
-PACKED = "share int, size int, pairs binary, contexts binary, extra binary"
-_PACKED_NAMES = ["share", "size", "pairs", "contexts", "extra"]
-_PACKED_TYPES = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+
+_COLUMNS = ["keys", "first", "second", "third"]
+_PACKED = {"share": pa.int32(), "size": pa.int32()} | dict.fromkeys(_COLUMNS, pa.binary())
 
 
 def _spellings(words: Words, which: np.ndarray) -> pa.Array:
@@ -108,11 +124,14 @@ def word_counts(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches, size=COUNT_SLICE):
             words = scan(texts)
-            word, text, hashes, _ = tokens_of(words)
+            word, text, hashes = tokens_of(words)
             learned = part.column(1).to_numpy(zero_copy_only=False)[text]
-            kinds, sample, codes = np.unique(hashes, return_index=True, return_inverse=True)
+            kinds = pa.array(hashes).dictionary_encode()
+            codes = kinds.indices.to_numpy()
+            # Kinds are numbered as they come, so each is met first where the numbers reach a new height.
+            sample = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kinds), _spellings(words, word[sample]), pa.array(np.bincount(codes, learned).astype(np.int64))],
+                [kinds.dictionary, _spellings(words, word[sample]), pa.array(np.bincount(codes, learned).astype(np.int64))],
                 ["word", "spelling", "count"])
 
     return (docs.select("text", "train").mapInArrow(run, "word long, spelling binary, count long")
@@ -124,37 +143,36 @@ def repeated_pairs(docs: DataFrame, keys: Broadcast, shares: int) -> DataFrame:
     how often (``n``). Words are numbered as in :func:`numbers`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
-            _, text, hashes, context = tokens_of(scan(texts))
+            _, text, hashes = tokens_of(scan(texts))
             learned = part.column(1).to_numpy(zero_copy_only=False)[text].astype(bool)
-            word, context = numbers(keys.value, hashes[learned]), numbers(keys.value, context[learned])
-            pairs, sample, n = np.unique(pair_key(word, context), return_index=True, return_counts=True)
-            packed = list(pack_pairs(pairs, context[sample], n, shares))
-            if packed:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed, strict=True), _PACKED_TYPES, strict=True)],
-                                                 _PACKED_NAMES)
+            word, context = (v[learned] for v in numbers(keys.value, hashes))
+            pairs = pair_key(word, context)
+            order, begin = runs(pairs)
+            sample = order[begin]
+            yield from _packs(_PACKED, deal(shares, pairs[sample], context[sample], np.diff(begin, append=len(order))))
 
     def add(table: pa.Table) -> pa.Table:
-        pairs, context, n = map(np.concatenate, unpack_pairs(table))
-        kinds, sample, codes = np.unique(pairs, return_index=True, return_inverse=True)
-        n = np.bincount(codes, n).astype(np.int64)
-        several, context = n > 1, context[sample]
-        return pa.table({"context": context[several], "word": pair_key(kinds, context)[several], "n": n[several]})
+        pairs, context, n = unpack_columns(table, 3)
+        order, begin = runs(pairs)
+        n = np.add.reduceat(n[order], begin)
+        sample, n = order[begin][n > 1], n[n > 1]
+        return pa.table({"context": context[sample], "word": pair_key(pairs[sample], context[sample]), "n": n})
 
-    return docs.select("text", "train").mapInArrow(run, PACKED).groupBy("share").applyInArrow(add, "context long, word long, n long")
+    return docs.select("text", "train").mapInArrow(run, _schema(_PACKED)).groupBy("share").applyInArrow(add, "context long, word long, n long")
 
 
 def frequent(table: DataFrame, key: str, *values: str) -> tuple[int, tuple[np.ndarray, ...]]:
-    """The rows with the highest ``seen``, at most ``COMMON``: the power of two that their
-    ``seen`` reaches, and their sorted keys with the values."""
-    levels = table.groupBy(F.floor(F.log2("seen")).cast("int").alias("level")).count().orderBy(F.desc("level")).collect()
-    floor, held = 62, 0
-    for row in levels:
-        held += row["count"]
+    """The rows with the highest ``seen``, at most ``COMMON``: the least ``seen`` among them, and
+    their sorted keys with the values."""
+    levels = table.groupBy(F.floor(8 * F.log2("seen")).alias("level")).agg(F.count("*").alias("rows"), F.min("seen").alias("least"))
+    floor, held = 1 << 62, 0
+    for row in levels.orderBy(F.desc("level")).collect():
+        held += row["rows"]
         if held > COMMON:
             break
-        floor = row["level"]
-    rows = table.where(F.col("seen") >= F.lit(1 << floor)).select(key, *values).toArrow().sort_by(key)
-    return 1 << floor, tuple(rows[name].to_numpy() for name in (key, *values))
+        floor = row["least"]
+    rows = table.where(F.col("seen") >= F.lit(floor)).select(key, *values).toArrow().sort_by(key)
+    return floor, tuple(rows[name].to_numpy() for name in (key, *values))
 
 
 def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,10 +183,14 @@ def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return near, keys[near] == wanted
 
 
-def numbers(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The place of each word among the frequent ones; other words keep their hash."""
-    at, held = look_up(keys, hashes)
-    return np.where(held, at, hashes)
+def numbers(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each token among the frequent words, or its hash if it is rare, and the same
+    of the token before. Texts begin after an end."""
+    hashes = np.append(END.view(np.int64), hashes)
+    order = np.argsort(hashes)
+    at, held = look_up(keys, hashes[order])
+    hashes[order[held]] = at[held]
+    return hashes[1:], hashes[:-1]
 
 
 def _letters(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -368,7 +390,7 @@ class Restaurants:
         own[found["word"].to_numpy()], after[found["word"].to_numpy()] = found["own"].to_numpy(), found["after"].to_numpy()
         guests = np.round(self.count - own).astype(np.int64)
         rare = self.others.where("count > 1").join(saved.where(~self.is_held("word")), "word", "left").select(
-            "word", "count", "base", F.round(F.col("count") - F.coalesce("own", F.lit(0.0))).cast("long").alias("n"),
+            "word", "count", "base", F.rint(F.col("count") - F.coalesce("own", F.lit(0.0))).cast("long").alias("n"),
             (F.col("count") - F.coalesce("after", F.lit(0.0))).alias("taken"))
         if self.above_discount is None:
             one, two = rare.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
@@ -394,56 +416,57 @@ class Restaurants:
             "word", "count", _openness(self.discount, F.col("taken")).alias("opened"),
             above(F.col("n"), F.col("tables"), F.col("base")).alias("above"))
 
-    def fill(self, rows: DataFrame, then: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch, more: str = "") -> DataFrame:
-        """Add to rows with a ``context`` and a ``word`` the ``customers`` and ``opened`` of the
-        context, and the ``count`` and ``above`` of the word, as far as they are frequent."""
-        held, size = self.held, self.size
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            count, opened, above = held.value
-            for batch in batches:
-                for key, first, second, values in (("context", "customers", "opened", opened), ("word", "count", "above", above)):
-                    at = batch.column(batch.schema.get_field_index(key)).to_numpy()
-                    rare = (at < 0) | (at >= size)
-                    at = np.where(rare, 0, at)
-                    for name, column in ((first, count), (second, values)):
-                        batch = batch.append_column(name, pa.array(column[at] if size else np.zeros(len(at), column.dtype), mask=rare))
-                yield then(batch)
-
-        return rows.mapInArrow(run, f"{_fields(rows)}, customers long, opened double, count long, above double{more}")
-
-    def join(self, rows: DataFrame) -> DataFrame:
-        """The same columns for rows in which the word or its context is rare."""
-        rows = self.fill(rows.where(~(self.is_held("context") & self.is_held("word"))))
-        for key, first, second in (("context", "customers", "opened"), ("word", "count", "above")):
-            other = self.rest.select(F.col("word").alias(key), F.col("count").alias(first), second)
-            rows = rows.where(self.is_held(key)).unionByName(rows.where(~self.is_held(key)).drop(first, second).join(other, key))
+    def join(self, rows: DataFrame, rest: DataFrame) -> DataFrame:
+        """Add to rows with a ``context`` and a ``word`` the ``opened`` of the context and the
+        ``above`` of the word from ``rest``; both are null for frequent words."""
+        for key, name in (("context", "opened"), ("word", "above")):
+            other = rest.select(F.col("word").alias(key), name)
+            rows = rows.where(self.is_held(key)).withColumn(name, F.lit(None).cast("double")).unionByName(
+                rows.where(~self.is_held(key)).join(other, key))
         return rows
 
 
 def seat_pairs(several: DataFrame, words: Restaurants) -> DataFrame:
     """Seat the customers of pairs that occur more than once, and add their ``tables``."""
     seated = several.withColumn("tables", F.lit(1.0))
-    frequent_pairs = several.where(words.is_held("context") & words.is_held("word"))
-    keys = words.keys
+    keys, size = words.keys, words.size
     for sweep in range(BURN_IN + 1):
         words.update(seated, sweep)
-        discount, seatings = words.discount, SEATINGS if sweep == BURN_IN else 1
 
-        def take(batch: pa.RecordBatch, discount: float = discount, seatings: int = seatings, sweep: int = sweep) -> pa.RecordBatch:
-            weight = pc.multiply(batch.column("opened"), batch.column("above"))
-            return seat_batch(batch.append_column("weight", weight), keys.value, discount, seatings, sweep)
-
-        rare = words.join(several).withColumn("weight", F.col("opened") * F.col("above"))
-        columns = ["context", "word", "n", "tables"]
-        seated = stored(words.fill(frequent_pairs, take, ", weight double, tables double").select(columns).union(
-            seat_rows(rare, keys, discount, seatings, sweep).select(columns)))
+        def take(batches: Iterator[pa.RecordBatch], held: Broadcast = words.held, discount: float = words.discount,
+                 seatings: int = SEATINGS if sweep == BURN_IN else 1, sweep: int = sweep) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    weight = np.ones(batch.num_rows)
+                    for key, name, values in (("context", "opened", held.value[1]), ("word", "above", held.value[2])):
+                        number, own = batch.column(key).to_numpy(), batch.column(name).to_numpy(zero_copy_only=False).copy()
+                        frequent_ones = np.flatnonzero((number >= 0) & (number < size))
+                        own[frequent_ones] = values[number[frequent_ones]]
+                        weight *= own
+                    rows = batch.select(["context", "word", "n"])
+                    yield seat_batch(rows.append_column("weight", pa.array(weight)), keys.value, discount, seatings, sweep).select(
+                        ["context", "word", "n", "tables"])
+
+        # Words met once have no pair that occurs more often.
+        seated = stored(words.join(several, words.rest.where("count > 1")).mapInArrow(take, "context long, word long, n long, tables double"))
     words.update(seated, BURN_IN + 1)
     return seated
 
 
-_SUMS = {"row": pa.int64(), "doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
-_FOUND = "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, context long, word long, mass double"
+#: What a row between the steps of scoring holds: a document with its sums; pairs or words that a
+#: run of documents asks for, or their answers; scores of its documents; or what is known of pairs or words.
+_KINDS = _DOCUMENT, _PAIRS, _WORDS, _SCORES, _SEATED, _KNOWN = range(6)
+_SUMS = {"doc_id": pa.int64(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+#: ``part`` numbers a run of documents, and ``row`` the documents in it.
+_SENT = {"part": pa.int64(), "kind": pa.int32(), "row": pa.int64()} | _SUMS | _PACKED
+
+
+def _packs(types: dict[str, pa.DataType], packs: Iterator[tuple], /, **same: int) -> Iterator[pa.RecordBatch]:
+    """Rows of compressed columns, in which the columns named in ``same`` have one value."""
+    packs = list(packs)
+    if packs:
+        columns = dict(zip(_PACKED, zip(*packs, strict=True), strict=True)) | {name: [v] * len(packs) for name, v in same.items()}
+        yield from _table(len(packs), types, **columns).to_batches()
 
 
 def _table(size: int, types: dict[str, pa.DataType], /, **values: np.ndarray) -> pa.Table:
@@ -451,6 +474,38 @@ def _table(size: int, types: dict[str, pa.DataType], /, **values: np.ndarray) ->
     return pa.table({name: pa.array(values[name], kind) if name in values else pa.nulls(size, kind) for name, kind in types.items()})
 
 
+def _schema(types: dict[str, pa.DataType]) -> str:
+    names = {pa.int32(): "int", pa.int64(): "long", pa.float64(): "double", pa.binary(): "binary"}
+    return ", ".join(f"{name} {names[kind]}" for name, kind in types.items())
+
+
+def by_kind(sent: pa.Table) -> list[pa.Table]:
+    return [sent.filter(pc.equal(sent["kind"], kind)) for kind in _KINDS]
+
+
+def spans(packs: pa.Table) -> Iterator[tuple[int, int, int]]:
+    """The run of documents of each row, and where its values begin and end among all."""
+    ends = np.cumsum(packs["size"].to_numpy())
+    return zip(packs["part"].to_pylist(), np.append(0, ends[:-1]), ends, strict=True) if len(ends) else iter(())
+
+
+def deal_rows(rows: DataFrame, kind: int, shares: int) -> DataFrame:
+    """Compress rows of whole numbers and doubles, dealt over the shares by their first column."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in itertools.chain(batches, [None]):
+            if batch is not None:
+                held.append(batch)
+                size += batch.num_rows
+            if size and (batch is None or size >= DEALT_ROWS):
+                columns = [c.to_numpy() for c in pa.Table.from_batches(held).columns]
+                order = np.argsort(columns[0])
+                yield from _packs(_SENT, deal(shares, *(c[order] for c in columns)), kind=kind)
+                held, size = [], 0
+
+    return rows.mapInArrow(run, _schema(_SENT))
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Learn from the rows of ``docs`` (doc_id, text, train) where ``train`` holds, and score all.
 
@@ -458,6 +513,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     training documents have), ``train_tokens``, ``base_score`` (log10 probability under
     add-one word frequencies) and ``score`` (under the model). Null texts count as empty.
     Every row is a document of its own, also if it shares its id with others or has none.
+
+    What is not held in memory, pairs and rare words, is asked for by runs of documents at once:
+    the questions go to the share that knows the answer, and the answers back to the run.
     """
     table = stored(add_base(stored(word_counts(docs))))
     n, v = table.where("count > 0").agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
@@ -469,72 +527,102 @@ def score_documents(docs: DataFrame) -> DataFrame:
     pairs = seated.select(F.expr(PAIR_KEY).alias("pair"), F.col("n").alias("seen"), "tables", both.alias("held"))
     level, common = frequent(pairs.where("held").withColumn("mass", F.col("seen") - discount * F.col("tables")), "pair", "mass")
     shared = docs.sparkSession.sparkContext.broadcast(common)
-    sent = _SUMS | dict(zip(_PACKED_NAMES, _PACKED_TYPES, strict=True))
-    found_types = _SUMS | {"context": pa.int64(), "word": pa.int64(), "mass": pa.float64()}
+
+    def is_held(number: np.ndarray) -> np.ndarray:
+        return (number >= 0) & (number < size)
 
     def probability(mass: np.ndarray, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         count, opened, above = held.value
         return np.log10((mass + opened[context] * above[word]) / (CONCENTRATION + count[context]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 33
         for part, texts in text_slices(batches):
-            _, owner, hashes, context = tokens_of(scan(texts))
-            word, context, many = numbers(keys.value, hashes), numbers(keys.value, context), len(texts)
-            known = np.flatnonzero((word >= 0) & (word < size))
+            _, owner, hashes = tokens_of(scan(texts))
+            (word, context), many = numbers(keys.value, hashes), len(texts)
+            frequent_word = is_held(word)
+            known = np.flatnonzero(frequent_word)
             count = held.value[0][word[known]]
             pair = pair_key(word, context)
+            order = np.argsort(pair)
+            pair = pair[order]
             near, ready = look_up(shared.value[0], pair)
-            own = probability(shared.value[1][near[ready]], context[ready], word[ready])
-            rows = row + np.arange(many)
-            yield from _table(many, sent, row=rows, doc_id=part.column(0), share=rows % shares, n_tokens=np.bincount(owner, minlength=many),
-                              n_known=np.bincount(owner[known], count > 0, many).astype(np.int64),
-                              base_score=np.bincount(owner[known], np.log10((count + 1) / (n + v + 1)), many),
-                              score=np.bincount(owner[ready], own, many)).to_batches()
-            left = np.flatnonzero(~ready)
-            left = left[np.argsort(pair[left], kind="stable")]
+            at, left = order[ready], order[~ready]
+            yield from _table(
+                many, _SENT, part=np.full(many, first), kind=np.full(many, _DOCUMENT), row=np.arange(many), doc_id=part.column(0),
+                share=(first + np.arange(many)) % shares, n_tokens=np.bincount(owner, minlength=many),
+                n_known=np.bincount(owner[known], count > 0, many).astype(np.int64),
+                base_score=np.bincount(owner[known], np.log10((count + 1) / (n + v + 1)), many),
+                score=np.bincount(owner[at], probability(shared.value[1][near[ready]], context[at], word[at]), many)).to_batches()
             learned = part.column(2).to_numpy(zero_copy_only=False).astype(np.int64)[owner[left]]
-            packed = list(pack_pairs(pair[left], context[left], 2 * owner[left] + learned, shares))
-            if packed:
-                yield from _table(len(packed), sent, row=np.full(len(packed), row),
-                                  **dict(zip(_PACKED_NAMES, zip(*packed, strict=True), strict=True))).to_batches()
-            row += many
-
-    def finish(sent: pa.Table, seated: pa.Table) -> pa.Table:
-        """Score the pairs of one share; those with a rare word are left to a join."""
-        whole = pc.is_null(sent["size"])
-        out, sent = [sent.filter(whole).select(list(_SUMS))], sent.filter(pc.invert(whole))
-        if sent.num_rows:
-            pair, context, extra = unpack_pairs(sent)
-            row = np.concatenate([first + (e >> 1) for first, e in zip(sent["row"].to_pylist(), extra, strict=True)])
-            pair, context, extra = map(np.concatenate, (pair, context, extra))
-            kinds, codes = np.unique(pair, return_inverse=True)
-            customers = np.bincount(codes, extra & 1)
-            tables = np.minimum(customers, 1)
-            at, here = look_up(kinds, seated["pair"].to_numpy())
-            tables[at[here]] = seated["tables"].to_numpy()[here]
-            mass, word = (customers - discount * tables)[codes], pair_key(pair, context)
-            ready = (context >= 0) & (context < size) & (word >= 0) & (word < size)
-            rows, owner = np.unique(row[ready], return_inverse=True)
-            out.append(_table(len(rows), _SUMS, row=rows, score=np.bincount(owner, probability(mass[ready], context[ready], word[ready]), len(rows))))
-            rare = ~ready
-            out.append(_table(rare.sum(), found_types, row=row[rare], context=context[rare], word=word[rare], mass=mass[rare]))
-        return pa.concat_tables([*out, _table(0, found_types)], promote_options="default").select(list(found_types))
-
-    fields = ", ".join(f"{name} {'double' if kind == pa.float64() else 'long'}" for name, kind in _SUMS.items())
-    seated = pairs.where(~F.col("held") | (F.col("seen") < F.lit(level))).select((F.expr(f"pmod(pair, {shares})")).cast("int").alias("share"), "pair", "tables")
-    found = stored(docs.select("doc_id", "text", "train").mapInArrow(run, f"{fields}, {PACKED}").groupBy("share").cogroup(
-        seated.groupBy("share")).applyInArrow(finish, _FOUND))
-    p = (F.col("mass") + F.col("opened") * F.col("above")) / (CONCENTRATION + F.col("customers"))
-    unknown = ~words.is_held("word")
-    rare = words.join(found.where("word IS NOT NULL").select("row", "context", "word", "mass")).select(
-        "row", F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("n_tokens"),
-        (unknown & (F.col("count") > 0)).cast("long").alias("n_known"),
-        F.when(unknown, F.log10((F.col("count") + 1) / F.lit(n + v + 1))).otherwise(0.0).alias("base_score"), F.log10(p).alias("score"))
-    return found.where("word IS NULL").select(*_SUMS).union(rare).groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"),
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score")).drop("row")
+            yield from _packs(_SENT, deal(shares, pair[~ready], context[left], 2 * owner[left] + learned), part=first, kind=_PAIRS)
+            yield from _packs(_SENT, deal(shares, np.unique(word[~frequent_word])), part=first, kind=_WORDS)
+            first += many
+
+    def answer(sent: pa.Table) -> pa.Table:
+        """Score the pairs of one share; those with a rare word are sent back with what is known of it."""
+        of, out = by_kind(sent), []
+        pair, context, extra = unpack_columns(of[_PAIRS], 3)
+        order, begin = runs(pair)
+        if len(order):
+            customers = np.add.reduceat(extra[order] & 1, begin)
+            tables = np.minimum(customers, 1).astype(float)
+            found, seats = unpack_columns(of[_SEATED], 2)
+            at, here = look_up(pair[order[begin]], found)
+            tables[at[here]] = seats.view(np.float64)[here]
+            mass = np.empty(len(order))
+            mass[order] = np.repeat(customers - discount * tables, np.diff(begin, append=len(order)))
+            word, owner = pair_key(pair, context), extra >> 1
+            ready = is_held(context) & is_held(word)
+            score = np.zeros(len(order))
+            score[ready] = probability(mass[ready], context[ready], word[ready])
+            for part, a, b in spans(of[_PAIRS]):
+                sums, rare = np.bincount(owner[a:b], score[a:b]), a + np.flatnonzero(~ready[a:b])
+                rows = np.flatnonzero(sums)
+                out += [(part, _SCORES, rows, sums[rows]), (part, _PAIRS, owner[rare], context[rare], word[rare], mass[rare])]
+        asked, = unpack_columns(of[_WORDS], 1)
+        known = unpack_columns(of[_KNOWN], 4)
+        order = np.argsort(known[0])
+        at = order[look_up(known[0][order], asked)[0]]
+        out += [(part, _WORDS, *(c[at[a:b]] for c in known)) for part, a, b in spans(of[_WORDS])]
+        out = [(part, kind, len(columns[0]), *pack_columns(columns)) for part, kind, *columns in out if len(columns[0])]
+        names = ["part", "kind", "size", *_COLUMNS]
+        return pa.concat_tables([of[_DOCUMENT].select(list(_SENT)), _table(len(out), _SENT, **dict(zip(names, zip(*out, strict=True))))])
+
+    def total(sent: pa.Table) -> pa.Table:
+        """Add up the scores of a run of documents, those of rare words included."""
+        of = by_kind(sent)
+        own = of[_DOCUMENT].sort_by("row")
+        many = own.num_rows
+        row, score = unpack_columns(of[_SCORES], 2)
+        score = own["score"].to_numpy() + np.bincount(row, score.view(np.float64), many)
+        row, context, word, mass = unpack_columns(of[_PAIRS], 4)
+        rare, *values = unpack_columns(of[_WORDS], 4)
+        order = np.argsort(rare)
+
+        def value(number: np.ndarray, which: int) -> np.ndarray:
+            common, out = is_held(number), np.empty(len(number))
+            out[common] = held.value[which][number[common]]
+            out[~common] = values[which].view(np.float64 if which else np.int64)[order[look_up(rare[order], number[~common])[0]]]
+            return out
+
+        p = (mass.view(np.float64) + value(context, 1) * value(word, 2)) / (CONCENTRATION + value(context, 0))
+        unknown = ~is_held(word)
+        count = value(word[unknown], 0)
+        return pa.table({
+            "doc_id": own["doc_id"],
+            "n_tokens": own["n_tokens"],
+            "n_known": own["n_known"].to_numpy() + np.bincount(row[unknown], count > 0, many).astype(np.int64),
+            "train_tokens": np.full(many, n, np.int64),
+            "base_score": own["base_score"].to_numpy() + np.bincount(row[unknown], np.log10((count + 1) / (n + v + 1)), many),
+            "score": score + np.bincount(row, np.log10(p), many)})
+
+    seated = pairs.where(~F.col("held") | (F.col("seen") < F.lit(level))).select("pair", "tables")
+    known = words.rest.select("word", "count", "opened", "above")
+    sent = docs.select("doc_id", "text", "train").mapInArrow(ask, _schema(_SENT)).union(
+        deal_rows(seated, _SEATED, shares)).union(deal_rows(known, _KNOWN, shares))
+    return stored(sent.groupBy("share").applyInArrow(answer, _schema(_SENT)).groupBy("part").applyInArrow(
+        total, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
 
 
 def perplexity(scored: DataFrame) -> float:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import hilbert_search, language_model, shingle_join, toxicity, url_filter
@@ -190,6 +191,25 @@ def test_language_model_keeps_no_pairs_met_once(spark, monkeypatch):
     assert kept and max(kept) < 400
 
 
+def test_memory_for_frequent_entries_is_used_though_many_are_about_as_frequent(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON", 20)
+    table = spark.createDataFrame([(i, 33 + i) for i in range(30)], "word long, seen long")
+    least, (words, seen) = language_model.frequent(table, "word", "seen")
+    assert 10 < len(words) <= 20 and list(seen) == list(range(least, 63))
+
+
+def test_dealt_columns_come_back_whole():
+    choose = np.random.default_rng(3)
+    keys = np.sort(choose.integers(-2**63, 2**63 - 1, 1000))
+    values = choose.integers(0, 9, 1000), choose.normal(size=1000)
+    packs = list(language_model.deal(7, keys, *values))
+    table = pa.table(dict(zip(["share", "size", "keys", "first", "second", "third"], zip(*packs, strict=True), strict=True)))
+    got = language_model.unpack_columns(table, 3)
+    order = np.argsort(got[0])
+    assert table["size"].to_pylist() == np.bincount(keys % 7).tolist()
+    assert all((a[order] == b).all() for a, b in zip((*got[:2], got[2].view(np.float64)), (keys, *values), strict=True))
+
+
 def test_rare_letters_count_in_spelling_whatever_is_held_in_memory(spark, monkeypatch):
     rows = [(i, f"{chr(97 + i % 26)}{i * i}x{i}".encode(), i % 3) for i in range(300)]
     words = spark.createDataFrame(rows, "word long, spelling binary, count long")
