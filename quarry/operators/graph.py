customer_identities: find customers in fewer and smaller shuffles

Symptom: Joining identifiers into customers shuffled about 15 times what it read.
Evidence: 142,699 subscriber and 90,414 ticket lines (0.04 GB) shuffled 623 MB, used 1329 CPU seconds per GB and 0.62 GB of disk. Every round shuffled all links in both directions twice, since the new labels were worked out twice, and all labels again to see what changed.
Fix: The connected components keep each link once, from the larger identifier to the smaller, and every step joins the links once with the smallest parent of each identifier. What moved is marked in the same pass, and identifiers without links stay out until the end. Nothing is broadcast by hand.
Effect: at 1 GB of input CPU 1927 -> 791 s, shuffle 9.78 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 210 -> 126 MB; at 6 GB of input CPU 8486 -> 3140 s, shuffle 59.62 -> 15.76 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.87 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 1767 -> 924 s, shuffle 9.78 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 210 -> 126 MB.

@@ -8,38 +8,34 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id",
-                         src: str = "src", dst: str = "dst", jump: bool = True) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its component.
 
-    Minimum-label propagation: each round every node takes the smallest label among
-    itself and its neighbours; with ``jump`` it then also takes its label's label, which
-    is in the same component and shortens long chains geometrically instead of one step
-    per round. Each round is a join and an aggregate (plus one join to jump); labels are
-    checkpointed to the shared folder every round, so the plan never grows and a lost
-    executor only repeats the current round. Rounds go on until no label changes, however
-    long the chains are.
+    Every edge is kept once, from its larger end to its smaller one, the parent. Two steps take
+    turns: a node with several parents keeps the smallest and hangs the others below it, and
+    every node moves up to the smallest parent of its parent, which halves long chains. Edges
+    never grow in number, and each step is one join with the smallest parents, checkpointed so
+    that the plan never grows. Once neither step moves an edge, every parent is the smallest
+    node of its component. Nodes without edges take no part until the end.
     """
     checkpoint_dir(nodes.sparkSession)
-    ends = F.explode(F.array(F.struct(F.col(src).alias("_a"), F.col(dst).alias("_b")),
-                             F.struct(F.col(dst).alias("_a"), F.col(src).alias("_b"))))
-    links = edges.select(ends.alias("_e")).select("_e._a", "_e._b").distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col(node).alias("_id"), F.col(node).alias("_label")).distinct()
-    labels = labels.checkpoint(eager=True)
-    while True:
-        offered = links.join(labels, links["_a"] == labels["_id"]).select(
-            F.col("_b").alias("_id"), F.col("_label"))
-        updated = labels.union(offered).groupBy("_id").agg(F.min("_label").alias("_label"))
-        if jump:
-            hop = updated.select(F.col("_id").alias("_via"), F.col("_label").alias("_hop"))
-            updated = (updated.join(hop, updated["_label"] == hop["_via"], "left")
-                       .select("_id", F.least("_label", F.coalesce("_hop", "_label")).alias("_label")))
-        updated = updated.checkpoint(eager=True)
-        changed = (updated.join(labels.withColumnRenamed("_label", "_old"), "_id")
-                   .where(F.col("_label") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels.select(F.col("_id").alias(node), F.col("_label").alias("component"))
+    links = edges.select(F.greatest(src, dst).alias("_id"), F.least(src, dst).alias("_parent")).where("_id <> _parent").distinct().checkpoint()
+    still, merge = 0, True
+    while still < 2:
+        smallest = links.groupBy(F.col("_id").alias("_of")).agg(F.min("_parent").alias("_least"))
+        if merge:
+            other = F.col("_parent") != F.col("_least")
+            moved = links.join(smallest, F.col("_id") == F.col("_of")).select(
+                F.when(other, F.col("_parent")).otherwise(F.col("_id")).alias("_id"), F.col("_least").alias("_parent"), other.alias("_moved"))
+        else:
+            moved = links.join(smallest, F.col("_parent") == F.col("_of"), "left").select(
+                "_id", F.coalesce("_least", "_parent").alias("_parent"), F.col("_least").isNotNull().alias("_moved"))
+        moved = moved.checkpoint()
+        still = still + 1 if moved.where("_moved").isEmpty() else 0
+        links, merge = moved.select("_id", "_parent"), not merge
+    roots = links.groupBy("_id").agg(F.min("_parent").alias("_parent"))
+    return nodes.select(node).distinct().join(roots, F.col(node) == F.col("_id"), "left").select(
+        node, F.coalesce("_parent", node).alias("component")).checkpoint()
 
 
 def core_numbers(nodes: DataFrame, edges: DataFrame, node: str = "id", src: str = "src", dst: str = "dst") -> DataFrame:
