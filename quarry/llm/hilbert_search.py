op7_nearest_neighbours: compare the queries of a block together

Symptom: Finding neighbours spent most of its time in Python, although the vectors are few and short.
Evidence: 51,282 vectors used 5744 CPU seconds per GB; the Python workers took 4010 seconds per GB. A profile of one block shows more than half of its time in building a small table for every query.
Fix: The queries of a block are compared with its vectors by one matrix product at a time, of limited size, and the block gives one table. Exact scores and ties are settled as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 346 -> 263 s, shuffle 1.32 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 3996 -> 1755 s, shuffle 13.37 -> 12.78 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.02 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 303 -> 228 s, shuffle 1.08 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -25,6 +25,8 @@ CURVES, RANGES = 32, 48
 DIRECTIONS, BITS = 8, 6
 #: Vectors and queries that one task compares at a time.
 VECTOR_BLOCK, QUERY_BLOCK = 20_000, 5_000
+#: Inner products held at a time while a block is compared.
+PRODUCTS = 1 << 18
 QUERY_STEP, NEIGHBOURS = 20, 20
 
 
@@ -101,23 +103,33 @@ def compare_block(rows: pd.DataFrame, k: int) -> pd.DataFrame:
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
     ids = rows["vec_id"].to_numpy()
     vectors = np.stack(rows["vector"].to_list())
-    order = np.flatnonzero(~is_query)
-    order = order[np.argsort(ids[order], kind="stable")]
-    others, other_ids = vectors[order], ids[order]
-    found = []
-    for q in np.flatnonzero(is_query):
-        rough = others @ vectors[q]
-        rough[other_ids == ids[q]] = -np.inf
-        if len(rough) > k:
-            # The last bits of a matrix product depend on the position, so ties are kept here.
-            near = np.flatnonzero(rough >= np.partition(rough, -k)[-k] - 1e-9 * max(1.0, np.abs(rough[np.isfinite(rough)]).max(initial=0)))
-        else:
-            near = np.arange(len(rough))
-        near = near[np.isfinite(rough[near])]
-        exact = (others[near] * vectors[q]).sum(axis=1)
-        best = np.lexsort((other_ids[near], -exact))[:k]
-        found.append(pd.DataFrame({"query_id": ids[q], "vec_id": other_ids[near][best], "score": exact[best]}))
-    return pd.concat(found)
+    others, other_ids = vectors[~is_query], ids[~is_query]
+    asked, asked_ids = vectors[is_query], ids[is_query]
+    step = max(1, PRODUCTS // len(others))
+    found = [_best(asked[i:i + step], asked_ids[i:i + step], others, other_ids, k) for i in range(0, len(asked), step)]
+    query_id, vec_id, score = (np.concatenate(c) for c in zip(*found, strict=True))
+    return pd.DataFrame({"query_id": query_id, "vec_id": vec_id, "score": score})
+
+
+def _best(asked: np.ndarray, asked_ids: np.ndarray, others: np.ndarray, other_ids: np.ndarray,
+          k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query id, vector id and exact score of the ``k`` best of ``others`` for each query."""
+    rough = asked @ others.T
+    rough[asked_ids[:, None] == other_ids] = -np.inf
+    usable = np.isfinite(rough)
+    if len(others) > k:
+        # The last bits of a matrix product depend on the position, so ties are kept here.
+        slack = 1e-9 * np.maximum(1.0, np.abs(rough).max(axis=1, initial=0, where=usable))
+        usable &= rough >= (np.partition(rough, -k, axis=1)[:, -k] - slack)[:, None]
+    query, other = np.nonzero(usable)
+    exact = np.empty(len(query))
+    for i in range(0, len(query), VECTOR_BLOCK):  # nearly equal scores may leave very many
+        part = slice(i, i + VECTOR_BLOCK)
+        exact[part] = (others[other[part]] * asked[query[part]]).sum(axis=1)
+    order = np.lexsort((other_ids[other], -exact, query))
+    place = np.arange(len(order)) - np.searchsorted(query, query)
+    best = order[place < k]
+    return asked_ids[query[best]], other_ids[other[best]], exact[best]
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, curves: int = CURVES) -> DataFrame:

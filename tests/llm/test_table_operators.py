@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -240,3 +241,21 @@ def test_nearest_vectors_recall_and_ties(spark):
         hits += len({i for _, i in sorted(scores)[:10]} & {r.vec_id for r in found if r.query_id == q})
     assert hits >= 0.9 * 300 and len(found) == 300
     assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 140] == list(range(100, 110))
+
+
+@pytest.mark.parametrize("others, k", [(90, 7), (5, 7)])
+def test_a_block_compared_in_parts_keeps_exact_scores_and_ties(monkeypatch, others, k):
+    """Small whole numbers give many equal scores; ids repeat, and queries stand among the vectors."""
+    draw = np.random.default_rng(others)
+    vectors, ids = draw.integers(-2, 3, (others + 12, 4)).astype(float), draw.integers(0, 80, others + 12)
+    is_query = draw.permutation(np.arange(others + 12) < 12)
+    rows = pd.DataFrame({"query": is_query, "vec_id": ids, "vector": list(vectors)})
+    want = []
+    for q in np.flatnonzero(is_query):
+        scores = sorted((-float(vectors[q] @ vectors[o]), int(ids[o])) for o in np.flatnonzero(~is_query) if ids[o] != ids[q])
+        want += [(int(ids[q]), o, -score) for score, o in scores[:k]]
+    for products, gathered in ((hilbert_search.PRODUCTS, hilbert_search.VECTOR_BLOCK), (2 * others, 10), (1, 1)):
+        monkeypatch.setattr(hilbert_search, "PRODUCTS", products)
+        monkeypatch.setattr(hilbert_search, "VECTOR_BLOCK", gathered)
+        assert list(hilbert_search.compare_block(rows, k).itertuples(index=False, name=None)) == want
+    assert hilbert_search.compare_block(rows[is_query], k).empty and hilbert_search.compare_block(rows[~is_query], k).empty
