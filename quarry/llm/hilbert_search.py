op7_nearest_neighbours: drop copies of equal vectors once instead of three times

Symptom: The vectors were read, shuffled and sorted again for every pass over them.
Evidence: 51,282 vectors led to 307,692 rows read and 911 MB shuffled, since leaving out surplus copies of equal vectors was worked out for the measures, for the borders and for the search.
Fix: The remaining vectors are checkpointed and every pass reads them from there.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 346 -> 263 s, shuffle 1.32 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 155 -> 155 MB; at 6 GB of input CPU 3996 -> 1755 s, shuffle 13.37 -> 12.78 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.02 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 310 -> 310 MB; with hot keys, at 0.6 GB of input CPU 303 -> 228 s, shuffle 1.08 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 189 -> 189 MB.

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_dir
+
 CURVES, RANGES = 32, 48
 DIRECTIONS, BITS = 8, 6
 #: Vectors and queries that one task compares at a time.
@@ -142,7 +144,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS,
     """
     spark = vectors.sparkSession
     copies = Window.partitionBy("vector").orderBy("vec_id")
-    vectors = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+    checkpoint_dir(spark)
+    vectors = vectors.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy").checkpoint()
     facts = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(F.expr(
         "sqrt(aggregate(vector, 0D, (s, x) -> s + x * x))"))).first()
     asked = queries.count()

@@ -259,3 +259,16 @@ def test_a_block_compared_in_parts_keeps_exact_scores_and_ties(monkeypatch, othe
         monkeypatch.setattr(hilbert_search, "VECTOR_BLOCK", gathered)
         assert list(hilbert_search.compare_block(rows, k).itertuples(index=False, name=None)) == want
     assert hilbert_search.compare_block(rows[is_query], k).empty and hilbert_search.compare_block(rows[~is_query], k).empty
+
+
+def test_nearest_vectors_reads_the_vectors_once(spark):
+    rows = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(8).normal(size=(60, 4)))]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    found = hilbert_search.nearest_vectors(table.mapInArrow(counted, table.schema), table.where("vec_id < 5"), 3)
+    assert found.count() == 15 and read.value == 60
